@@ -174,4 +174,5 @@ def merge_pressure_fact(fact: DataFrame, extracted: DataFrame, orgs: DataFrame)
     )
     keys = best.select("date", "trust_code", "mkey")
     kept = fact.withColumn("mkey", norm_key("metric_name")).join(keys, ["date", "trust_code", "mkey"], "left_anti")
-    return kept.drop("mkey").unionByName(new_rows)
+    cols = ["date", "date_key", "org_key", "service_key", "trust_code", "region_name", "metric_name", "metric_value"]
+    return kept.select(*cols).unionByName(new_rows.select(*cols))
