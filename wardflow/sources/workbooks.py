@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.functions.exprs import HEADER_TRIM, metric_label, parse_decimal
+from wardflow.sources.tables import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,13 @@ def snapshot_date(file: F.Column) -> F.Column:
 
 
 def workbook_duplicates(cells: DataFrame) -> DataFrame:
-    """One row per file: the smallest file name among its exact copies, and the group size."""
+    """One row per file: the smallest file name among its exact copies, and the group size.
+
+    Files are first grouped by fingerprint (cell count and two 64-bit hash sums,
+    aggregated map-side). Each candidate copy is then checked cell by cell against
+    the smallest file of its group only, so the exact check shuffles just the cells
+    of workbooks that look alike, and a file is never paired with every other file.
+    """
     key = F.struct(*[F.col(c) for c in CELL_KEY])
     h1 = F.xxhash64(key).cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("wardflow"), key).cast("decimal(20,0)")
@@ -74,7 +81,8 @@ def workbook_duplicates(cells: DataFrame) -> DataFrame:
     grouped = prints.withColumn("candidate", F.min("file").over(Window.partitionBy("n", "h1", "h2")))
     pairs = grouped.where(F.col("file") != F.col("candidate")).select("file", "candidate")
     mine = cells.join(pairs, "file").select("file", F.col("candidate").alias("kept"), *CELL_KEY)
-    theirs = cells.select(F.col("file").alias("kept"), *CELL_KEY)
+    kept_candidates = pairs.select(F.col("candidate").alias("file")).distinct()
+    theirs = cells.join(kept_candidates, "file", "left_semi").select(F.col("file").alias("kept"), *CELL_KEY)
     missing = mine.join(theirs, ["kept", *CELL_KEY], "left_anti").select("file").distinct()
     confirmed = pairs.join(missing, "file", "left_anti").select("file", F.col("candidate").alias("kept_file"))
     files = prints.select("file").join(confirmed, "file", "left").withColumn(
@@ -87,8 +95,14 @@ def workbook_duplicates(cells: DataFrame) -> DataFrame:
 
 
 def distinct_workbook_cells(cells: DataFrame) -> DataFrame:
-    """Cells of the files that copy no other file (one file per copy group)."""
-    kept = workbook_duplicates(cells).where(~F.col("is_copy")).select("file")
+    """Cells of the files that copy no other file (one file per copy group).
+
+    The kept-file list (one small row per workbook) is checkpointed to the shared
+    checkpoint folder, so copy detection runs once even though the extraction reads
+    the cells in three branches, and its lineage is cut before the large joins.
+    """
+    ensure_checkpoint_dir(cells.sparkSession)
+    kept = workbook_duplicates(cells).where(~F.col("is_copy")).select("file").checkpoint()
     return cells.join(kept, "file", "left_semi")
 
 
