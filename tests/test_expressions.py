@@ -104,8 +104,11 @@ def _trust_days(spark, rows):
 
 
 def _empty_context(spark):
-    return spark.createDataFrame([], "date date, region_name string, region_temp_mean double, "
-                                     "region_rain_sum double, trend_ae_wait bigint, trend_cold_flu bigint")
+    return enrich.ContextSources(
+        spark.createDataFrame([], "region_name string, city string"),
+        spark.createDataFrame([], "date date, city string, temp_mean double, rain_sum double"),
+        spark.createDataFrame([], "date date, search_volume bigint, keyword string"),
+    )
 
 
 def test_seven_row_average_and_lag(spark):

@@ -27,7 +27,7 @@ def test_master_join_keeps_every_fact_row(spark, sf001):
 def test_regional_sums_add_up_to_system_sums(spark, sf001):
     s = queries.CapacityStack(spark, sf001)
     reg = s.seasonal().groupBy("date").agg(F.sum("Region_Beds_Occupied").alias("r"))
-    sysd = views.system_daily_overview(s.trust_days, s.context).select("date", F.col("System_Occupied_Beds").alias("s"))
+    sysd = views.system_daily_overview(s.trust_days, s.sources).select("date", F.col("System_Occupied_Beds").alias("s"))
     bad = reg.join(sysd, "date").where(~F.col("r").eqNullSafe(F.col("s")))
     assert bad.count() == 0
 

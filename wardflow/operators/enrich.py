@@ -7,6 +7,8 @@ loop. Weather is reduced to one row per (city, date) before it meets the facts.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,20 +74,46 @@ def weather_by_city_day(weather: DataFrame) -> DataFrame:
     )
 
 
-def regional_context(
-    region_days: DataFrame, region_cities: DataFrame, weather: DataFrame, trends: DataFrame
-) -> DataFrame:
+@dataclass(frozen=True)
+class ContextSources:
+    """The inputs of regional context: region-to-city map, daily weather, weekly search interest.
+
+    All three are calendar-sized (cities x days, keywords x weeks), independent of
+    the number of trusts or fact rows, so joining them to trust-days lets the
+    optimizer broadcast them after checking their size.
+    """
+
+    region_cities: DataFrame
+    weather: DataFrame
+    trends: DataFrame
+
+
+def attach_context(df: DataFrame, src: ContextSources, signals_without_region: bool = False) -> DataFrame:
+    """Adds region_temp_mean, region_rain_sum, trend_ae_wait and trend_cold_flu by (date, region_name).
+
+    The region's proxy city gives the weather (mean over that city-day's rows), the
+    date gives the search signals. A NULL region gets NULL weather; its signals are
+    kept only with ``signals_without_region``.
+    """
+    with_city = df.join(src.region_cities.select("region_name", "city"), "region_name", "left")
+    wx = with_city.join(weather_by_city_day(src.weather), ["city", "date"], "left").drop("city")
+    out = wx.join(keyword_signals_by_date(src.trends), "date", "left")
+    if not signals_without_region:
+        has_region = F.col("region_name").isNotNull()
+        out = out.withColumn("trend_ae_wait", F.when(has_region, F.col("trend_ae_wait"))).withColumn(
+            "trend_cold_flu", F.when(has_region, F.col("trend_cold_flu"))
+        )
+    return out
+
+
+def regional_context(region_days: DataFrame, src: ContextSources) -> DataFrame:
     """Per (date, region): the proxy city's mean temperature and rain and the two search signals.
 
-    ``region_days`` holds the distinct (date, region_name) pairs to describe. The
-    context is computed at region-day grain, before it meets any trust-level row.
-    A NULL region keeps its row, with NULL weather and the date's search signals.
+    ``region_days`` holds the (date, region_name) pairs to describe. A NULL region
+    keeps its row, with NULL weather and the date's search signals.
     """
     rd = region_days.select("date", "region_name").distinct()
-    with_city = rd.join(region_cities.select("region_name", "city"), "region_name", "left")
-    wx = with_city.join(weather_by_city_day(weather), ["city", "date"], "left")
-    sig = keyword_signals_by_date(trends)
-    return wx.join(sig, "date", "left").select(
+    return attach_context(rd, src, signals_without_region=True).select(
         "date", "region_name", "region_temp_mean", "region_rain_sum", "trend_ae_wait", "trend_cold_flu"
     )
 

@@ -5,7 +5,9 @@ Grain and shuffles:
 * ``trust_day_metrics`` aggregates the long fact to one row per (date, org_key)
   *before* joining the trust dimension, so map-side partial aggregation absorbs
   resubmissions and a hot trust never reaches one task with all of its rows.
-* Context (weather, search) is computed per (date, region) and joined once.
+* Context (weather, search) comes from calendar-sized lookups - region to city,
+  weather per city-day, signals per date - joined directly, so the fact is read once
+  and the lookups can be broadcast instead of shuffling trust-days to meet them.
 * The per-trust window (7-row mean, lag) partitions by trust code; a partition holds
   one row per reported day of one trust, bounded by the calendar, not by data volume.
 * Region-day views aggregate the trust-day rows directly and join context at
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import norm_key, occupancy_rate, pressure_flag, scenario_uplift
-from wardflow.operators.enrich import regional_context
+from wardflow.operators.enrich import ContextSources, attach_context, regional_context
 
 # Trust-day measure columns and the canonical long-fact metric that feeds each.
 PIVOT_MEASURES = {
@@ -80,14 +82,14 @@ def trust_day_metrics(fact: DataFrame, orgs: DataFrame) -> DataFrame:
     )
 
 
-def context_for(trust_days: DataFrame, region_cities: DataFrame, weather: DataFrame, trends: DataFrame) -> DataFrame:
+def context_for(trust_days: DataFrame, src: ContextSources) -> DataFrame:
     """Regional context for the (date, region) pairs that the trust-days cover."""
-    return regional_context(trust_days.select("date", "region_name"), region_cities, weather, trends)
+    return regional_context(trust_days.select("date", "region_name"), src)
 
 
-def with_context(df: DataFrame, context: DataFrame) -> DataFrame:
-    """Attach region-day context; a NULL region never matches, so its context is NULL."""
-    return df.join(context.where(F.col("region_name").isNotNull()), ["date", "region_name"], "left")
+def with_context(df: DataFrame, src: ContextSources) -> DataFrame:
+    """Attach region-day context; a NULL region gets NULL context."""
+    return attach_context(df, src)
 
 
 def trust_rates(trust_days: DataFrame, over: float = 0.85) -> DataFrame:
@@ -105,7 +107,7 @@ def trust_window(rows_before: int | None = None) -> Window:
     return w if rows_before is None else w.rowsBetween(-rows_before, 0)
 
 
-def capacity_frame(trust_days: DataFrame, context: DataFrame, over: float = 0.85) -> DataFrame:
+def capacity_frame(trust_days: DataFrame, context: ContextSources, over: float = 0.85) -> DataFrame:
     """Trust-day rows with rates, flag, 7-row mean, lag, what-if and context (keeps org_key)."""
     df = trust_rates(with_context(trust_days, context), over)
     return df.withColumn(
@@ -113,7 +115,7 @@ def capacity_frame(trust_days: DataFrame, context: DataFrame, over: float = 0.85
     ).withColumn("ga_occupied_lag_1", F.lag("ga_beds_occupied", 1).over(trust_window()))
 
 
-def hospital_capacity_view(trust_days: DataFrame, context: DataFrame) -> DataFrame:
+def hospital_capacity_view(trust_days: DataFrame, context: ContextSources) -> DataFrame:
     """The trust-day capacity view with its nineteen columns."""
     return capacity_frame(trust_days, context).select(*CAPACITY_COLUMNS)
 
@@ -124,16 +126,12 @@ def dashboard_capacity_view(capacity: DataFrame) -> DataFrame:
     return capacity.select(*keep, *[F.col(a).alias(b) for a, b in DASHBOARD_NAMES.items()])
 
 
-def _region_day_context(context: DataFrame) -> DataFrame:
-    return context.where(F.col("region_name").isNotNull())
-
-
-def seasonal_pressure_view(trust_days: DataFrame, context: DataFrame, over: float = 0.85) -> DataFrame:
+def seasonal_pressure_view(trust_days: DataFrame, context: ContextSources, over: float = 0.85) -> DataFrame:
     """Region-day pressure KPIs, aggregated from trust-days; a NULL region is one group.
 
     The regional rate is a ratio of sums; the share under pressure is a 0-1 fraction.
-    Weather and search context are constant within a region-day, so they are joined
-    after the aggregation at region-day grain.
+    Weather and search context are constant within a region-day, so they are
+    attached after the aggregation, at region-day grain.
     """
     rated = trust_rates(trust_days, over)
     agg = rated.groupBy("date", "region_name").agg(
@@ -146,36 +144,33 @@ def seasonal_pressure_view(trust_days: DataFrame, context: DataFrame, over: floa
     agg = agg.withColumn(
         "Pct_Trusts_Under_Pressure", F.col("Count_Trusts_High_Pressure") / F.col("Count_Trusts_Reporting")
     )
-    ctx = _region_day_context(context).select(
-        "date", "region_name", F.col("region_temp_mean").alias("Region_Avg_Temp_C"),
-        F.col("trend_ae_wait").alias("Region_AE_Wait_Trend"),
+    agg = with_context(agg, context).withColumnRenamed("region_temp_mean", "Region_Avg_Temp_C").withColumnRenamed(
+        "trend_ae_wait", "Region_AE_Wait_Trend"
     )
-    return agg.join(ctx, ["date", "region_name"], "left").select(
+    return agg.select(
         "date", "region_name", "Region_Beds_Open", "Region_Beds_Occupied", "Region_Occupancy_Rate",
         "Count_Trusts_High_Pressure", "Count_Trusts_Reporting", "Pct_Trusts_Under_Pressure",
         "Region_Avg_Temp_C", "Region_AE_Wait_Trend",
     )
 
 
-def trend_correlation_view(trust_days: DataFrame, context: DataFrame) -> DataFrame:
+def trend_correlation_view(trust_days: DataFrame, context: ContextSources) -> DataFrame:
     """Region-day patient totals beside weather and search signals (no correlation computed)."""
     agg = trust_days.groupBy("date", "region_name").agg(
         F.sum("flu_beds_occupied").alias("Total_Flu_Patients"),
         F.sum("cc_beds_occupied").alias("Total_Critical_Care_Patients"),
         F.sum("ga_beds_occupied").alias("Total_GA_Patients"),
     )
-    ctx = _region_day_context(context).select(
-        "date", "region_name",
-        F.col("region_temp_mean").alias("Avg_Temp_C"), F.col("region_rain_sum").alias("Avg_Rain_mm"),
-        F.col("trend_cold_flu").alias("Trend_Cold_Flu"), F.col("trend_ae_wait").alias("Trend_AE_Wait"),
-    )
-    return agg.join(ctx, ["date", "region_name"], "left").select(
+    renamed = {"region_temp_mean": "Avg_Temp_C", "region_rain_sum": "Avg_Rain_mm",
+               "trend_cold_flu": "Trend_Cold_Flu", "trend_ae_wait": "Trend_AE_Wait"}
+    agg = with_context(agg, context).withColumnsRenamed(renamed)
+    return agg.select(
         "date", "region_name", "Total_Flu_Patients", "Total_Critical_Care_Patients", "Total_GA_Patients",
         "Avg_Temp_C", "Avg_Rain_mm", "Trend_Cold_Flu", "Trend_AE_Wait",
     )
 
 
-def system_daily_overview(trust_days: DataFrame, context: DataFrame, over: float = 0.85) -> DataFrame:
+def system_daily_overview(trust_days: DataFrame, context: ContextSources, over: float = 0.85) -> DataFrame:
     """System-wide daily totals; the temperature is a trust-weighted mean. Newest date first."""
     rows = trust_rates(with_context(trust_days, context), over)
     return (

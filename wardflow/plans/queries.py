@@ -21,16 +21,21 @@ class CapacityStack:
         t = Tables(spark, base_dir)
         self.t = t
         self.trust_days = views.trust_day_metrics(t.daily_pressure, t.organisations)
-        self.context = views.context_for(self.trust_days, t.region_cities, t.weather_daily, t.search_trends)
+        self.sources = enrich.ContextSources(t.region_cities, t.weather_daily, t.search_trends)
+
+    @property
+    def context(self) -> DataFrame:
+        """Regional context for every (date, region) that the trust-days cover."""
+        return views.context_for(self.trust_days, self.sources)
 
     def capacity(self) -> DataFrame:
-        return views.hospital_capacity_view(self.trust_days, self.context)
+        return views.hospital_capacity_view(self.trust_days, self.sources)
 
     def seasonal(self) -> DataFrame:
-        return views.seasonal_pressure_view(self.trust_days, self.context)
+        return views.seasonal_pressure_view(self.trust_days, self.sources)
 
     def trend_view(self) -> DataFrame:
-        return views.trend_correlation_view(self.trust_days, self.context)
+        return views.trend_correlation_view(self.trust_days, self.sources)
 
 
 # ---------------------------------------------------------------------------
@@ -112,7 +117,7 @@ def trend_correlation_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def system_daily_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     s = CapacityStack(spark, base_dir)
-    return views.system_daily_overview(s.trust_days, s.context)
+    return views.system_daily_overview(s.trust_days, s.sources)
 
 
 def calendar_7day_occupancy(spark: SparkSession, base_dir: str) -> DataFrame:
