@@ -23,9 +23,9 @@ def test_weekly_to_daily_has_no_nested_loop(spark, sf001):
 
 def test_views_stay_in_the_jvm(spark, sf001):
     for q in (queries.hospital_capacity_view, queries.seasonal_pressure_view, queries.sitrep_workbook_extract,
-              queries.weather_payload_ingest, queries.master_linked_facts):
+              queries.weather_payload_ingest, queries.master_linked_facts, queries.occupancy_forecast_alerts):
         text = plan(q(spark, sf001))
-        assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text and "MapInPandas" not in text
+        assert not any(k in text for k in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))
 
 
 def test_fact_scan_reads_only_needed_columns(spark, sf001):

@@ -2,16 +2,14 @@
 
 Lags are calendar lags found by equi-joins on shifted dates, never by self-joins
 that emit all pairs. The forecast fits each region by ordinary least squares from
-covariance aggregates that Spark computes in one distributed pass; only the small
-per-region moment rows reach the pandas solver.
+covariance aggregates that Spark computes in one distributed pass, then solves
+the small normal equations with column expressions, so no Python runs on executors.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wardflow.functions.exprs import guarded_correlation
 
@@ -70,17 +68,6 @@ def smoothed_daily_signals(daily: DataFrame, days: int = 7, columns: tuple[str,
 
 FORECAST_FEATURES = ("x1", "x2", "x3")
 
-_FIT_SCHEMA = T.StructType(
-    [
-        T.StructField("region_name", T.StringType()),
-        T.StructField("n_train", T.LongType()),
-        T.StructField("intercept", T.DoubleType()),
-        T.StructField("b1", T.DoubleType()),
-        T.StructField("b2", T.DoubleType()),
-        T.StructField("b3", T.DoubleType()),
-    ]
-)
-
 
 def forecast_rows(seasonal: DataFrame, horizon: int = 7, signal_lag: int = 7) -> DataFrame:
     """Complete rows (region, date, x1 rate, x2 temperature, x3 earlier search signal, y rate ``horizon`` days on)."""
@@ -101,7 +88,11 @@ def forecast_rows(seasonal: DataFrame, horizon: int = 7, signal_lag: int = 7) ->
 
 
 def _moments(train: DataFrame) -> DataFrame:
-    """Per region: count, means and the sample covariances needed by least squares."""
+    """Per region: count, means and the sample covariances needed by least squares.
+
+    One aggregation with map-side partial aggregation; a region's rows are never
+    gathered in one place.
+    """
     names = list(FORECAST_FEATURES) + ["y"]
     aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(c).alias(f"m_{c}") for c in names]
     for i, a in enumerate(names):
@@ -110,43 +101,43 @@ def _moments(train: DataFrame) -> DataFrame:
     return train.groupBy("region_name").agg(*aggs)
 
 
-def _least_squares_solver():
-    """Builds the per-region solver as a closure, so it ships to Python workers by value."""
-    feats = list(FORECAST_FEATURES)
-    columns = [f.name for f in _FIT_SCHEMA.fields]
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Least-squares coefficients from each region's moment row; singular fits give no row."""
-        import numpy as np
-        import pandas as pd
-
-        out = []
-        for _, r in pdf.iterrows():
-            n = int(r["n"])
-            if n < 4:
-                continue
-
-            def c(a: str, b: str) -> float:
-                key = f"c_{a}_{b}" if f"c_{a}_{b}" in r else f"c_{b}_{a}"
-                return float(r[key])
-
-            sxx = np.array([[c(a, b) for b in feats] for a in feats])
-            sxy = np.array([c(a, "y") for a in feats])
-            if not np.all(np.isfinite(sxx)) or np.linalg.matrix_rank(sxx) < len(feats):
-                continue
-            beta = np.linalg.solve(sxx, sxy)
-            means = np.array([float(r[f"m_{a}"]) for a in feats])
-            intercept = float(r["m_y"]) - float(means @ beta)
-            out.append((r["region_name"], n, intercept, *map(float, beta)))
-        return pd.DataFrame(out, columns=columns)
-
-    return solve
-
-
-def forecast_coefficients(rows: DataFrame, split: str = "2025-01-01") -> DataFrame:
-    """Per-region intercept and coefficients fitted on rows whose target date is before ``split``."""
+def _det3(m: list[list[F.Column]]) -> F.Column:
+    (a, b, c), (d, e, f), (g, h, i) = m
+    return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
+
+
+def forecast_coefficients(rows: DataFrame, split: str = "2025-01-01", tolerance: float = 1e-10) -> DataFrame:
+    """Per-region intercept and coefficients fitted by least squares on rows whose target date is before ``split``.
+
+    The slopes solve the 3x3 normal equations in covariance form by Cramer's rule,
+    written as column expressions over each region's moment row. A fit is singular
+    when the determinant is negligible against the product of the variances (the
+    largest a covariance matrix's determinant can be); singular regions and regions
+    with fewer than four rows get no coefficients.
+    """
     train = rows.where(F.col("target_date") < F.to_date(F.lit(split)))
-    return _moments(train).groupBy("region_name").applyInPandas(_least_squares_solver(), schema=_FIT_SCHEMA)
+    mom = _moments(train)
+    feats = list(FORECAST_FEATURES)
+
+    def cov(a: str, b: str) -> F.Column:
+        i, j = sorted((feats + ["y"]).index(x) for x in (a, b))
+        names = feats + ["y"]
+        return F.col(f"c_{names[i]}_{names[j]}")
+
+    sxx = [[cov(a, b) for b in feats] for a in feats]
+    sxy = [cov(a, "y") for a in feats]
+    det = _det3(sxx)
+    scale = cov("x1", "x1") * cov("x2", "x2") * cov("x3", "x3")
+    betas = []
+    for k in range(3):
+        mk = [[sxy[r] if col == k else sxx[r][col] for col in range(3)] for r in range(3)]
+        betas.append(_det3(mk) / det)
+    intercept = F.col("m_y") - sum((betas[k] * F.col(f"m_{feats[k]}") for k in range(3)), F.lit(0.0))
+    ok = (F.col("n") >= 4) & (scale > 0) & (F.abs(det) > F.lit(tolerance) * scale)
+    return mom.where(ok).select(
+        "region_name", F.col("n").alias("n_train"), intercept.alias("intercept"),
+        betas[0].alias("b1"), betas[1].alias("b2"), betas[2].alias("b3"),
+    )
 
 
 def occupancy_forecast_alerts(seasonal: DataFrame, split: str = "2025-01-01", horizon: int = 7, over: float = 0.92) -> DataFrame:
