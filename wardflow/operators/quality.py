@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.functions.exprs import format_date, join_sorted, norm_key
+from wardflow.operators.relational import top_n, total_order
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -313,28 +314,17 @@ def distinct_values(lists: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return stack(parts).select("list", F.row_number().over(w).cast("int").alias("position"), "value")
 
 
-def _text_of(f: T.StructField) -> F.Column:
-    c = F.col(f.name)
-    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-        text = c.cast("string")
-    else:
-        text = c.cast("string")
-    return F.coalesce(text, F.lit("null"))
-
-
 def latest_rows_preview(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
     """Newest ``n`` rows of each table under a total order: date descending, then every column."""
     parts = []
     for name, df in tables.items():
-        others = [f for f in df.schema.fields if f.name != "date"]
-        order = [F.col("date").desc_nulls_last()] + [F.col(f.name).asc_nulls_first() for f in others]
-        top = df.orderBy(*order).limit(n)
-        text = F.concat_ws(" | ", *[_text_of(f) for f in others])
-        w = Window.orderBy(*order)
+        others = [f.name for f in df.schema.fields if f.name != "date"]
+        order = total_order(df, ["date"], descending=("date",))
+        text = F.concat_ws(" | ", *[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in others])
         parts.append(
-            top.select(
-                F.lit(name).alias("table_name"), F.row_number().over(w).cast("int").alias("rank"), "date",
-                text.alias("row_text"),
+            top_n(df, ["date"], n, descending=("date",)).select(
+                F.lit(name).alias("table_name"), F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+                "date", text.alias("row_text"),
             )
         )
     return stack(parts)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.functions.exprs import HEADER_TRIM, metric_label, parse_decimal
+from wardflow.operators.relational import drop_missing_keys, drop_total_rows
 from wardflow.sources.tables import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -138,8 +139,7 @@ def trust_rows(cells: DataFrame, total_labels: tuple[str, ...] = TOTAL_LABELS) -
         F.max(F.when(F.col("col_idx") == CODE_COL, F.col("text"))).alias("trust_code"),
         F.max(F.when(F.col("col_idx") == NAME_COL, F.col("text"))).alias("trust_name"),
     )
-    is_total = F.upper(F.trim(F.col("trust_name"))).isin([t.upper() for t in total_labels])
-    return rows.where(F.col("trust_code").isNotNull() & F.col("trust_name").isNotNull() & ~is_total)
+    return drop_total_rows(drop_missing_keys(rows, ["trust_code", "trust_name"]), "trust_name", total_labels)
 
 
 def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
