@@ -143,28 +143,76 @@ def date_alignment(sources: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+def exact_quantiles(values: DataFrame, keys: list[str], value: str, qs: tuple[float, ...]) -> DataFrame:
+    """Exact quantiles per group, interpolating linearly between order statistics.
+
+    The quantile ``q`` of ``n`` values is the value at 0-based position ``q*(n-1)``,
+    interpolated between its neighbours. Nothing is gathered per group: values are
+    counted per distinct value (map-side combined), range-partitioned by
+    (group, value), and each distinct value gets its cumulative rank from a running
+    sum inside its range partition plus the totals of the earlier partitions. Only
+    the at most two order statistics each quantile needs are kept.
+    """
+    x = F.col(value)
+    counts = values.where(x.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counts.repartitionByRange(*keys, value).withColumn("_pid", F.spark_partition_id())
+    running = ranged.withColumn(
+        "_run",
+        F.sum("_c").over(Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    part_sums = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_ps"))
+    offsets = part_sums.select(
+        "_pid", *keys,
+        F.coalesce(
+            F.sum("_ps").over(Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_off"),
+    )
+    totals = part_sums.groupBy(*keys).agg(F.sum("_ps").alias("_n"))
+    pos = [F.lit(float(q)) * (F.col("_n") - 1) for q in qs]
+    needed = F.array_distinct(F.array(*[F.floor(p) for p in pos], *[F.least(F.floor(p) + 1, F.col("_n") - 1) for p in pos]))
+    ranked = running.join(offsets, ["_pid", *keys]).join(totals, keys).withColumn(
+        "_lo", F.col("_off") + F.col("_run") - F.col("_c")
+    )
+    hits = ranked.select(
+        *keys, x.cast("double").alias("_x"),
+        F.explode(F.filter(needed.cast("array<bigint>"),
+                           lambda r: (r >= F.col("_lo")) & (r < F.col("_lo") + F.col("_c")))).alias("_r"),
+    )
+    picked = hits.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("_r", "_x"))).alias("_m"))
+    out = picked.join(totals, keys)
+    cols = []
+    for q, p in zip(qs, pos):
+        lo, frac = F.floor(p), p - F.floor(p)
+        hi = F.least(lo + 1, F.col("_n") - 1)
+        a, b = F.element_at("_m", lo.cast("bigint")), F.element_at("_m", hi.cast("bigint"))
+        cols.append((a + frac * (b - a)).alias(f"p{int(round(q * 100))}"))
+    return out.select(*keys, *cols)
+
+
 def describe_numeric(tables: dict[str, list[str]], frames: dict[str, DataFrame]) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles per numeric column.
 
-    Quartiles use Spark's exact ``percentile``, which interpolates between order
-    statistics; its buffer holds one entry per distinct value, not per row.
+    The numeric columns are stacked into (table, column, value) rows, so the moments
+    are one map-side combined aggregation and the quartiles one distributed exact
+    quantile computation over all columns together.
     """
-    parts = []
-    for name, cols in tables.items():
-        df = frames[name]
-        for c in cols:
-            x = F.col(c).cast("double")
-            q = F.percentile(x, [0.25, 0.5, 0.75])
-            parts.append(
-                df.agg(
-                    F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-                    F.min(x).alias("min"), q.alias("q"), F.max(x).alias("max"),
-                ).select(
-                    F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "count", "mean", "std", "min",
-                    F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
-                )
-            )
-    return stack(parts)
+    keys = ["table_name", "column_name"]
+    long = stack([
+        frames[name].select(
+            F.lit(name).alias("table_name"),
+            F.explode(F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols])).alias("e"),
+        ).select("table_name", F.col("e.k").alias("column_name"), F.col("e.v").alias("x"))
+        for name, cols in tables.items()
+    ])
+    moments = long.groupBy(*keys).agg(
+        F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("std"),
+        F.min("x").alias("min"), F.max("x").alias("max"),
+    )
+    quartiles = exact_quantiles(long, keys, "x", (0.25, 0.5, 0.75))
+    return moments.join(quartiles, keys, "left").select(
+        *keys, "count", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def value_counts(columns: dict[str, DataFrame]) -> DataFrame:
