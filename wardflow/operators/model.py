@@ -40,22 +40,23 @@ CANONICAL_METRICS = {
 SERVICE_PREFIXES = (("beds_", 1), ("adult_ga_", 1), ("cc_adult_", 2), ("flu_", 3), ("rsv_", 4))
 
 
-def dense_keys(df: DataFrame, order_col: str, key_col: str) -> DataFrame:
-    """Adds ``key_col`` = 1-based position of ``order_col`` in ascending order, with no gaps.
+def dense_keys(df: DataFrame, order_col: str, key_col: str, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``key_col`` = 1-based position of ``order_col`` in ascending order (NULL first) within ``groups``.
 
-    ``df`` must hold each value of ``order_col`` once. The sort range-partitions the
-    rows; per-partition counts (one small row per partition) give the offsets.
+    ``df`` must hold each (group, value) once. A range-partitioned sort spreads the
+    values over partitions; each partition's per-group size (one small row per
+    partition and group) gives the offsets, and a row's key is its offset plus its
+    rank inside its partition, so no group is ever numbered inside one task.
     """
-    sorted_df = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    tagged = sorted_df.withColumn("_pid", F.spark_partition_id())
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    ).fillna(0, ["_off"])
+    keys = list(groups)
+    tagged = df.repartitionByRange(*keys, F.col(order_col).asc_nulls_first()).withColumn("_pid", F.spark_partition_id())
+    sizes = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     ranked = tagged.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_pid").orderBy(order_col))
+        "_rank", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(F.col(order_col).asc_nulls_first()))
     )
-    out = ranked.join(offsets, "_pid").withColumn(key_col, (F.col("_off") + F.col("_rank")).cast("bigint"))
+    out = ranked.join(offsets, ["_pid", *keys]).withColumn(key_col, (F.col("_off") + F.col("_rank")).cast("bigint"))
     return out.drop("_pid", "_rank", "_off")
 
 

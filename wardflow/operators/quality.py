@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.functions.exprs import format_date, join_sorted, norm_key
+from wardflow.operators.model import dense_keys
 from wardflow.operators.relational import top_n, total_order
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
@@ -353,13 +354,17 @@ def weather_records_by_region(weather: DataFrame, city_regions: DataFrame) -> Da
 
 
 def distinct_values(lists: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Sorted distinct values of several columns, numbered from 1 with NULL first."""
+    """Sorted distinct values of several columns, numbered from 1 with NULL first.
+
+    Numbering uses distributed dense keys, so a list with many distinct values is
+    never gathered into one window partition.
+    """
     parts = []
     for label, (df, c) in lists.items():
         vals = df.select(F.col(c).alias("value")).distinct()
         parts.append(vals.select(F.lit(label).alias("list"), "value"))
-    w = Window.partitionBy("list").orderBy(F.col("value").asc_nulls_first())
-    return stack(parts).select("list", F.row_number().over(w).cast("int").alias("position"), "value")
+    numbered = dense_keys(stack(parts), "value", "position", groups=("list",))
+    return numbered.select("list", F.col("position").cast("int").alias("position"), "value")
 
 
 def latest_rows_preview(tables: dict[str, DataFrame], n: int = 5) -> DataFrame:
