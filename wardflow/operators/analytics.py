@@ -2,7 +2,7 @@
 
 Windows here partition by region or by (year, week); their partitions hold one
 row per region-day or per region-week, so they are bounded by the calendar and the
-number of regions. The week-over-week lag runs over one row per week.
+number of regions. No window runs without a partition key.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from wardflow.functions.exprs import (
     temperature_band,
     tolerance_status,
 )
+from wardflow.operators.model import dense_keys
 
 SPIKE = "Trend Spike Detected 7 Days Prior"
 NO_SPIKE = "No Early Warning"
@@ -70,13 +71,18 @@ def weekly_system_stats(seasonal: DataFrame) -> DataFrame:
 def week_over_week(seasonal: DataFrame) -> DataFrame:
     """Weekly totals with the previous observed week's values and the change.
 
-    The lag runs over one row per week, so the single ordered window stays small.
+    Observed weeks are numbered in (year, week) order with distributed dense keys;
+    each week then meets its predecessor by an equi-join on the number, so gaps
+    between observed weeks are crossed and no ordered window runs over all weeks.
     """
-    weeks = weekly_system_stats(seasonal)
-    w = Window.orderBy("year", "week_num")
-    prev_occ = F.lag("Total_Weekly_Occupied", 1).over(w)
-    prev_rate = F.lag("Avg_Weekly_Occupancy", 1).over(w)
-    df = weeks.select("*", prev_occ.alias("Prev_Week_Occupied"), prev_rate.alias("Prev_Week_Occupancy"))
+    weeks = weekly_system_stats(seasonal).withColumn("_wk", F.col("year") * 100 + F.col("week_num"))
+    numbered = dense_keys(weeks, "_wk", "_seq")
+    prev = numbered.select(
+        (F.col("_seq") + 1).alias("_seq"),
+        F.col("Total_Weekly_Occupied").alias("Prev_Week_Occupied"),
+        F.col("Avg_Weekly_Occupancy").alias("Prev_Week_Occupancy"),
+    )
+    df = numbered.join(prev, "_seq", "left")
     return df.select(
         "year", "week_num", "week_start_date", "Total_Weekly_Occupied", "Avg_Weekly_Occupancy",
         "Prev_Week_Occupied", "Prev_Week_Occupancy",
