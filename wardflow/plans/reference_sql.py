@@ -715,7 +715,7 @@ tr AS (
   FROM cells WHERE row_idx >= 15 AND col_idx IN (1, 3, 4) GROUP BY file, sheet, row_idx
 ),
 kept_rows AS (
-  SELECT * FROM tr WHERE trust_code IS NOT NULL AND trust_name IS NOT NULL AND upper(trim(trust_name)) <> 'ENGLAND'
+  SELECT * FROM tr WHERE trust_code IS NOT NULL AND trust_name IS NOT NULL AND upper(trim(trust_name, E' \\t\\r\\n')) <> 'ENGLAND'
 ),
 mc AS (
   SELECT c.file, c.sheet, c.row_idx, c.col_idx, c.text, k.region, k.trust_code, k.trust_name, hm.date,
