@@ -835,3 +835,29 @@ def all_queries() -> dict[str, str]:
         for name, sql in globals().items()
         if name.isupper() and not name.startswith("_") and isinstance(sql, str)
     }
+
+# Columns of the profiled warehouse tables, in order, with the type each is read as.
+PROFILED_COLUMNS = {
+    "daily_pressure": [("date", "date"), ("date_key", "int"), ("org_key", "bigint"), ("service_key", "bigint"),
+                       ("trust_code", "string"), ("region_name", "string"), ("metric_name", "string"),
+                       ("metric_value", "double")],
+    "organisations": [("org_key", "bigint"), ("trust_code", "string"), ("trust_name", "string"),
+                      ("region_name", "string")],
+    "services": [("service_key", "bigint"), ("service_category", "string")],
+    "region_cities": [("region_name", "string"), ("city", "string")],
+    "city_regions": [("city", "string"), ("region_name", "string")],
+    "weather_daily": [("date", "date"), ("city", "string"), ("latitude", "double"), ("longitude", "double"),
+                      ("temp_max", "double"), ("temp_min", "double"), ("temp_mean", "double"),
+                      ("precipitation_sum", "double"), ("rain_sum", "double"), ("snowfall_sum", "double"),
+                      ("precipitation_hours", "double"), ("wind_speed_max", "double")],
+    "search_trends": [("date", "date"), ("search_volume", "bigint"), ("keyword", "string")],
+}
+
+COLUMN_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({i + 1} AS INTEGER) AS position, "
+    f"'{ty}' AS data_type, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    + (f"CAST(max(length({c})) AS INTEGER)" if ty == "string" else "CAST(NULL AS INTEGER)")
+    + f" AS max_length FROM {t}"
+    for t, cols in PROFILED_COLUMNS.items()
+    for i, (c, ty) in enumerate(cols)
+)
