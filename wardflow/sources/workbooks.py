@@ -15,7 +15,7 @@ The reshaping is three joins over cell rows, with no per-row Python:
   index rather than by header name.
 
 Copies are found per file from an order-independent fingerprint of its cell set
-(row count and two 64-bit hash sums), confirmed exactly by an anti join against
+(row count and the sums of two 64-bit cell hashes), confirmed exactly by an anti join against
 the kept file, so two files are copies only when their cell sets are equal.
 """
 
@@ -74,12 +74,19 @@ def workbook_duplicates(cells: DataFrame) -> DataFrame:
     of workbooks that look alike, and a file is never paired with every other file.
     """
     key = F.struct(*[F.col(c) for c in CELL_KEY])
-    h1 = F.xxhash64(key).cast("decimal(20,0)")
-    h2 = F.xxhash64(F.lit("wardflow"), key).cast("decimal(20,0)")
-    prints = cells.groupBy("file").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2")
+    hashes = [F.xxhash64(key), F.xxhash64(F.lit("wardflow"), key)]
+    # Each 64-bit hash is summed as two 32-bit halves in bigint: exact, with no
+    # overflow below 2^31 cells per file, and cheaper than a decimal sum.
+    halves = []
+    for i, h in enumerate(hashes):
+        halves.append(F.sum(F.col("_h").getItem(i).bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"lo{i}"))
+        halves.append(F.sum(F.shiftright(F.col("_h").getItem(i), 32)).alias(f"hi{i}"))
+    prints = cells.select("file", F.array(*hashes).alias("_h")).groupBy("file").agg(
+        F.count(F.lit(1)).alias("n"), *halves
+    )
+    grouped = prints.withColumn(
+        "candidate", F.min("file").over(Window.partitionBy("n", "lo0", "hi0", "lo1", "hi1"))
     )
-    grouped = prints.withColumn("candidate", F.min("file").over(Window.partitionBy("n", "h1", "h2")))
     pairs = grouped.where(F.col("file") != F.col("candidate")).select("file", "candidate")
     mine = cells.join(pairs, "file").select("file", F.col("candidate").alias("kept"), *CELL_KEY)
     kept_candidates = pairs.select(F.col("candidate").alias("file")).distinct()
