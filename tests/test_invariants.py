@@ -62,3 +62,33 @@ def test_surrogate_keys_are_dense_and_ordered(spark, sf001):
     dim = queries.dim_organisation_build(spark, sf001).orderBy("org_key").collect()
     assert [r.org_key for r in dim] == list(range(1, len(dim) + 1))
     assert [r.trust_code for r in dim] == sorted(r.trust_code for r in dim)
+
+
+def test_workbook_extract_does_not_depend_on_input_partitioning(spark, sf001):
+    from wardflow.sources import workbooks
+
+    cells = Tables(spark, sf001).sheet_cells
+    base = workbooks.sitrep_workbook_extract(cells)
+    spread = workbooks.sitrep_workbook_extract(cells.repartition(13, "row_idx"))
+    assert base.exceptAll(spread).count() == 0 and spread.exceptAll(base).count() == 0
+
+
+def test_hot_trust_is_combined_before_the_shuffle(spark):
+    import contextlib
+    import datetime as dt
+    import io
+
+    # made-up fact: one trust resubmits the same metric many times a day
+    rows = [(dt.date(2024, 1, 1), 1, "beds_open", float(v)) for v in range(3000)]
+    rows += [(dt.date(2024, 1, 1), 2, "beds_open", 5.0)]
+    fact = spark.createDataFrame(rows, "date date, org_key bigint, metric_name string, metric_value double").repartition(6)
+    orgs = spark.createDataFrame([(1, "T1", "A", "R"), (2, "T2", "B", "R")],
+                                 "org_key bigint, trust_code string, trust_name string, region_name string")
+    td = views.trust_day_metrics(fact, orgs)
+    assert {r.org_key: r.ga_beds_open for r in td.collect()} == {1: 2999.0, 2: 5.0}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        td.explain()
+    plan = out.getvalue()
+    assert "partial_max" in plan
+    assert plan.index("Exchange") < plan.rindex("partial_max")
