@@ -77,3 +77,17 @@ def test_approx_quartiles_are_values_with_close_ranks(spark, sf001):
             lo = np.searchsorted(vals, v, side="left") + 1
             hi = np.searchsorted(vals, v, side="right")
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_forecast_error_report_matches_alerts(spark, sf001):
+    seasonal = queries.CapacityStack(spark, sf001).seasonal()
+    alerts = insights.occupancy_forecast_alerts(seasonal).toPandas()
+    report = queries.forecast_error_report(spark, sf001).toPandas()
+    alerts["err"] = (alerts["predicted_rate"] - alerts["actual_rate"]).abs()
+    overall = report[report["region_name"].isna()].iloc[0]
+    assert overall["test_rows"] == len(alerts)
+    assert abs(overall["mae"] - alerts["err"].mean()) < 1e-12
+    for region, grp in alerts.groupby("region_name"):
+        row = report[report["region_name"] == region].iloc[0]
+        assert row["test_rows"] == len(grp)
+        assert abs(row["mae"] - grp["err"].mean()) < 1e-12

@@ -158,6 +158,26 @@ def forecast_mean_absolute_error(alerts: DataFrame) -> DataFrame:
     return alerts.rollup("region_name").agg(F.avg(err).alias("mae"), F.count(F.lit(1)).alias("test_rows"))
 
 
+def forecast_error_report(seasonal: DataFrame, split: str = "2025-01-01", horizon: int = 7) -> DataFrame:
+    """Fitted coefficients with test rows and mean absolute error per region, plus an overall row (region NULL)."""
+    rows = forecast_rows(seasonal, horizon)
+    coef = forecast_coefficients(rows, split)
+    test = rows.where(F.col("date") >= F.to_date(F.lit(split))).join(coef, "region_name")
+    pred = F.col("intercept") + F.col("b1") * F.col("x1") + F.col("b2") * F.col("x2") + F.col("b3") * F.col("x3")
+    scored = test.withColumn("_err", F.abs(pred - F.col("y")))
+    per_region = scored.groupBy("region_name").agg(
+        F.count(F.lit(1)).alias("test_rows"), F.avg("_err").alias("mae")
+    ).join(coef, "region_name")
+    overall = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("_err").alias("mae")).withColumn(
+        "region_name", F.lit(None).cast("string")
+    )
+    cols = ["region_name", "n_train", "intercept", "b1", "b2", "b3", "test_rows", "mae"]
+    return per_region.select(*cols).unionByName(overall, allowMissingColumns=True).select(
+        "region_name", "n_train", "intercept", F.col("b1").alias("b_rate"), F.col("b2").alias("b_temp"),
+        F.col("b3").alias("b_search"), "test_rows", "mae",
+    )
+
+
 def approx_trusts_reporting(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct trust codes per date, by HyperLogLog++ with partial aggregation."""
     return fact.groupBy("date").agg(F.approx_count_distinct("trust_code", rsd).cast("double").alias("approx_trusts"))

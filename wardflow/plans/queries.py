@@ -204,6 +204,10 @@ def occupancy_forecast_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.occupancy_forecast_alerts(CapacityStack(spark, base_dir).seasonal())
 
 
+def forecast_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.forecast_error_report(CapacityStack(spark, base_dir).seasonal())
+
+
 def approx_trusts_reporting(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.approx_trusts_reporting(Tables(spark, base_dir).daily_pressure)
 
@@ -225,6 +229,10 @@ def sitrep_rejected_values(spark: SparkSession, base_dir: str) -> DataFrame:
     return workbooks.sitrep_rejected_values(Tables(spark, base_dir).sheet_cells)
 
 
+def sheet_extraction_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workbooks.sheet_report(Tables(spark, base_dir).sheet_cells)
+
+
 def workbook_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return workbooks.workbook_duplicates(Tables(spark, base_dir).sheet_cells)
 

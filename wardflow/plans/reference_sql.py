@@ -861,3 +861,14 @@ COLUMN_PROFILE = "\nUNION ALL\n".join(
     for t, cols in PROFILED_COLUMNS.items()
     for i, (c, ty) in enumerate(cols)
 )
+
+SHEET_EXTRACTION_REPORT = _with(_WORKBOOK_CTES) + """
+SELECT p.file, p.sheet, coalesce(h.c, 0) AS "columns", coalesce(t.c, 0) AS trust_rows,
+  coalesce(m.e, 0) AS extracted, coalesce(m.r, 0) AS rejected,
+  CASE WHEN coalesce(m.e, 0) > 0 THEN 'OK' ELSE 'SKIPPED' END AS status
+FROM (SELECT DISTINCT file, sheet FROM cells) p
+LEFT JOIN (SELECT file, sheet, count(*) AS c FROM hm GROUP BY file, sheet) h ON h.file = p.file AND h.sheet = p.sheet
+LEFT JOIN (SELECT file, sheet, count(*) AS c FROM kept_rows GROUP BY file, sheet) t ON t.file = p.file AND t.sheet = p.sheet
+LEFT JOIN (SELECT file, sheet, count(value) AS e, count(*) FILTER (WHERE value IS NULL) AS r FROM mc GROUP BY file, sheet) m
+  ON m.file = p.file AND m.sheet = p.sheet
+"""
