@@ -872,3 +872,17 @@ LEFT JOIN (SELECT file, sheet, count(*) AS c FROM kept_rows GROUP BY file, sheet
 LEFT JOIN (SELECT file, sheet, count(value) AS e, count(*) FILTER (WHERE value IS NULL) AS r FROM mc GROUP BY file, sheet) m
   ON m.file = p.file AND m.sheet = p.sheet
 """
+
+
+def _latest_rows(table: str, n: int = 5) -> str:
+    others = [c for c, _ in PROFILED_COLUMNS[table] if c != "date"]
+    order = ", ".join(["date DESC NULLS LAST"] + [f"{c} ASC NULLS FIRST" for c in others])
+    text = " || ' | ' || ".join(f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in others)
+    return (
+        f"SELECT * FROM (SELECT '{table}' AS table_name, "
+        f"CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, date, {text} AS row_text "
+        f"FROM {table}) WHERE rank <= {n}"
+    )
+
+
+LATEST_ROWS_PREVIEW = "\nUNION ALL\n".join(_latest_rows(t) for t in ("daily_pressure", "weather_daily", "search_trends"))
