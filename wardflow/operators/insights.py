@@ -1,4 +1,4 @@
-"""Driver analyses: lagged correlations, smoothed signals, forecasts and approximate profiles.
+"""What moves demand: lagged correlations, smoothed signals, forecasts and approximate profiles.
 
 Lags are calendar lags found by equi-joins on shifted dates, never by self-joins
 that emit all pairs. The forecast fits each region by ordinary least squares from
@@ -15,15 +15,15 @@ from wardflow.functions.exprs import guarded_correlation
 
 
 def lagged_correlation(
-    region_days: DataFrame, driver: str, target: str, lags: list[int] | tuple[int, ...]
+    region_days: DataFrame, predictor: str, target: str, lags: list[int] | tuple[int, ...]
 ) -> DataFrame:
-    """Correlation and slope of ``driver`` on date d against ``target`` on d + lag, per region and lag.
+    """Correlation and slope of ``predictor`` on date d against ``target`` on d + lag, per region and lag.
 
     Every region and lag gets a row; only complete pairs count, so a region with
     no usable pair reports zero pairs and NULL statistics.
     """
     base = region_days.where(F.col("region_name").isNotNull())
-    x = base.select("region_name", "date", F.col(driver).alias("x")).withColumn(
+    x = base.select("region_name", "date", F.col(predictor).alias("x")).withColumn(
         "lag_days", F.explode(F.array(*[F.lit(int(v)) for v in lags]))
     ).withColumn("target_date", F.date_add("date", F.col("lag_days")))
     y = base.select("region_name", F.col("date").alias("target_date"), F.col(target).alias("y"))
