@@ -101,30 +101,50 @@ def dim_service(extracted: DataFrame) -> DataFrame:
     return dense_keys(sheets, "service_category", "service_key").select("service_key", "service_category")
 
 
-def _wide_fact(fact: DataFrame, orgs: DataFrame, measures: dict[str, str]) -> DataFrame:
-    """One row per (date, org_key) carrying any of ``measures``, maxima truncated to bigint."""
+WIDE_FACTS = {"fact_ga_beds": GA_MEASURES, "fact_cc_adult": CC_MEASURES, "fact_flu_beds": FLU_MEASURES}
+
+
+def wide_fact_base(fact: DataFrame, orgs: DataFrame) -> DataFrame:
+    """One row per (date, org_key) with every wide-fact measure and a presence flag per wide fact.
+
+    The three wide facts are filters of this one aggregation, so a job that needs
+    several of them aggregates the long fact once and Spark reuses the exchange.
+    Maxima are truncated to bigint; metric names compare trimmed and ignoring case.
+    """
     m = norm_key("metric_name")
+    measures = {out: src for group in WIDE_FACTS.values() for out, src in group.items()}
     rows = fact.where(F.col("org_key").isNotNull() & m.isin(list(measures.values())))
     aggs = [F.max(F.when(m == src, F.col("metric_value"))).alias(out) for out, src in measures.items()]
+    aggs += [
+        F.max(F.when(m.isin(list(group.values())), F.lit(1))).alias(f"_has_{name}") for name, group in WIDE_FACTS.items()
+    ]
     wide = rows.groupBy("date", "org_key").agg(*aggs)
-    wide = wide.select("date", "org_key", *[F.col(c).try_cast("bigint").alias(c) for c in measures])
-    o = orgs.select("org_key", "trust_code", "region_name")
-    return wide.join(o, "org_key").select("date", "org_key", "trust_code", "region_name", *measures.keys())
+    wide = wide.select(
+        "date", "org_key", *[F.col(c).try_cast("bigint").alias(c) for c in measures],
+        *[f"_has_{name}" for name in WIDE_FACTS],
+    )
+    return wide.join(orgs.select("org_key", "trust_code", "region_name"), "org_key")
+
+
+def _wide_fact(fact: DataFrame, orgs: DataFrame, name: str) -> DataFrame:
+    """Trust-days carrying any of the wide fact's metrics, with its measures."""
+    base = wide_fact_base(fact, orgs).where(F.col(f"_has_{name}") == 1)
+    return base.select("date", "org_key", "trust_code", "region_name", *WIDE_FACTS[name].keys())
 
 
 def fact_ga_beds(fact: DataFrame, orgs: DataFrame) -> DataFrame:
     """Wide G&A fact with ``occupancy_rate``; NULL when capacity is not positive or occupancy is missing."""
-    wide = _wide_fact(fact, orgs, GA_MEASURES)
+    wide = _wide_fact(fact, orgs, "fact_ga_beds")
     rate = F.when((F.col("beds_open") > 0) & F.col("beds_occupied").isNotNull(), F.col("beds_occupied") / F.col("beds_open"))
     return wide.withColumn("occupancy_rate", rate)
 
 
 def fact_cc_adult(fact: DataFrame, orgs: DataFrame) -> DataFrame:
-    return _wide_fact(fact, orgs, CC_MEASURES)
+    return _wide_fact(fact, orgs, "fact_cc_adult")
 
 
 def fact_flu_beds(fact: DataFrame, orgs: DataFrame) -> DataFrame:
-    return _wide_fact(fact, orgs, FLU_MEASURES)
+    return _wide_fact(fact, orgs, "fact_flu_beds")
 
 
 def canonical_metric(label: F.Column) -> F.Column:
