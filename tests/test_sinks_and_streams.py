@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import compare
 from wardflow.sources import sinks
 from wardflow.streaming import occupancy, weather
 from wardflow.sources.payloads import weather_payload_ingest
@@ -89,3 +90,21 @@ def test_occupancy_stream_counts_once_and_takes_late_maxima(spark):
     assert (r.Region_Beds_Open, r.Region_Beds_Occupied, r.Count_Trusts_Reporting) == (100.0, 90.0, 2)
     assert r.Region_Occupancy_Rate == 0.9
     assert got[(d2, "R")].Region_Beds_Occupied is None and got[(d2, "R")].Region_Occupancy_Rate is None
+
+
+def test_landed_points_rebuild_the_ingested_tables(spark, sf001):
+    from wardflow.sources import payloads
+    from wardflow.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    root = scratch()
+    payloads.land_weather(spark, t.weather_payloads, f"{root}/weather_points", f"{root}/weather_bad")
+    payloads.land_trends(spark, t.trend_payloads, f"{root}/trend_points")
+    # rerunning the landing replaces the same fetch-date partitions
+    payloads.land_trends(spark, t.trend_payloads, f"{root}/trend_points")
+    weather = payloads.newest_weather(spark.read.parquet(f"{root}/weather_points"))
+    trends = payloads.newest_trends(spark.read.parquet(f"{root}/trend_points"))
+    for got, expected in ((weather, payloads.weather_payload_ingest(t.weather_payloads)),
+                          (trends, payloads.trends_payload_ingest(t.trend_payloads))):
+        cols = expected.columns
+        assert compare.rows_of_spark(got.select(*cols)) == compare.rows_of_spark(expected)
