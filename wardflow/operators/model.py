@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.exprs import date_key, norm_key, occupancy_rate, season
+from wardflow.functions.exprs import date_key, norm_key, season
 
 # Wide-fact measures and the canonical long-fact metric that feeds each.
 GA_MEASURES = {
