@@ -226,8 +226,7 @@ def write_extract(
     report = sheet_report(cells, sheets)
     for r in report.where(F.col("status") == "SKIPPED").select("file", "sheet").toLocalIterator():
         log.warning("sheet %r of %s yielded no rows and was skipped", r["sheet"], r["file"])
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.drop("sheet").write.mode("overwrite").partitionBy("snapshot_date").parquet(out_dir)
+    rows.drop("sheet").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(out_dir)
     return report
 
 

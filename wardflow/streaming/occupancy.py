@@ -69,7 +69,6 @@ def upsert_occupancy_batch(
 ) -> None:
     """Merges one micro-batch of fact rows into the trust-day state and refreshes the touched region-days."""
     ensure_checkpoint_dir(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     known = orgs.select("org_key")
     fresh = pivot_measures(batch, _MEASURES).join(known, "org_key", "left_semi")
     dates = [r["date"] for r in fresh.select("date").distinct().collect()]
@@ -82,8 +81,8 @@ def upsert_occupancy_batch(
             F.max("ga_beds_open").alias("ga_beds_open"), F.max("ga_beds_occupied").alias("ga_beds_occupied")
         )
     merged = merged.checkpoint()
-    merged.write.mode("overwrite").partitionBy("date").parquet(state_dir)
-    region_day_totals(merged, orgs).write.mode("overwrite").partitionBy("date").parquet(result_dir)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(state_dir)
+    region_day_totals(merged, orgs).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(result_dir)
 
 
 def start_occupancy_stream(

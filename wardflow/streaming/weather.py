@@ -62,9 +62,8 @@ def upsert_weather_batch(
 ) -> None:
     """Merges one micro-batch of payload rows into the weather table (idempotent)."""
     ensure_checkpoint_dir(spark)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     bad = invalid_weather_payloads(batch).withColumn("batch_id", F.lit(batch_id))
-    bad.write.mode("overwrite").partitionBy("batch_id").parquet(quarantine_dir)
+    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_dir)
     fresh = _newest(weather_points(batch).select(*_STORED)).withColumn("month", F.trunc("date", "month"))
     months = [r["month"] for r in fresh.select("month").distinct().collect()]
     if not months:
@@ -75,7 +74,7 @@ def upsert_weather_batch(
         merged = _newest(stored.select(*_STORED).unionByName(fresh.select(*_STORED))).withColumn(
             "month", F.trunc("date", "month")
         )
-    merged.checkpoint().write.mode("overwrite").partitionBy("month").parquet(table_dir)
+    merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_dir)
 
 
 def start_weather_stream(
