@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from wardflow.functions.exprs import HEADER_TRIM, metric_label, parse_decimal
 from wardflow.operators.relational import drop_missing_keys, drop_total_rows
-from wardflow.sources.tables import ensure_checkpoint_dir
+from wardflow.sources.tables import ensure_checkpoint_dir, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -231,10 +231,9 @@ def write_extract(
 
 
 def _written_snapshots(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(out_dir).select("snapshot_date").distinct()
-    except Exception:
+    if not table_exists(spark, out_dir):
         return None
+    return spark.read.parquet(out_dir).select("snapshot_date").distinct()
 
 
 # ---------------------------------------------------------------------------

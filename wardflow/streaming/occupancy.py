@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.exprs import occupancy_rate
 from wardflow.operators.views import pivot_measures
-from wardflow.sources.tables import ensure_checkpoint_dir
+from wardflow.sources.tables import ensure_checkpoint_dir, table_exists
 
 FACT_SCHEMA = T.StructType(
     [
@@ -41,14 +41,6 @@ FACT_SCHEMA = T.StructType(
 _MEASURES = {"ga_beds_open": "beds_open", "ga_beds_occupied": "beds_occupied"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def region_day_totals(trust_days: DataFrame, orgs: DataFrame) -> DataFrame:
     """Region-day sums of trust-day maxima, the rate and the number of trust-days."""
     rows = trust_days.join(orgs.select("org_key", "region_name"), "org_key")
@@ -75,7 +67,7 @@ def upsert_occupancy_batch(
     if not dates:
         return
     merged = fresh
-    if _exists(spark, state_dir):
+    if table_exists(spark, state_dir):
         stored = spark.read.parquet(state_dir).where(F.col("date").isin(dates))
         merged = stored.select(*fresh.columns).unionByName(fresh).groupBy("date", "org_key").agg(
             F.max("ga_beds_open").alias("ga_beds_open"), F.max("ga_beds_occupied").alias("ga_beds_occupied")

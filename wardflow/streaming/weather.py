@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.sources.payloads import WEATHER_MEASURES, invalid_weather_payloads, weather_points
-from wardflow.sources.tables import ensure_checkpoint_dir
+from wardflow.sources.tables import ensure_checkpoint_dir, table_exists
 
 WEATHER_PAYLOAD_SCHEMA = T.StructType(
     [
@@ -42,14 +42,6 @@ WEATHER_PAYLOAD_SCHEMA = T.StructType(
 _STORED = ["date", "city", "latitude", "longitude", *WEATHER_MEASURES, "fetch_id", "fetched_at", "i"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _newest(points: DataFrame) -> DataFrame:
     payload = F.struct(*[F.col(c) for c in _STORED if c not in ("city", "date")])
     order = F.struct("fetched_at", "fetch_id", (-F.col("i")).alias("neg_i"))
@@ -69,7 +61,7 @@ def upsert_weather_batch(
     if not months:
         return
     merged = fresh
-    if _exists(spark, table_dir):
+    if table_exists(spark, table_dir):
         stored = spark.read.parquet(table_dir).where(F.col("month").isin(months))
         merged = _newest(stored.select(*_STORED).unionByName(fresh.select(*_STORED))).withColumn(
             "month", F.trunc("date", "month")
