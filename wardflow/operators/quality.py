@@ -301,14 +301,32 @@ def nulls_by_date(fact: DataFrame, over: int = 50) -> DataFrame:
 
 
 def orphan_counts(checks: list[tuple[str, str, DataFrame, str, DataFrame]]) -> DataFrame:
-    """Rows whose key has no dimension row (a NULL key counts), by anti join."""
+    """Rows whose key has no dimension row (a NULL key counts), every relation of a table in one pass.
+
+    Each table's keys meet the de-duplicated dimension keys through left joins (the
+    dimensions are small and are broadcast when their measured size allows), and
+    one aggregation counts the misses of every relation, so a fact is scanned once
+    however many keys it carries.
+    """
+    by_table: dict[str, list[tuple[int, str, DataFrame, str, DataFrame]]] = {}
+    for i, (table, relation, fact, key, dim) in enumerate(checks):
+        by_table.setdefault(table, []).append((i, relation, fact, key, dim))
     parts = []
-    for table, relation, fact, key, dim in checks:
-        orphans = fact.select(key).join(dim.select(key).distinct(), key, "left_anti")
+    for table, rels in by_table.items():
+        fact = rels[0][2]
+        rows = fact.select(*dict.fromkeys(key for _, _, _, key, _ in rels))
+        for i, _, _, key, dim in rels:
+            found = dim.select(key).where(F.col(key).isNotNull()).distinct().withColumn(f"_in{i}", F.lit(True))
+            rows = rows.join(found, key, "left")
+        counts = rows.agg(*[F.count_if(F.col(f"_in{i}").isNull()).alias(f"_miss{i}") for i, *_ in rels])
+        entries = F.array(*[
+            F.struct(F.lit(relation).alias("relation"), F.col(f"_miss{i}").alias("n"))
+            for i, relation, *_ in rels
+        ])
         parts.append(
-            orphans.agg(F.count(F.lit(1)).alias("mismatched_count")).select(
+            counts.select(F.explode(entries).alias("e")).select(
                 F.lit("FK Check").alias("check_type"), F.lit(table).alias("table_name"),
-                F.lit(relation).alias("relation"), "mismatched_count",
+                F.col("e.relation").alias("relation"), F.col("e.n").alias("mismatched_count"),
             )
         )
     return stack(parts)
