@@ -74,12 +74,17 @@ def _int_date_invalid(v: F.Column) -> F.Column:
 
 
 def date_column_audit(tables: dict[str, DataFrame], cells: DataFrame | None = None) -> DataFrame:
-    """Counts values that are not valid calendar dates in every column named like ``date``."""
+    """Counts values that are not valid calendar dates in every column named like ``date``.
+
+    One aggregation per table covers all of its date-named columns.
+    """
     parts = []
     for name, df in tables.items():
-        for f in df.schema.fields:
-            if "date" not in f.name.lower():
-                continue
+        fields = [f for f in df.schema.fields if "date" in f.name.lower()]
+        if not fields:
+            continue
+        aggs, entries = [], []
+        for i, f in enumerate(fields):
             c = F.col(f.name)
             if isinstance(f.dataType, T.DateType):
                 bad = F.lit(0).cast("bigint")
@@ -87,12 +92,16 @@ def date_column_audit(tables: dict[str, DataFrame], cells: DataFrame | None = No
                 bad = F.count_if(c.isNotNull() & _int_date_invalid(c))
             else:
                 bad = F.count_if(c.isNotNull() & _date_text_invalid(c.cast("string")))
-            parts.append(
-                df.agg(F.count(c).alias("non_null"), bad.alias("unparseable")).select(
-                    F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
-                    F.lit(f.dataType.simpleString()).alias("data_type"), "non_null", "unparseable",
-                )
+            aggs += [F.count(c).alias(f"nn{i}"), bad.alias(f"bad{i}")]
+            entries.append(F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.col(f"nn{i}").alias("non_null"), F.col(f"bad{i}").alias("unparseable"),
+            ))
+        parts.append(
+            df.agg(*aggs).select(F.lit(name).alias("table_name"), F.explode(F.array(*entries)).alias("e")).select(
+                "table_name", "e.column_name", "e.data_type", "e.non_null", "e.unparseable"
             )
+        )
     if cells is not None:
         dc = cells.where(F.col("cell_type") == "date")
         parts.append(
