@@ -185,3 +185,44 @@ def test_weekly_to_daily_and_keyword_signals(spark):
     sig = {r.date: (r.trend_ae_wait, r.trend_cold_flu) for r in enrich.daily_keyword_signals(cal, trends).collect()}
     assert sig == {d("2024-11-30"): (None, None), d("2024-12-01"): (55, 40), d("2024-12-07"): (55, 40),
                    d("2024-12-08"): (None, None)}
+
+
+def test_capacity_consistency_counts_checked_rows_and_peak(spark):
+    from wardflow.operators.quality import capacity_consistency
+
+    df = spark.createDataFrame([(110, 100), (5, 0), (50, 100), (None, 100)], "occ bigint, open bigint")
+    r = capacity_consistency({"t": (df, "open", "occ")}).first()
+    assert (r.total_issues, r.occupancy_exceeds_capacity, r.max_occupancy_rate) == (3, 2, 110.0)
+    empty = capacity_consistency({"t": (df.where("occ < 0"), "open", "occ")}).first()
+    assert (empty.total_issues, empty.occupancy_exceeds_capacity, empty.max_occupancy_rate) == (0, None, None)
+
+
+def test_nulls_by_date_threshold_is_strict(spark):
+    from wardflow.operators.quality import nulls_by_date
+
+    rows = [(d("2024-01-01"), None)] * 50 + [(d("2024-01-02"), None)] * 51 + [(d("2024-01-02"), 1.0)]
+    fact = spark.createDataFrame(rows, "date date, metric_value double")
+    assert [(r.date_str, r.null_count) for r in nulls_by_date(fact).collect()] == [("2024-01-02", 51)]
+
+
+def test_null_region_keeps_its_row_with_null_context(spark):
+    td = _trust_days(spark, [(d("2024-12-02"), 1, "T1", "A", None, 100.0, 90.0, None, None, None)])
+    src = enrich.ContextSources(
+        spark.createDataFrame([("R", "C")], "region_name string, city string"),
+        spark.createDataFrame([(d("2024-12-02"), "C", 4.0, 1.0)], "date date, city string, temp_mean double, rain_sum double"),
+        spark.createDataFrame([(d("2024-12-01"), 40, "cold and flu")], "date date, search_volume bigint, keyword string"),
+    )
+    rows = views.hospital_capacity_view(td, src).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.region_temp_mean, r.region_rain_sum, r.trend_ae_wait, r.trend_cold_flu) == (None, None, None, None)
+
+
+def test_weather_axis_is_half_open_and_utc(spark):
+    from wardflow.sources.payloads import weather_points
+    from wardflow.streaming.weather import WEATHER_PAYLOAD_SCHEMA
+
+    payload = [(1, "C", 0.0, 0.0, 0, 172800, 86400, [[1.0, float("nan")]] * 8, dt.datetime(2024, 1, 1))]
+    pts = weather_points(spark.createDataFrame(payload, WEATHER_PAYLOAD_SCHEMA)).orderBy("i").collect()
+    assert [p.date for p in pts] == [d("1970-01-01"), d("1970-01-02")]
+    assert pts[1].temp_mean is None and pts[0].temp_mean == 1.0
