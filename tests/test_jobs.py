@@ -65,3 +65,20 @@ def test_extract_writer_resumes_and_replaces_snapshots(spark, sf0001):
     cols = expected.columns
     assert got.select(*cols).exceptAll(expected).count() == 0
     assert expected.exceptAll(got.select(*cols)).count() == 0
+
+
+def test_feature_table_is_written_in_trust_and_date_order(spark, sf0001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    out = tempfile.mkdtemp(prefix="wardflow-features-") + "/features"
+    jobs.write_feature_table(spark, sf0001, out)
+    parts = sorted(glob.glob(f"{out}/part-*.parquet"))
+    keys = []
+    for part in parts:
+        t = pq.read_table(part, columns=["trust_code", "date"]).to_pylist()
+        keys.extend((r["trust_code"], r["date"]) for r in t)
+    # part files are numbered in the order of the range-partitioned sort
+    assert keys == sorted(keys)
+    assert len(keys) == queries.hospital_capacity_view(spark, sf0001).count()
