@@ -17,7 +17,6 @@ from wardflow.functions.exprs import format_date, join_sorted, norm_key
 from wardflow.operators.model import dense_keys
 from wardflow.operators.relational import top_n, total_order
 
-NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def stack(dfs: list[DataFrame]) -> DataFrame:

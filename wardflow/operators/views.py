@@ -56,7 +56,6 @@ DASHBOARD_NAMES = {
     "trend_cold_flu": "Google_Trend_Cold_Flu_Score",
 }
 
-CONTEXT_COLUMNS = ["region_temp_mean", "region_rain_sum", "trend_ae_wait", "trend_cold_flu"]
 
 
 def pivot_measures(fact: DataFrame, measures: dict[str, str], keys: tuple[str, ...] = ("date", "org_key")) -> DataFrame:
