@@ -44,3 +44,10 @@ def test_region_day_views_skip_the_trust_window(spark, sf001):
 def test_sheet_filter_reaches_the_scan(spark, sf001):
     text = plan(queries.sitrep_workbook_extract(spark, sf001))
     assert "PushedFilters" in text and "In(sheet" in text
+
+
+def test_reports_not_using_rolling_columns_skip_the_window(spark, sf001):
+    for q in (queries.headline_kpis, queries.season_weekday_pressure, queries.trust_vs_regional_average,
+              queries.system_daily_overview):
+        assert "Window" not in plan(q(spark, sf001)), q.__name__
+    assert "Window" in plan(queries.hospital_capacity_view(spark, sf001))
