@@ -92,19 +92,3 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", otherwise:
             .withColumns({"rule": F.col("best.key"), "verdict": F.coalesce("best.verdict", F.lit(otherwise))})
             .drop("_host", "_start", "best"))
 
-
-RULES = (
-    ("com", "/", "allow"),
-    ("example.com", "/en/", "block"),
-    ("www.example.com", "/en/", "allow"),
-    ("net", "/es/", "block"),
-    ("net", "/fr/", "block"),
-)
-
-
-def page_verdicts(spark, base_dir: str) -> DataFrame:
-    """The verdict of ``RULES`` on the url of every page: (page_id, host, path, rule, verdict)."""
-    from wardflow.sources.tables import load
-
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
-    return judge_urls(load(spark, base_dir, "pages").select("page_id", "url"), rules).drop("url")
