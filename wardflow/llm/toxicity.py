@@ -292,13 +292,13 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 3, steps: in
 
 
 def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The score that parts toxic from clean texts with the fewest errors, in the middle of its gap.
+    """The score that parts toxic from clean texts at the least cost, in the middle of its gap.
 
-    A clean text taken for toxic counts as much as a missed one, whatever their numbers.
+    Taking a share of the clean texts for toxic costs four times as much as missing that share of the toxic ones.
     """
     order = np.argsort(scores)
     ranked, toxic = scores[order], labels[order]
-    errors = np.cumsum(toxic) / toxic.sum() - np.cumsum(1 - toxic) / (1 - toxic).sum()
+    errors = np.cumsum(toxic) / toxic.sum() - 4 * np.cumsum(1 - toxic) / (1 - toxic).sum()
     best = np.flatnonzero(errors[:-1] <= errors[:-1].min() + 1e-9)
     gaps = ranked[best + 1] - ranked[best]
     at = best[gaps.argmax()]
