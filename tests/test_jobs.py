@@ -82,3 +82,50 @@ def test_feature_table_is_written_in_trust_and_date_order(spark, sf0001):
     # part files are numbered in the order of the range-partitioned sort
     assert keys == sorted(keys)
     assert len(keys) == queries.hospital_capacity_view(spark, sf0001).count()
+
+
+def test_every_trust_gets_its_own_key_however_many_there_are(spark):
+    from wardflow.operators.model import dense_keys
+
+    trusts = spark.range(100_000).selectExpr("concat('T', lpad(id, 7, '0')) as code", "repeat(cast(id as string), 6) as name")
+    keyed = dense_keys(trusts, "code", "key")
+    wrong = keyed.where("key <> cast(substring(code, 2) as bigint) + 1").count()
+    assert (keyed.count(), keyed.select("key").distinct().count(), wrong) == (100_000, 100_000, 0)
+
+
+def test_extract_writer_adds_late_workbooks_and_replaces_corrected_ones(spark, sf0001):
+    cells = Tables(spark, sf0001).sheet_cells
+    file = cells.where(workbooks.snapshot_date(F.col("file")).isNotNull()).agg(F.min("file")).first()[0]
+    one = cells.where(F.col("file") == file)
+    digit = F.col("text").rlike("^[0-9]+$") & (F.col("col_idx") >= workbooks.FIRST_MEASURE_COL)
+    # A made-up second workbook of the same day, and a corrected first one.
+    late = one.withColumns({"file": F.concat("file", F.lit(".late.xlsx")),
+                            "text": F.when(digit, F.concat("text", F.lit("1"))).otherwise(F.col("text"))})
+    corrected = one.withColumn("text", F.when(digit, F.concat("text", F.lit("2"))).otherwise(F.col("text")))
+    out = tempfile.mkdtemp(prefix="wardflow-extract-") + "/rows"
+
+    def stored():
+        return sorted((r.file, r.value) for r in spark.read.parquet(out).collect())
+
+    def due(*parts):
+        return sorted((r.file, r.value) for p in parts for r in workbooks._extracted(p, workbooks.DATA_SHEETS).collect())
+
+    workbooks.write_extract(spark, one, out)
+    assert stored() == due(one) and stored()
+    workbooks.write_extract(spark, late, out)
+    assert stored() == due(one, late)
+    workbooks.write_extract(spark, corrected, out)
+    assert stored() == due(corrected, late)
+
+
+def test_failed_read_is_not_taken_for_a_missing_table(spark):
+    import pytest
+
+    from wardflow.sources.tables import table_exists
+
+    folder = tempfile.mkdtemp(prefix="wardflow-table-")
+    assert not table_exists(spark, folder + "/none")
+    with open(folder + "/part-0.parquet", "w") as broken:
+        broken.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        table_exists(spark, folder)

@@ -72,7 +72,7 @@ def _xlsx(shared: list[str], sheet_xml: str) -> bytes:
         ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
         z.writestr("xl/workbook.xml", f'<workbook {ns} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet name="Flu" sheetId="1" r:id="rId1"/></sheets></workbook>')
         z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
-        z.writestr("xl/styles.xml", f'<styleSheet {ns}><numFmts count="1"><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/></numFmts><cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs></styleSheet>')
+        z.writestr("xl/styles.xml", f'<styleSheet {ns}><numFmts count="2"><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Yellow]0"/></numFmts><cellXfs count="4"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>')
         sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
         z.writestr("xl/sharedStrings.xml", f'<sst {ns}>{sst}</sst>')
         z.writestr("xl/worksheets/sheet1.xml", f'<worksheet {ns}><sheetData>{sheet_xml}</sheetData></worksheet>')
@@ -94,3 +94,13 @@ def test_decoder_reads_strings_numbers_and_dates():
     assert ("f.xlsx", "Flu", 16, 5, "number", "100") in got
     assert ("f.xlsx", "Flu", 16, 6, "number", "2.5") in got
     assert len(got) == 7
+
+
+def test_coloured_numbers_are_not_dates_and_bad_files_do_not_stop_the_rest(spark, tmp_path):
+    sheet = '<row r="1"><c r="A1" s="3"><v>12</v></c></row>'
+    good = _xlsx([], sheet)
+    (tmp_path / "good.xlsx").write_bytes(good)
+    (tmp_path / "bad.xlsx").write_bytes(b"made up for the test: not a workbook")
+    rows = {r.file: r for r in workbooks.decode_workbooks(spark, str(tmp_path), landing_root=str(tmp_path)).collect()}
+    assert rows["bad.xlsx"].cell_type == "unreadable" and rows["bad.xlsx"].sheet is None
+    assert (rows["good.xlsx"].cell_type, rows["good.xlsx"].text) == ("number", "12")

@@ -17,7 +17,6 @@ from wardflow.functions.exprs import (
     temperature_band,
     tolerance_status,
 )
-from wardflow.operators.model import dense_keys
 
 SPIKE = "Trend Spike Detected 7 Days Prior"
 NO_SPIKE = "No Early Warning"
@@ -71,18 +70,14 @@ def weekly_system_stats(seasonal: DataFrame) -> DataFrame:
 def week_over_week(seasonal: DataFrame) -> DataFrame:
     """Weekly totals with the previous observed week's values and the change.
 
-    Observed weeks are numbered in (year, week) order with distributed dense keys;
-    each week then meets its predecessor by an equi-join on the number, so gaps
-    between observed weeks are crossed and no ordered window runs over all weeks.
+    One ordered window crosses the gaps between observed weeks. It sees at most 54
+    rows a year, however large the fact is.
     """
-    weeks = weekly_system_stats(seasonal).withColumn("_wk", F.col("year") * 100 + F.col("week_num"))
-    numbered = dense_keys(weeks, "_wk", "_seq")
-    prev = numbered.select(
-        (F.col("_seq") + 1).alias("_seq"),
-        F.col("Total_Weekly_Occupied").alias("Prev_Week_Occupied"),
-        F.col("Avg_Weekly_Occupancy").alias("Prev_Week_Occupancy"),
-    )
-    df = numbered.join(prev, "_seq", "left")
+    before = Window.orderBy("year", "week_num")
+    df = weekly_system_stats(seasonal).withColumns({
+        "Prev_Week_Occupied": F.lag("Total_Weekly_Occupied").over(before),
+        "Prev_Week_Occupancy": F.lag("Avg_Weekly_Occupancy").over(before),
+    })
     return df.select(
         "year", "week_num", "week_start_date", "Total_Weekly_Occupied", "Avg_Weekly_Occupancy",
         "Prev_Week_Occupied", "Prev_Week_Occupancy",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import date_key, norm_key, season
+from wardflow.sources.tables import ensure_checkpoint_dir
 
 # Wide-fact measures and the canonical long-fact metric that feeds each.
 GA_MEASURES = {
@@ -46,10 +47,13 @@ def dense_keys(df: DataFrame, order_col: str, key_col: str, groups: tuple[str, .
     ``df`` must hold each (group, value) once. A range-partitioned sort spreads the
     values over partitions; each partition's per-group size (one small row per
     partition and group) gives the offsets, and a row's key is its offset plus its
-    rank inside its partition, so no group is ever numbered inside one task.
+    rank inside its partition, so no group is ever numbered inside one task. The
+    partitioned rows are checkpointed with their partition's number: computed twice,
+    sizes and ranks could come from different partitions.
     """
     keys = list(groups)
-    tagged = df.repartitionByRange(*keys, F.col(order_col).asc_nulls_first()).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.repartitionByRange(*keys, F.col(order_col).asc_nulls_first()).withColumn("_pid", F.spark_partition_id()).checkpoint()
     sizes = tagged.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

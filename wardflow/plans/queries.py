@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.operators import analytics, enrich, insights, model, quality, views
 from wardflow.sources import payloads, sinks, workbooks
-from wardflow.sources.tables import Tables, fresh_dir
+from wardflow.sources.tables import Tables, ensure_checkpoint_dir, fresh_dir
 
 
 class CapacityStack:
@@ -241,16 +241,22 @@ def extraction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.extraction_summary(sitrep_workbook_extract(spark, base_dir))
 
 
+def _extracted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extraction, stored once for all tables that are built from it."""
+    ensure_checkpoint_dir(spark)
+    return workbooks.extract_cells(Tables(spark, base_dir).sheet_cells).checkpoint()
+
+
 def dim_organisation_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.dim_organisation(workbooks.extract_cells(Tables(spark, base_dir).sheet_cells))
+    return model.dim_organisation(_extracted(spark, base_dir))
 
 
 def dim_service_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return model.dim_service(workbooks.extract_cells(Tables(spark, base_dir).sheet_cells))
+    return model.dim_service(_extracted(spark, base_dir))
 
 
 def star_schema_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    ex = workbooks.extract_cells(Tables(spark, base_dir).sheet_cells)
+    ex = _extracted(spark, base_dir)
     return model.long_fact_from_extract(ex, model.dim_organisation(ex), model.dim_service(ex))
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Landing tables, as jobs receive them.
 LANDING_TABLES = ("sheet_cells", "weather_payloads", "trend_payloads")
@@ -67,12 +69,27 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table (a first run finds none)."""
+    """False when ``path`` is missing or has no data file yet; any other failure to read it is raised.
+
+    Callers replace partitions by what they merged with the stored rows, so a table
+    that can't be read just now must not pass for an empty one.
+    """
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions that it holds.
+
+    Rows are gathered by partition first, so each partition gets few files.
+    """
+    gathered = df.hint("rebalance", F.col(column))
+    gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

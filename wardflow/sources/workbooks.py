@@ -22,6 +22,7 @@ the kept file, so two files are copies only when their cell sets are equal.
 from __future__ import annotations
 
 import logging
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from wardflow.functions.exprs import HEADER_TRIM, metric_label, parse_decimal
 from wardflow.operators.relational import drop_missing_keys, drop_total_rows
-from wardflow.sources.tables import ensure_checkpoint_dir, table_exists
+from wardflow.sources.tables import ensure_checkpoint_dir, replace_partitions, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -65,14 +66,8 @@ def snapshot_date(file: F.Column) -> F.Column:
     return F.to_date(F.regexp_extract(file, r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
 
 
-def workbook_duplicates(cells: DataFrame) -> DataFrame:
-    """One row per file: the smallest file name among its exact copies, and the group size.
-
-    Files are first grouped by fingerprint (cell count and two 64-bit hash sums,
-    aggregated map-side). Each candidate copy is then checked cell by cell against
-    the smallest file of its group only, so the exact check shuffles just the cells
-    of workbooks that look alike, and a file is never paired with every other file.
-    """
+def workbook_prints(cells: DataFrame) -> DataFrame:
+    """One row per file: its number of cells and the sums of two hashes of them, equal for equal cell sets."""
     key = F.struct(*[F.col(c) for c in CELL_KEY])
     hashes = [F.xxhash64(key), F.xxhash64(F.lit("wardflow"), key)]
     # Each 64-bit hash is summed as two 32-bit halves in bigint: exact, with no
@@ -81,9 +76,20 @@ def workbook_duplicates(cells: DataFrame) -> DataFrame:
     for i, h in enumerate(hashes):
         halves.append(F.sum(F.col("_h").getItem(i).bitwiseAND(F.lit(0xFFFFFFFF))).alias(f"lo{i}"))
         halves.append(F.sum(F.shiftright(F.col("_h").getItem(i), 32)).alias(f"hi{i}"))
-    prints = cells.select("file", F.array(*hashes).alias("_h")).groupBy("file").agg(
+    return cells.select("file", F.array(*hashes).alias("_h")).groupBy("file").agg(
         F.count(F.lit(1)).alias("n"), *halves
     )
+
+
+def workbook_duplicates(cells: DataFrame) -> DataFrame:
+    """One row per file: the smallest file name among its exact copies, and the group size.
+
+    Files are first grouped by fingerprint (cell count and two 64-bit hash sums,
+    aggregated map-side). Each candidate copy is then checked cell by cell against
+    the smallest file of its group only, so the exact check shuffles just the cells
+    of workbooks that look alike, and a file is never paired with every other file.
+    """
+    prints = workbook_prints(cells)
     grouped = prints.withColumn(
         "candidate", F.min("file").over(Window.partitionBy("n", "lo0", "hi0", "lo1", "hi1"))
     )
@@ -168,10 +174,13 @@ def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> Da
 
 def extract_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
     """Long rows (with the sheet name kept) of the distinct workbooks' parsed measure cells."""
-    mc = measure_cells(distinct_workbook_cells(cells), sheets)
-    return mc.where(F.col("value").isNotNull()).select(
+    return _extracted(distinct_workbook_cells(cells), sheets).drop("file")
+
+
+def _extracted(cells: DataFrame, sheets: tuple[str, ...]) -> DataFrame:
+    return measure_cells(cells, sheets).where(F.col("value").isNotNull()).select(
         snapshot_date(F.col("file")).alias("snapshot_date"), "date", "region", "trust_code", "trust_name", "metric",
-        "value", "sheet",
+        "value", "sheet", "file",
     )
 
 
@@ -209,33 +218,46 @@ def sheet_report(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> Dat
 
 
 def write_extract(
-    spark: SparkSession, cells: DataFrame, out_dir: str, sheets: tuple[str, ...] = DATA_SHEETS, resume: bool = True
+    spark: SparkSession, cells: DataFrame, out_dir: str, sheets: tuple[str, ...] = DATA_SHEETS, resume: bool = True,
+    snapshots_at_once: int = 100,
 ) -> DataFrame:
-    """Writes extracted rows as Parquet partitioned by snapshot date.
+    """Writes extracted rows as Parquet partitioned by snapshot date, some snapshots at a time.
 
-    Only the written partitions are replaced (dynamic partition overwrite), so a
-    rerun of one snapshot replaces just that snapshot. With ``resume``, snapshots
-    already present in ``out_dir`` are skipped, so a restarted run continues with
-    the ones not yet written. Returns the per-sheet report of this run.
+    Every row names its workbook (``file``) and that workbook's content (``print``), so the
+    table itself tells which workbooks are finished. With ``resume`` only new and corrected
+    workbooks are extracted, and a stopped run goes on after its last finished snapshots;
+    without it every workbook in ``cells`` is. A written snapshot keeps the stored rows of
+    workbooks that ``cells`` does not hold. Returns the per-sheet report of this run.
     """
-    rows = extract_cells(cells, sheets)
-    if resume:
-        done = _written_snapshots(spark, out_dir)
-        if done is not None:
-            rows = rows.join(done, "snapshot_date", "left_anti")
+    ensure_checkpoint_dir(spark)
+    prints = workbook_prints(cells).select("file", F.xxhash64("n", "lo0", "hi0", "lo1", "hi1").alias("print"))
+    landed = (
+        workbook_duplicates(cells).join(prints, "file")
+        .select("file", "print", "is_copy", snapshot_date(F.col("file")).alias("snapshot_date")).checkpoint()
+    )
+    due = landed.where(~F.col("is_copy"))
+    if resume and table_exists(spark, out_dir):
+        due = due.join(spark.read.parquet(out_dir).select("print").distinct(), "print", "left_anti")
+    due = due.checkpoint()
+    dates = [r["snapshot_date"] for r in due.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+    for at in range(0, len(dates), snapshots_at_once):
+        group = dates[at:at + snapshots_at_once]
+        chosen = F.col("snapshot_date").isin([d for d in group if d]) | (F.col("snapshot_date").isNull() & F.lit(None in group))
+        files = due.where(chosen).select("file", "print")
+        rows = _extracted(cells.join(files.select("file"), "file", "left_semi"), sheets).drop("sheet").join(files, "file")
+        if table_exists(spark, out_dir):
+            stored = spark.read.parquet(out_dir).where(chosen).join(files.select("print"), "print", "left_anti")
+            current = landed.select("file", F.col("print").alias("landed"))
+            stored = stored.join(current, "file", "left").where("landed is null or landed = print").drop("landed")
+            rows = rows.unionByName(stored)
+        replace_partitions(rows.checkpoint(), out_dir, "snapshot_date")
     report = sheet_report(cells, sheets)
-    for r in report.where(F.col("status") == "SKIPPED").select("file", "sheet").toLocalIterator():
-        log.warning("sheet %r of %s yielded no rows and was skipped", r["sheet"], r["file"])
-    rows.drop("sheet").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date").parquet(out_dir)
+    skipped = report.where(F.col("status") == "SKIPPED").count()
+    if skipped:
+        log.warning("%d sheets yielded no rows and were skipped; the report lists them", skipped)
     return report
 
 
-def _written_snapshots(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    if not table_exists(spark, out_dir):
-        return None
-    return spark.read.parquet(out_dir).select("snapshot_date").distinct()
-
-
 # ---------------------------------------------------------------------------
 # Decoding landed .xlsx files into the cell table.
 # ---------------------------------------------------------------------------
@@ -264,13 +286,8 @@ def xlsx_decoder():
         return int("".join(ch for ch in ref if ch.isdigit())) - 1
 
     def is_date_format(code: str) -> bool:
-        plain, in_quote = [], False
-        for ch in code:
-            if ch == '"':
-                in_quote = not in_quote
-            elif not in_quote:
-                plain.append(ch.lower())
-        text = "".join(plain).replace("[red]", "").replace("[black]", "")
+        # Quoted text, colours and other bracketed parts, and escaped signs are shown as they are.
+        text = re.sub(r'"[^"]*"|\[[^\]]*\]|\\.|_.', "", code).lower()
         return "d" in text or "y" in text
 
     def decode(path: str, content: bytes) -> list[tuple]:
@@ -298,6 +315,9 @@ def xlsx_decoder():
                     if fid in date_format_ids or (fid in custom and is_date_format(custom[fid])):
                         date_styles.add(i)
             wb = ET.fromstring(z.read("xl/workbook.xml"))
+            settings = wb.find("m:workbookPr", ns)
+            from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+            day_zero = dt.date(1904, 1, 1) if from_1904 else dt.date(1899, 12, 30)
             rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
             targets = {r.get("Id"): r.get("Target") for r in rels}
             for sh in wb.findall("m:sheets/m:sheet", ns):
@@ -318,7 +338,7 @@ def xlsx_decoder():
                     elif t == "b":
                         text, kind = ("TRUE" if v.text == "1" else "FALSE"), "text"
                     elif int(c.get("s", "0")) in date_styles:
-                        text = (dt.date(1899, 12, 30) + dt.timedelta(days=int(float(v.text)))).isoformat()
+                        text = (day_zero + dt.timedelta(days=int(float(v.text)))).isoformat()
                         kind = "date"
                     else:
                         num = float(v.text)
@@ -335,7 +355,9 @@ def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
 
     ``file`` is the path relative to ``landing_root`` when given, else the full path.
     An .xlsx file cannot be split, so parallelism comes from the number of files;
-    all reshaping happens afterwards in DataFrame operations.
+    all reshaping happens afterwards in DataFrame operations. A file that can't be
+    read gives one row with ``cell_type`` "unreadable" and the reason as its text; it has
+    no sheet, so the extraction passes over it.
     """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
@@ -349,14 +371,16 @@ def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
         import pandas as pd
 
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 name = path
                 if root is not None:
                     plain = "/" + (path.split(":", 1)[1] if path.startswith("file:") else path).lstrip("/")
                     if plain.startswith(root):
                         name = plain[len(root):]
-                rows.extend(decode_one(name, bytes(content)))
-            yield pd.DataFrame(rows, columns=cols).astype({"row_idx": "int32", "col_idx": "int32"})
+                try:
+                    rows = decode_one(name, bytes(content))
+                except Exception as error:
+                    rows = [(name, None, None, None, "unreadable", f"{type(error).__name__}: {error}")]
+                yield pd.DataFrame(rows, columns=cols).astype({"row_idx": "Int32", "col_idx": "Int32"})
 
     return files.mapInPandas(decode, schema=CELL_SCHEMA)

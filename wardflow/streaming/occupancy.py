@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.functions.exprs import occupancy_rate
 from wardflow.operators.views import pivot_measures
-from wardflow.sources.tables import ensure_checkpoint_dir, table_exists
+from wardflow.sources.tables import ensure_checkpoint_dir, replace_partitions, table_exists
 
 FACT_SCHEMA = T.StructType(
     [
@@ -73,8 +73,8 @@ def upsert_occupancy_batch(
             F.max("ga_beds_open").alias("ga_beds_open"), F.max("ga_beds_occupied").alias("ga_beds_occupied")
         )
     merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(state_dir)
-    region_day_totals(merged, orgs).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(result_dir)
+    replace_partitions(merged, state_dir, "date")
+    replace_partitions(region_day_totals(merged, orgs), result_dir, "date")
 
 
 def start_occupancy_stream(

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.sources.payloads import WEATHER_MEASURES, invalid_weather_payloads, weather_points
-from wardflow.sources.tables import ensure_checkpoint_dir, table_exists
+from wardflow.sources.tables import ensure_checkpoint_dir, replace_partitions, table_exists
 
 WEATHER_PAYLOAD_SCHEMA = T.StructType(
     [
@@ -55,7 +55,7 @@ def upsert_weather_batch(
     """Merges one micro-batch of payload rows into the weather table (idempotent)."""
     ensure_checkpoint_dir(spark)
     bad = invalid_weather_payloads(batch).withColumn("batch_id", F.lit(batch_id))
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_dir)
+    replace_partitions(bad, quarantine_dir, "batch_id")
     fresh = _newest(weather_points(batch).select(*_STORED)).withColumn("month", F.trunc("date", "month"))
     months = [r["month"] for r in fresh.select("month").distinct().collect()]
     if not months:
@@ -66,7 +66,7 @@ def upsert_weather_batch(
         merged = _newest(stored.select(*_STORED).unionByName(fresh.select(*_STORED))).withColumn(
             "month", F.trunc("date", "month")
         )
-    merged.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(table_dir)
+    replace_partitions(merged.checkpoint(), table_dir, "month")
 
 
 def start_weather_stream(
