@@ -27,7 +27,9 @@ SHARES = 256
 
 # White space for Python's split() but not for tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-_KEPT = 300_000
+# Stretches whose ids a worker keeps, and how many it encodes at once.
+_KEPT = 100_000
+_AT_ONCE = 10_000
 
 
 class ChunkTokenizer:
@@ -41,17 +43,19 @@ class ChunkTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, chunks: set[str]) -> None:
-        """Encode new stretches in one go, with an added token between them to tell them apart."""
+        """Encode new stretches many at once, with an added token between them to tell them apart."""
         if len(self.known) + len(chunks) > _KEPT:
             self.known.clear()
         chunks = [c for c in chunks if c not in self.known]
         between = self.added[0]
         mark = self.tokenizer.token_to_id(between)
-        ids = np.array(self.tokenizer.encode(between.join(chunks), add_special_tokens=False).ids + [mark], np.uint32)
-        start = 0
-        for chunk, end in zip(chunks, np.flatnonzero(ids == mark).tolist()):
-            self.known[chunk] = ids[start:end].tobytes()
-            start = end + 1
+        for at in range(0, len(chunks), _AT_ONCE):
+            some = chunks[at:at + _AT_ONCE]
+            ids = np.array(self.tokenizer.encode(between.join(some), add_special_tokens=False).ids + [mark], np.uint32)
+            start = 0
+            for chunk, end in zip(some, np.flatnonzero(ids == mark).tolist()):
+                self.known[chunk] = ids[start:end].tobytes()
+                start = end + 1
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""

@@ -31,7 +31,8 @@ HIDDEN = 8
 TRIPLES = 1 << 13
 # From this many sample documents on, a word gets a vector of its own.
 _LEAST_DOCUMENTS = 3
-_KEPT = 400_000
+# Words whose inputs a worker keeps.
+_KEPT = 100_000
 # The log-odds of a score of 0.7, from which on a text counts as toxic.
 _THRESHOLD = float(np.log(0.7 / 0.3))
 _SIGNS = "".join(chr(i) for i in range(33, 127) if not chr(i).isalnum()) + "«»“”„‘’…–—¡¿"
