@@ -28,8 +28,10 @@ SHARES = 256
 # White space for Python's split() but not for tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 # Stretches whose ids a worker keeps, and how many it encodes at once.
-_KEPT = 100_000
-_AT_ONCE = 10_000
+_KEPT = 150_000
+_AT_ONCE = 1000
+# When those are too many, a worker goes on with the short ones, which come up most.
+_SHORT = 7
 
 
 class ChunkTokenizer:
@@ -45,7 +47,9 @@ class ChunkTokenizer:
     def _learn(self, chunks: set[str]) -> None:
         """Encode new stretches many at once, with an added token between them to tell them apart."""
         if len(self.known) + len(chunks) > _KEPT:
-            self.known.clear()
+            self.known = {c: ids for c, ids in self.known.items() if len(c) <= _SHORT}
+            if len(self.known) > _KEPT // 2:
+                self.known.clear()
         chunks = [c for c in chunks if c not in self.known]
         between = self.added[0]
         mark = self.tokenizer.token_to_id(between)
