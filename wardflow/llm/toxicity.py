@@ -1,17 +1,19 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-A text is read in overlapping windows of words. A word's input is its own vector plus the
-mean vector of its letter triples, so unseen forms of a known stem are recognised. One
+A text is read in overlapping windows of words. A word's input is its own vector, the mean
+vector of its letter triples, and how much the sample's toxic texts favour its first letters,
+so unseen forms of a known stem are recognised. One
 recurrent network reads a window forwards and another backwards, attention picks the
 places that matter, and a text is as toxic as its worst window.
 
 Labels say only that a text is toxic, not where. Of a toxic text, training therefore takes
-the window with the word whose letter triples differ most between the labels. Of clean
+the window with the word whose first letters they favour most. Of clean
 texts it takes random windows and those that the network wrongly finds worst.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -31,6 +33,8 @@ HIDDEN = 8
 TRIPLES = 1 << 13
 # From this many sample documents on, a word gets a vector of its own.
 _LEAST_DOCUMENTS = 3
+# First letters that stand for a word's stem, whatever its ending.
+_STEM = 5
 # Words whose inputs a worker keeps.
 _KEPT = 100_000
 # The log-odds of a score of 0.7, from which on a text counts as toxic.
@@ -86,6 +90,7 @@ def _read_back(slopes: np.ndarray, recurrent: np.ndarray, kept: list) -> tuple[n
 @dataclass
 class ToxicityModel:
     words: dict[str, int]
+    stems: dict[str, float]
     weights: dict[str, np.ndarray]
 
     def __post_init__(self):
@@ -96,7 +101,7 @@ class _Reader:
     """A model with the inputs of all words it has met, which most texts share."""
 
     def __init__(self, model: ToxicityModel):
-        self.words = model.words
+        self.words, self.stems = model.words, model.stems
         self.weights = {name: w.astype(np.float32) for name, w in model.weights.items()}
         self._reset()
 
@@ -128,6 +133,7 @@ class _Reader:
         starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
         vectors = np.add.reduceat(self.weights["triples"][triples], starts) / counts[:, None]
         vectors += self.weights["words"][[self.words.get(w, 0) for w in bare]]
+        vectors += np.outer([self.stems.get(w[:_STEM], 0.0) for w in bare], self.weights["stems"])
         self.inputs[self.size:end] = vectors @ self.weights["inputs"] + self.weights["bias"]
         self.rows.update(zip(chunks, range(self.size, end)))
         self.size = end
@@ -198,7 +204,7 @@ def _slopes(words: np.ndarray, vectors: np.ndarray, labels: np.ndarray, weight:
 def _fit_windows(windows: np.ndarray, labels: np.ndarray, tables: tuple, weights: dict[str, np.ndarray],
                  moments: dict[str, list], steps: int, draw: np.random.Generator) -> None:
     """Adam over batches with as many toxic as clean windows."""
-    own_row, triples, counts, starts = tables
+    own_row, leaning, triples, counts, starts = tables
     sides = [np.flatnonzero(labels == side) for side in (0, 1)]
     for _ in range(steps):
         rows = np.concatenate([draw.choice(side, 48) for side in sides])
@@ -208,9 +214,15 @@ def _fit_windows(windows: np.ndarray, labels: np.ndarray, tables: tuple, weights
         flat = triples[np.repeat(starts[used] - np.concatenate(([0], np.cumsum(sizes)[:-1])), sizes) + np.arange(sizes.sum())]
         firsts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
         vectors = np.add.reduceat(weights["triples"][flat], firsts) / sizes[:, None] + weights["words"][own_row[used]]
+        # Half of the words show their stem's leaning alone, or the network learns a small sample by heart.
+        hidden = draw.random(len(used)) < 0.5
+        vectors[hidden] = 0
+        vectors += np.outer(leaning[used], weights["stems"])
         vectors[used == 0] = 0
         slopes, d_vectors = _slopes(words, vectors, labels[rows], np.ones(len(rows)), weights)
         d_vectors[used == 0] = 0
+        slopes["stems"] = leaning[used] @ d_vectors
+        d_vectors[hidden] = 0
         for name, at, values in (("triples", flat, np.repeat(d_vectors / sizes[:, None], sizes, 0)),
                                  ("words", own_row[used], d_vectors)):
             slopes[name] = np.zeros_like(weights[name])
@@ -225,9 +237,34 @@ def _fit_windows(windows: np.ndarray, labels: np.ndarray, tables: tuple, weights
             weights[name] -= 0.01 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
 
 
+def stem_leanings(split: list[list[str]], labels: np.ndarray) -> dict[str, float]:
+    """How many standard errors lie between the shares of toxic and of clean texts with a stem, over 5.
+
+    Stems in fewer than _LEAST_DOCUMENTS texts are left out and lean neither way.
+    """
+    toxic, every = Counter(), Counter()
+    for own, label in zip(split, labels):
+        stems = {w[:_STEM] for w in own if w}
+        every.update(stems)
+        if label:
+            toxic.update(stems)
+    total, bad = len(labels), float(labels.sum())
+    found = {}
+    for stem, count in every.items():
+        if count >= _LEAST_DOCUMENTS:
+            share = (count + 1) / (total + 2)
+            apart = toxic[stem] / bad - (count - toxic[stem]) / (total - bad)
+            found[stem] = apart / np.sqrt(share * (1 - share) * (1 / bad + 1 / (total - bad))) / 5
+    return found
+
+
 def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 3, steps: int = 150, seed: int = 3) -> ToxicityModel:
-    """Learn from whole texts labelled 1 (toxic) or 0. Without both labels every text scores the label's share."""
+    """Learn from whole texts labelled 1 (toxic) or 0. Without both labels every text scores the label's share.
+
+    Each round takes ``steps`` batches, or fewer (at least 40) for a sample of under 20 texts a batch.
+    """
     draw = np.random.default_rng(seed)
+    steps = min(steps, max(40, len(texts) // 20))
     y = np.array(labels, float)
     split = [[w.strip(_SIGNS) for w in t.lower().split()] for t in texts]
     documents: dict[str, int] = {}
@@ -238,7 +275,8 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 3, steps: in
     row = {w: i for i, w in enumerate(listed)}
     known = {w: i for i, w in enumerate((w for w in listed if documents.get(w, 0) >= _LEAST_DOCUMENTS), 1)}
     weights = {
-        "words": np.zeros((len(known) + 1, WIDTH)), "triples": draw.normal(0, 0.3, (TRIPLES, WIDTH)),
+        "words": np.zeros((len(known) + 1, WIDTH)), "triples": draw.normal(0, 0.05, (TRIPLES, WIDTH)),
+        "stems": draw.normal(0, 1, WIDTH),
         "inputs": draw.normal(0, WIDTH ** -0.5, (WIDTH, 6 * HIDDEN)), "bias": np.zeros(6 * HIDDEN),
         "ahead": draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN)), "back": draw.normal(0, HIDDEN ** -0.5, (HIDDEN, 3 * HIDDEN)),
         "attention": draw.normal(0, 0.1, 2 * HIDDEN), "out": np.append(draw.normal(0, 0.3, 2 * HIDDEN), 0.0),
@@ -246,22 +284,14 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 3, steps: in
     if len(set(labels)) < 2:
         share = np.clip(y.mean() if len(y) else 0.5, 0.01, 0.99)
         weights["out"] = np.append(np.zeros(2 * HIDDEN), np.log(share / (1 - share)))
-        return ToxicityModel(known, weights)
+        return ToxicityModel(known, {}, weights)
 
+    stems = stem_leanings(split, y)
+    leaning = np.array([stems.get(w[:_STEM], 0.0) for w in listed])
     triples, counts = triple_rows(listed)
     starts = np.concatenate(([0], np.cumsum(counts)[:-1]))
-    tables = (np.array([known.get(w, 0) for w in listed]), triples, counts, starts)
+    tables = (np.array([known.get(w, 0) for w in listed]), leaning, triples, counts, starts)
     ids = [np.array([row[w] for w in own], np.int64) for own in split]
-    seen = np.zeros((2, TRIPLES))
-    for own, label in zip(ids, labels):
-        found = np.concatenate([triples[starts[i]:starts[i] + counts[i]] for i in np.unique(own)] or [triples[:0]])
-        seen[int(label), np.unique(found)] += 1
-    # How many standard errors lie between the shares of toxic and of clean texts that have a triple.
-    size = np.array([(1 - y).sum(), y.sum()])
-    share = (seen.sum(0) + 1) / (size.sum() + 2)
-    apart = (seen[1] / size[1] - seen[0] / size[0]) / np.sqrt(share * (1 - share) * (1 / size).sum())
-    word_apart = np.add.reduceat(apart[triples], starts) / counts
-    word_apart[0] = apart.min()
 
     windows, sizes = windows_of(ids)
     firsts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
@@ -276,7 +306,7 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 3, steps: in
     aside = np.arange(len(y)) % 4 == 3
     if min((y[aside] == side).sum() for side in (0, 1)) < 10:
         aside[:] = False
-    chosen = worst(word_apart[windows].max(1))
+    chosen = worst(leaning[windows].max(1))
     toxic = chosen[(y == 1) & ~aside]
     moments: dict[str, list] = {name: [np.zeros_like(w), np.zeros_like(w)] for name, w in weights.items()} | {"step": [0]}
     clean = np.flatnonzero((y == 0)[document] & ~aside[document])
@@ -286,10 +316,10 @@ def fit_toxicity(texts: list[str], labels: list[int], rounds: int = 3, steps: in
         confused = np.union1d(confused, chosen[(y == 0) & ~aside])
         rows = np.concatenate((toxic, confused, draw.choice(clean, min(len(clean), len(texts)), replace=False)))
         _fit_windows(windows[rows], y[document[rows]], tables, weights, moments, steps, draw)
-        scores = _listed_scores(_Reader(ToxicityModel(known, weights)), listed, windows)
+        scores = _listed_scores(_Reader(ToxicityModel(known, stems, weights)), listed, windows)
         chosen = worst(scores)
     weights["out"][-1] += _THRESHOLD - _best_cut(scores[chosen][aside], y[aside]) if aside.any() else 0
-    return ToxicityModel(known, weights)
+    return ToxicityModel(known, stems, weights)
 
 
 def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
