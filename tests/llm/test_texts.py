@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardflow.llm.byte_pairs import decoder, encoder
+from wardflow.llm.byte_pairs import decoder, encoder, round_trip
 from wardflow.llm.fingerprints import fingerprint, likeness, signatures
 from wardflow.llm.languages import language_of, language_prototypes
 from wardflow.llm.quality import fit_quality, quality_score
@@ -29,10 +30,13 @@ def test_encoding_matches_the_tokenizers_library(spark):
     known.no_truncation()
     known.no_padding()
     ids = _texts(spark, ODD).select("doc_id", encoder(content)("text").alias("ids")).orderBy("doc_id")
-    for row in ids.select("doc_id", "ids", decoder(content)("ids").alias("back")).collect():
+    audits = _texts(spark, ODD).select("doc_id", round_trip(content)("text").alias("f")).select("doc_id", "f.*").orderBy("doc_id").collect()
+    for row, audit in zip(ids.select("doc_id", "ids", decoder(content)("ids").alias("back")).collect(), audits):
         expected = known.encode(ODD[row.doc_id] or "", add_special_tokens=False).ids
         assert row.ids == expected
         assert row.back == known.decode(expected, skip_special_tokens=False)
+        assert audit == (row.doc_id, len(expected), sha256(",".join(map(str, expected)).encode()).hexdigest(),
+                         sha256(row.back.encode()).hexdigest())
 
 
 def test_languages_are_told_apart_on_unseen_texts(spark):

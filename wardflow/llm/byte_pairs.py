@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -167,3 +168,25 @@ def decoder(content: str) -> Callable[[Column | str], Column]:
             yield pd.Series([pairs.decode(i) for i in part], dtype=object)
 
     return decoded
+
+
+def round_trip(content: str) -> Callable[[Column | str], Column]:
+    """A column function from text to ``(n_tokens, ids_sha256, decoded_sha256)``, to audit an encoding.
+
+    The checksums are those of the decimal ids joined by commas and of the text decoded from them.
+    Ids stay in the worker, which holds those of one text at a time.
+    """
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def audited(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        pairs = byte_pairs(content)
+
+        def audit(text: str | None) -> tuple[int, str, str]:
+            ids = pairs.encode(text)
+            listed = ",".join(map(str, ids.tolist()))
+            return len(ids), sha256(listed.encode()).hexdigest(), sha256(pairs.decode(ids).encode()).hexdigest()
+
+        for part in texts:
+            yield pd.DataFrame([audit(t) for t in part], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return audited

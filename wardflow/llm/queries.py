@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.byte_pairs import decoder, encoder
+from wardflow.llm.byte_pairs import round_trip
 from wardflow.llm.languages import language_of, language_prototypes
 from wardflow.llm.main_text import main_text, text_extractor
 from wardflow.llm.near_duplicates import near_duplicate_groups
@@ -86,11 +86,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token counts and checksums of every document's byte-pair ids and of the text decoded from them."""
-    content = tokenizer_file("byte_bpe_50k.json")
-    ids = load(spark, base_dir, "documents").select("doc_id", encoder(content)("text").alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                      F.sha2(decoder(content)("ids").cast("binary"), 256).alias("decoded_sha256"))
+    audited = round_trip(tokenizer_file("byte_bpe_50k.json"))
+    return load(spark, base_dir, "documents").select("doc_id", audited("text").alias("found")).select("doc_id", "found.*")
 
 
 def duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
