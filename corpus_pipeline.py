@@ -16,6 +16,9 @@ from wardflow.llm.queries import packed_pieces, tokenizer_file
 from wardflow.llm.toxicity import toxicity_model, toxicity_score
 from wardflow.sources.tables import fresh_dir, load
 
+# Documents are copies when they share this much of their shingles' union.
+COPY_PERCENT = 80
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a toxicity score of 0.7 or more."""
@@ -29,7 +32,7 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, and one of each set of repeated rows."""
-    groups = near_duplicate_groups(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    groups = near_duplicate_groups(docs, COPY_PERCENT).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     special = groups.where("doc_id is not null and (not kept or rows > 1)").checkpoint()
     if special.count() <= MOST_BROADCAST:
         special = F.broadcast(special)

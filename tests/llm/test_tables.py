@@ -12,8 +12,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import without_copies
 from wardflow.llm.main_text import main_text, text_extractor
-from wardflow.llm.near_duplicates import near_duplicate_groups
+from wardflow.llm.near_duplicates import VALUES, band_values, near_duplicate_groups
 from wardflow.llm.neighbours import nearest_neighbours
 from wardflow.llm.packing import plan_sequences
 from wardflow.llm.queries import packed_pieces
@@ -55,6 +56,24 @@ def test_near_duplicates_match_brute_force(spark):
                 len(sets[row.doc_id]), root[row.doc_id], root[row.doc_id] == row.doc_id)
 
 
+def test_corpus_keeps_one_of_copies_that_share_four_fifths(spark):
+    draw = np.random.default_rng(6)
+    rows = []
+    for pair in range(0, 60, 2):
+        base = [f"w{i}" for i in draw.integers(0, 10**9, 94)]
+        # 90 shingles, of which ten are changed: 80 of 100 are shared. With 15 changed it is 75 of 105.
+        changed = base[:-10 if pair < 40 else -15] + [f"new{i}" for i in range(10 if pair < 40 else 15)]
+        rows += [(pair, " ".join(base), "en"), (pair + 1, " ".join(changed), "en")]
+    kept = without_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [*range(0, 40, 2), *range(40, 60)]
+
+
+@pytest.mark.parametrize("percent", [50, 70, 80, 85, 95])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    values = band_values(percent)
+    assert (1 - (percent / 100) ** values) ** (VALUES // values) < 3e-4
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(300, 8)).astype(np.float32)

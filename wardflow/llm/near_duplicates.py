@@ -22,8 +22,10 @@ from wardflow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 85
-BANDS = 24
-BAND_VALUES = 7
+VALUES = 168
+MOST_BAND_VALUES = 7
+# How many of the pairs right at the threshold may share no band.
+BAND_MISS = 2.5e-4
 BATCH = 24
 MISS = 1e-4
 # Larger families are compared in pairs of blocks, so no task holds more than two blocks.
@@ -41,8 +43,8 @@ _BYTES = _odd(256)
 _BASE = int(_odd(1)[0])
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _PLACES = _odd(SHINGLE_WORDS)
-_FACTORS, _SHIFTS = _odd(BANDS * BAND_VALUES, 1), _odd(BANDS * BAND_VALUES, 1)
-_BAND_FACTORS, _BAND_NUMBERS = _odd(BAND_VALUES), _odd(BANDS)
+_FACTORS, _SHIFTS = _odd(VALUES, 1), _odd(VALUES, 1)
+_BAND_FACTORS, _BAND_NUMBERS = _odd(MOST_BAND_VALUES), _odd(VALUES)
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -100,14 +102,25 @@ def _node(found: np.ndarray) -> int:
     return int(_mixed(total).view(np.int64)[0])
 
 
-def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def band_values(percent: int) -> int:
+    """The most values a band may have so that pairs at the threshold still meet in one of the bands."""
+    chance = percent / 100
+    return next((n for n in range(MOST_BAND_VALUES, 1, -1) if (1 - chance ** n) ** (VALUES // n) <= BAND_MISS), 1)
+
+
+def _bands(found: np.ndarray, values: int) -> np.ndarray:
+    """One number for each band of ``values`` values of a set's signature."""
+    count = VALUES // values
+    parts = signature(found)[:count * values].astype(np.uint64).reshape(count, values)
+    return _mixed((parts * _BAND_FACTORS[:values]).sum(1, dtype=np.uint64) + _BAND_NUMBERS[:count]).view(np.int64)
+
+
+def _described(batches: Iterator[pd.DataFrame], values: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch["text"]:
             found = shingles(text)
-            bands = (_mixed((signature(found).astype(np.uint64).reshape(BANDS, BAND_VALUES) * _BAND_FACTORS).sum(1, dtype=np.uint64)
-                            + _BAND_NUMBERS).view(np.int64) if len(found) else None)
-            rows.append((len(found), _node(found) if len(found) else None, bands))
+            rows.append((len(found), _node(found), _bands(found, values)) if len(found) else (0, None, None))
         sizes, nodes, bands = zip(*rows) if rows else ((), (), ())
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": sizes, "node": pd.array(nodes, "Int64"),
                             "bands": pd.Series(bands, dtype=object, index=batch.index)})
@@ -122,7 +135,7 @@ def fewest_matches(percent: int = PERCENT, miss: float = MISS) -> tuple[int, ...
     """
     grid = (np.arange(20_000) + 0.5) / 20_000
     needed = []
-    for seen in range(BATCH, BANDS * BAND_VALUES + 1, BATCH):
+    for seen in range(BATCH, VALUES + 1, BATCH):
         for matches in range(seen + 1):
             density = matches * np.log(grid) + (seen - matches) * np.log(1 - grid)
             density = np.exp(density - density.max())
@@ -189,6 +202,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     A text without words, null texts included, is linked with nothing, and so is a row without a
     doc_id, whose component_id is null. Repeated rows get the same result each.
     """
+    values = band_values(percent)
+
+    def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _described(batches, values)
+
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingles(t) for t in batch["text"]]
@@ -201,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    rows = docs.mapInPandas(_described, f"doc_id {id_type}, n_shingles long, node long, bands array<long>").checkpoint()
+    rows = docs.mapInPandas(described, f"doc_id {id_type}, n_shingles long, node long, bands array<long>").checkpoint()
     named = rows.where(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
     smallest = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
