@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import without_copies
-from wardflow.llm.main_text import main_text, text_extractor
+from wardflow.llm.main_text import PageTree, main_text, text_extractor
 from wardflow.llm.near_duplicates import VALUES, band_values, near_duplicate_groups
 from wardflow.llm.neighbours import nearest_neighbours
 from wardflow.llm.packing import plan_sequences
@@ -148,3 +148,15 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert got[0] == first.replace("&amp;", "&") + "\n\n" + " ".join(second.split())
     assert got[1] == got[2] == got[4] == ""
     assert got[3] is not None
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<body><head><title>again</title></head>", "<noscript><img src='a'><body>"])
+def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head(start):
+    text = "A long paragraph of the article, with several sentences. It says and shows a good deal about one matter."
+    page = f"<html><head><meta charset='utf-8'><title>t</title><style>p {{}}</style>{start}<article><p>{text}</p><p>{text}</p></article></html>"
+    assert text_extractor().texts([page]) == [f"{text}\n\n{text}"]
+
+
+def test_words_end_an_open_head():
+    tree = PageTree("<head> <title>t</title>\nwords")
+    assert [tree.tags[node] for node, _ in tree.pieces] == ["head", "title", "html"]

@@ -30,6 +30,7 @@ SPLIT_COST = 1.0
 
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _HIDDEN = set("head script style noscript template svg iframe object select title".split())
+_IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 _INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr button input".split())
 # An opening tag ends the open elements listed with it, up to the nearest of the barriers.
 _ENDS_PARAGRAPH = set("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre section table ul".split())
@@ -59,9 +60,18 @@ class PageTree(HTMLParser):
             if tag in barriers:
                 return
 
+    def _leave_head(self) -> None:
+        """End a head without an end tag: what comes next can't stand in it."""
+        if self.tags[self.open[-1]] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body") and tag in self.tags:
+        if tag in ("html", "head", "body") and tag in self.tags:
             return
+        if tag == "body":
+            self._end({"head"}, {"template"})
+        elif tag not in _IN_HEAD:
+            self._leave_head()
         if tag in _ENDS_PARAGRAPH:
             self._end({"p"}, {"td", "th", "table", "button"})
         if tag in _ENDS:
@@ -84,6 +94,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         self.pieces.append((self.open[-1], data))
 
 
