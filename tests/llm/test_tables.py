@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import without_copies
-from wardflow.llm.main_text import PageTree, main_text, text_extractor
+from wardflow.llm.main_text import PageTree, main_text, text_extractor, text_of
 from wardflow.llm.near_duplicates import VALUES, band_values, near_duplicate_groups
 from wardflow.llm.neighbours import nearest_neighbours
 from wardflow.llm.packing import plan_sequences
@@ -160,3 +160,10 @@ def test_main_text_of_a_page_that_leaves_out_the_end_of_its_head(start):
 def test_words_end_an_open_head():
     tree = PageTree("<head> <title>t</title>\nwords")
     assert [tree.tags[node] for node, _ in tree.pieces] == ["head", "title", "html"]
+
+
+def test_deeply_nested_elements_are_told_apart():
+    deep = 20_000
+    tree = PageTree("<p><button>" + "<div>" * deep + "<p>one</p><script>hidden</script><p>two</p>" + "</div>" * deep + "</button>after")
+    assert text_of(tree, np.ones(len(tree.tags), bool)) == "one\n\ntwo\n\nafter"
+    assert tree.tags[tree.pieces[-1][0]] == "p"

@@ -48,22 +48,25 @@ class PageTree(HTMLParser):
         self.parents, self.tags, self.names, self.main = [-1], ["html"], [()], [None]
         self.pieces: list[tuple[int, str]] = []
         self.open = [0]
+        # Where in ``open`` the elements of each tag stand, so that deep pages need no search.
+        self.places: dict[str, list[int]] = {}
         self.feed(html)
         self.close()
 
-    def _end(self, tags: set[str], barriers: set[str]) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            tag = self.tags[self.open[at]]
-            if tag in tags:
-                del self.open[at:]
-                return
-            if tag in barriers:
-                return
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.places[t][-1] for t in tags if self.places.get(t)), default=0)
+
+    def _end(self, tags: set[str], barriers: set[str] = frozenset()) -> None:
+        at = self._innermost(tags)
+        if at and at > self._innermost(barriers):
+            for node in self.open[at:]:
+                self.places[self.tags[node]].pop()
+            del self.open[at:]
 
     def _leave_head(self) -> None:
         """End a head without an end tag: what comes next can't stand in it."""
         if self.tags[self.open[-1]] == "head":
-            self.open.pop()
+            self._end({"head"})
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body") and tag in self.tags:
@@ -84,14 +87,12 @@ class PageTree(HTMLParser):
         node = len(self.tags) - 1
         if tag in _VOID:
             self.pieces.append((node, " "))
-        elif len(self.open) < 500:
+        else:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_endtag(self, tag: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.tags[self.open[at]] == tag:
-                del self.open[at:]
-                return
+        self._end({tag})
 
     def handle_data(self, data: str) -> None:
         if data.strip():
