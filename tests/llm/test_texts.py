@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wardflow.llm.byte_pairs import decoder, encoder, round_trip
-from wardflow.llm.fingerprints import fingerprint, likeness, signatures
+from wardflow.llm.fingerprints import fingerprint, likeness, signatures, similar_documents
 from wardflow.llm.languages import language_of, language_prototypes
 from wardflow.llm.quality import fit_quality, quality_score
 from wardflow.llm.toxicity import fit_toxicity, toxicity_score
@@ -105,3 +105,22 @@ def test_equal_texts_have_equal_fingerprints_and_edits_stay_near(spark):
         likeness(signatures(F.col("a")), signatures(F.col("b"))).alias("near")).collect()
     assert [r.equal for r in found] == [True, False, False, True, False]
     assert found[0].near == found[3].near == 1 and 0.4 < found[1].near < 1 and found[2].near == found[4].near == 0
+
+
+@pytest.mark.parametrize("at_least", [0.3, 0.55, 0.8, 1.0])
+def test_search_finds_all_similar_documents(spark, at_least):
+    draw = np.random.default_rng(7)
+    sets = []
+    for _ in range(30):
+        base = draw.choice(300, draw.integers(1, 40), replace=False).tolist()
+        sets += [sorted(base[cut:] + [1000 + cut] * (cut % 2)) for cut in range(min(6, len(base)))]
+    sets += [list(range(2000, 2020)), list(range(2000, 2011)), []]
+    rows = [*enumerate(sets), (900, sets[0]), (901, sets[0]), (902, []), (None, sets[0])]
+    expected = {(0, 900): 1.0, (0, 901): 1.0}
+    for a, one in enumerate(sets):
+        for b, other in enumerate(sets[:a]):
+            near = len(set(one) & set(other)) / max(len(set(one) | set(other)), 1)
+            if near >= at_least:
+                expected[b, a] = near
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, signatures array<int>"), at_least).collect()
+    assert len(found) == len(expected) and {(r.doc_id, r.other_id): r.likeness for r in found} == expected

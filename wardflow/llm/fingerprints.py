@@ -7,9 +7,10 @@ few common words and adds little, and an edit changes only the chains it touches
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Frequent function words of English, German, French and Spanish.
@@ -73,3 +74,36 @@ def likeness(one: Column, other: Column, at_least: float = 0.0) -> Column:
     return (F.when(longer == 0, 1.0)
             .when((shorter == 0) | (shorter < at_least * longer), 0.0)
             .otherwise(_let(shared, lambda n: n / (shorter + longer - n))))
+
+
+def similar_documents(docs: DataFrame, at_least: float) -> DataFrame:
+    """``(doc_id, other_id, likeness)`` of all ``docs(doc_id, signatures)`` with a likeness of ``at_least``, over 0.
+
+    Documents with equal signatures are each paired with the one of the smallest doc_id only, and that
+    one stands for them in pairs with others. Sets are dealt out by length, so that only those of the
+    same or the next span can be similar. Similar sets also share one of their rarest signatures, where
+    the search looks for them. Documents without signatures have no pairs.
+    """
+    # Rounding must not drop pairs right at the threshold.
+    bound = at_least - 1e-9
+    docs = docs.where(F.col("doc_id").isNotNull() & (F.size("signatures") > 0)).select("doc_id", "signatures")
+    sets = docs.groupBy("signatures").agg(F.min("doc_id").alias("first")).checkpoint()
+    equal = (docs.join(sets, "signatures").where("doc_id != first").distinct()
+             .select(F.col("first").alias("doc_id"), F.col("doc_id").alias("other_id"), F.lit(1.0).alias("likeness")))
+
+    length = F.size("signatures")
+    single = sets.select("first", length.alias("length"), F.floor(F.log(length) / (1e-9 - math.log(at_least))).alias("span"),
+                         F.explode("signatures").alias("signature"))
+    rarest = Window.partitionBy("first").orderBy("count", "signature")
+    rare = (single.join(single.groupBy("signature").count(), "signature").withColumn("place", F.row_number().over(rarest))
+            .where(F.col("place") <= F.col("length") - F.ceil(F.col("length") * bound) + 1).drop("count", "place"))
+    longer = rare.select(F.col("first").alias("other"), F.col("length").alias("other_length"), F.col("span").alias("near"), "signature")
+    pairs = (rare.withColumn("near", F.explode(F.array("span", F.col("span") + 1))).join(longer, ["signature", "near"])
+             .where((F.col("near") > F.col("span")) | (F.col("first") < F.col("other")))
+             .where(F.least("length", "other_length") >= bound * F.greatest("length", "other_length"))
+             .select(F.least("first", "other").alias("doc_id"), F.greatest("first", "other").alias("other_id")).distinct())
+    one = sets.select(F.col("first").alias("doc_id"), F.col("signatures").alias("one"))
+    other = sets.select(F.col("first").alias("other_id"), F.col("signatures").alias("other"))
+    found = (pairs.join(one, "doc_id").join(other, "other_id")
+             .select("doc_id", "other_id", likeness(F.col("one"), F.col("other"), bound).alias("likeness")))
+    return found.where(F.col("likeness") >= at_least).unionByName(equal)
