@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.byte_pairs import round_trip
+from wardflow.llm.fill_in_middle import fill_in_middle, restored
 from wardflow.llm.languages import language_of, language_prototypes
+from wardflow.llm.largest_products import largest_products
 from wardflow.llm.main_text import main_text, text_extractor
 from wardflow.llm.near_duplicates import near_duplicate_groups
 from wardflow.llm.neighbours import nearest_neighbours
@@ -107,3 +109,19 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page."""
     found = load(spark, base_dir, "pages").select("page_id", "url", main_text(text_extractor())("html").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products with every fiftieth one."""
+    vectors = load(spark, base_dir, "embeddings")
+    return largest_products(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def rearranged_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every document was rearranged for filling gaps, with checksums of the result and of the text rebuilt from it."""
+    moved = load(spark, base_dir, "documents").select("doc_id", fill_in_middle(F.col("text"), F.col("doc_id")).alias("moved"))
+    found = moved.select("doc_id", "moved.*")
+    back = restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
