@@ -129,3 +129,22 @@ def test_failed_read_is_not_taken_for_a_missing_table(spark):
         broken.write("made up for the test: not a Parquet file")
     with pytest.raises(Exception):
         table_exists(spark, folder)
+
+
+def test_corrected_workbook_without_valid_rows_takes_its_old_rows_away(spark, sf0001):
+    cells = Tables(spark, sf0001).sheet_cells
+    file = cells.where(workbooks.snapshot_date(F.col("file")).isNotNull()).agg(F.min("file")).first()[0]
+    one = cells.where(F.col("file") == file)
+    # A made-up correction that leaves no number in the workbook.
+    emptied = one.withColumn("text", F.when(F.col("row_idx") >= workbooks.FIRST_BODY_ROW, F.lit("n/a")).otherwise(F.col("text")))
+    out = tempfile.mkdtemp(prefix="wardflow-extract-") + "/rows"
+    workbooks.write_extract(spark, one, out)
+    rows = spark.read.parquet(out).count()
+    workbooks.write_extract(spark, emptied, out)
+    assert rows and spark.read.parquet(out).count() == 0
+    noted = spark.read.parquet(f"{out}/_without_rows")
+    assert [r.file for r in noted.collect()] == [file]
+    workbooks.write_extract(spark, emptied, out)
+    assert noted.count() == spark.read.parquet(f"{out}/_without_rows").count() == 1
+    workbooks.write_extract(spark, one, out)
+    assert spark.read.parquet(out).count() == rows

@@ -104,3 +104,40 @@ def test_coloured_numbers_are_not_dates_and_bad_files_do_not_stop_the_rest(spark
     rows = {r.file: r for r in workbooks.decode_workbooks(spark, str(tmp_path), landing_root=str(tmp_path)).collect()}
     assert rows["bad.xlsx"].cell_type == "unreadable" and rows["bad.xlsx"].sheet is None
     assert (rows["good.xlsx"].cell_type, rows["good.xlsx"].text) == ("number", "12")
+
+
+def test_a_damaged_sheet_does_not_stop_the_other_sheets():
+    buf = io.BytesIO(_xlsx([], '<row r="1"><c r="A1"><v>12</v></c></row>'))
+    with zipfile.ZipFile(buf, "a") as z:
+        z.writestr("xl/worksheets/sheet2.xml", "<worksheet>made up for the test: cut off")
+    whole = zipfile.ZipFile(buf)
+    two = io.BytesIO()
+    with zipfile.ZipFile(two, "w") as z:
+        for name in whole.namelist():
+            text = whole.read(name).decode()
+            text = text.replace("<sheets>", '<sheets><sheet name="RSV" sheetId="2" r:id="rId2"/>')
+            text = text.replace("</Relationships>", '<Relationship Id="rId2" Type="worksheet" Target="worksheets/sheet2.xml"/></Relationships>')
+            z.writestr(name, text)
+    got = workbooks.xlsx_decoder()("f.xlsx", two.getvalue())
+    assert [row[:5] for row in got] == [("f.xlsx", "RSV", None, None, "unreadable"), ("f.xlsx", "Flu", 0, 0, "number")]
+    assert got[0][5].startswith("ParseError")
+
+
+def test_national_totals_are_held_against_kept_trusts(spark):
+    got = {(r.col_idx, r.metric): r for r in workbooks.national_total_reconciliation(cells(spark)).collect()}
+    # T4 has no name, so its 50 open beds are missing from the trusts' 300; "-" is no number.
+    assert {k: (r.national_total, r.trust_total, r.trusts, r.difference) for k, r in got.items()} == {
+        (5, "Flu_Open"): (300.0, 300.0, 2, 0.0), (6, "Flu_Occupied"): (265.0, 265.0, 2, 0.0),
+        (7, "Flu_Open"): (300.0, 300.0, 2, 0.0), (8, "Flu_Occupied"): (95.0, 95.0, 1, 0.0)}
+
+
+def test_revisions_compare_with_the_last_snapshot_that_holds_the_figure(spark):
+    # Made-up figures of one trust in four snapshots; the second snapshot lacks "a".
+    days = [dt.date(2025, 1, day) for day in (1, 2, 3, 4)]
+    rows = [(days[0], "a", 1.0), (days[0], "a", 5.0), (days[2], "a", 5.0), (days[3], "a", 7.0), (days[0], "b", 1.0), (days[1], "b", 2.0),
+            (days[2], "b", 1.0), (None, "b", 9.0), (days[3], "c", 1.0)]
+    extracted = spark.createDataFrame([(s, dt.date(2024, 12, 1), "T1", m, v) for s, m, v in rows],
+                                      "snapshot_date date, date date, trust_code string, metric string, value double")
+    got = [(r.metric, r.snapshot_date, r.previous_snapshot, r.previous_value, r.value, r.change)
+           for r in workbooks.published_figure_revisions(extracted).orderBy("metric", "snapshot_date").collect()]
+    assert got == [("a", days[3], days[2], 5.0, 7.0, 2.0), ("b", days[1], days[0], 1.0, 2.0, 1.0), ("b", days[2], days[1], 2.0, 1.0, -1.0)]

@@ -17,6 +17,7 @@ from wardflow.functions.exprs import (
     temperature_band,
     tolerance_status,
 )
+from wardflow.operators.views import pivot_measures
 
 SPIKE = "Trend Spike Detected 7 Days Prior"
 NO_SPIKE = "No Early Warning"
@@ -124,6 +125,76 @@ def search_early_warning(trend_view: DataFrame, near: int = 7, far: int = 14, fa
     return df.withColumn("Early_Warning_Signal", F.when(spike, SPIKE).otherwise(NO_SPIKE))
 
 
+def lagged_rows_vs_calendar(trend_view: DataFrame, near: int = 7, far: int = 14, factor: float = 1.2) -> DataFrame:
+    """The early warning by rows back beside the same warning by calendar days back.
+
+    Where a region skips days, the two look at different signals; ``is_shifted`` marks the rows whose
+    warnings then differ. Both kinds of lag share one window order, so each region is sorted once; a
+    null region counts as one.
+    """
+    rows = Window.partitionBy("region_name").orderBy("day")
+    signal = F.col("Trend_Cold_Flu")
+
+    def days(back: int):
+        return F.max(signal).over(rows.rangeBetween(-back, -back))
+
+    def warning(near_signal: str, far_signal: str):
+        spike = F.coalesce(F.col(near_signal) > F.lit(float(factor)) * F.col(far_signal), F.lit(False))
+        return F.when(F.col(far_signal).isNotNull(), spike)
+
+    df = trend_view.select("date", "region_name", "Trend_Cold_Flu", F.unix_date("date").alias("day"))
+    df = df.select(
+        "date", "region_name", F.lag(signal, near).over(rows).alias("trend_7_rows"), F.lag(signal, far).over(rows).alias("trend_14_rows"),
+        days(near).alias("trend_7_days"), days(far).alias("trend_14_days"), (F.col("day") - F.lag("day", near).over(rows)).alias("days_spanned"),
+    )
+    df = df.withColumns({"warning_rows": warning("trend_7_rows", "trend_14_rows"), "warning_days": warning("trend_7_days", "trend_14_days")})
+    return df.withColumn("is_shifted", ~F.col("warning_rows").eqNullSafe(F.col("warning_days")))
+
+
+# Open and occupied beds of each service that has a capacity, by service key.
+SERVICE_BEDS = {
+    1: ("beds_open", "beds_occupied"),
+    2: ("cc_adult_beds_open", "cc_adult_beds_occupied"),
+    6: ("cc_paed_beds_open", "cc_paed_beds_occupied"),
+}
+
+INFECTION_METRICS = ("flu_beds_occupied", "rsv_beds_occupied", "norovirus_beds_closed")
+
+
+def trust_service_pressure(fact: DataFrame, orgs: DataFrame, services: DataFrame, over: float = 0.85) -> DataFrame:
+    """Per trust and service, how often and how far its occupancy rate exceeds ``over``.
+
+    The metric decides the service. Only trust-days with open beds and a count of occupied ones have a
+    rate. The fact is aggregated to trust-days first, so a trust that resubmits all day is combined
+    before the shuffle; a trust code with several keys pools their days.
+    """
+    metrics = {name: name for beds in SERVICE_BEDS.values() for name in beds}
+    days = pivot_measures(fact, metrics).join(orgs.select("org_key", "trust_code"), "org_key")
+    rates = [F.struct(F.lit(key).cast("bigint").alias("service_key"),
+                      F.when(F.col(free) > 0, F.col(used) / F.col(free)).alias("rate")) for key, (free, used) in SERVICE_BEDS.items()]
+    rated = days.select("date", "trust_code", F.inline(F.array(*rates))).where("rate is not null")
+    found = rated.groupBy("trust_code", "service_key").agg(
+        F.count("*").alias("days"), F.avg("rate").alias("mean_rate"), F.count_if(F.col("rate") > over).alias("days_above"),
+        F.max(F.struct("rate", (-F.unix_date("date")).alias("earliest"))).alias("peak"))
+    return found.join(services.select("service_key", "service_category"), "service_key", "left").select(
+        "trust_code", "service_key", "service_category", "days", "mean_rate", "days_above", F.col("peak.rate").alias("peak_rate"),
+        F.date_from_unix_date(-F.col("peak.earliest")).alias("peak_date"))
+
+
+def infection_bed_burden(fact: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Per day, region and infection, the share of general beds that its patients take up.
+
+    Only trusts that report the infection and have open beds count, so silent ones don't dilute the share.
+    """
+    days = pivot_measures(fact, {name: name for name in ("beds_open", *INFECTION_METRICS)})
+    days = days.where("beds_open > 0").join(orgs.select("org_key", "region_name"), "org_key")
+    beds = [F.struct(F.lit(name).alias("metric_name"), F.col(name).alias("beds")) for name in INFECTION_METRICS]
+    taken = days.select("date", "region_name", "beds_open", F.inline(F.array(*beds))).where("beds is not null")
+    sums = taken.groupBy("date", "region_name", "metric_name").agg(
+        F.count("*").alias("trust_days"), F.sum("beds").alias("infection_beds"), F.sum("beds_open").alias("beds_open"))
+    return sums.withColumn("share", F.col("infection_beds") / F.col("beds_open"))
+
+
 def temperature_band_impact(trend_view: DataFrame) -> DataFrame:
     """Mean patients per region-day in five temperature bands, fullest critical care first."""
     return (

@@ -8,7 +8,9 @@ the small normal equations with column expressions, so no Python runs on executo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.exprs import guarded_correlation
@@ -67,24 +69,33 @@ def smoothed_daily_signals(daily: DataFrame, days: int = 7, columns: tuple[str,
 
 
 FORECAST_FEATURES = ("x1", "x2", "x3")
+# Forecasts are fitted on rows whose target is before this day, and tested on later ones.
+FORECAST_SPLIT = "2025-01-01"
+
+
+def forecast_features(seasonal: DataFrame, signal_lag: int = 7) -> DataFrame:
+    """Complete predictors per region and date, with the rate of any other day in reach of a window.
+
+    x1 is the day's rate, x2 its temperature and x3 the search signal ``signal_lag`` calendar days before.
+    Lags are range frames over the day number, so one pass over the region-days finds them all.
+    """
+    days = Window.partitionBy("region_name").orderBy("day").rangeBetween(-signal_lag, -signal_lag)
+    reg = seasonal.where(F.col("region_name").isNotNull()).withColumn("day", F.unix_date("date"))
+    return reg.select(
+        "region_name", "date", "day", F.col("Region_Occupancy_Rate").alias("x1"), F.col("Region_Avg_Temp_C").alias("x2"),
+        F.max("Region_AE_Wait_Trend").over(days).cast("double").alias("x3"),
+    )
+
+
+def complete(*columns: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
 def forecast_rows(seasonal: DataFrame, horizon: int = 7, signal_lag: int = 7) -> DataFrame:
     """Complete rows (region, date, x1 rate, x2 temperature, x3 earlier search signal, y rate ``horizon`` days on)."""
-    reg = seasonal.where(F.col("region_name").isNotNull())
-    today = reg.select(
-        "region_name", "date", F.col("Region_Occupancy_Rate").alias("x1"), F.col("Region_Avg_Temp_C").alias("x2")
-    )
-    signal = reg.select(
-        "region_name", F.date_add("date", signal_lag).alias("date"),
-        F.col("Region_AE_Wait_Trend").cast("double").alias("x3"),
-    )
-    target = reg.select(
-        "region_name", F.date_sub("date", horizon).alias("date"), F.col("Region_Occupancy_Rate").alias("y")
-    )
-    rows = today.join(signal, ["region_name", "date"]).join(target, ["region_name", "date"])
-    rows = rows.where(F.col("x1").isNotNull() & F.col("x2").isNotNull() & F.col("x3").isNotNull() & F.col("y").isNotNull())
-    return rows.withColumn("target_date", F.date_add("date", horizon))
+    ahead = Window.partitionBy("region_name").orderBy("day").rangeBetween(horizon, horizon)
+    rows = forecast_features(seasonal, signal_lag).withColumn("y", F.max("x1").over(ahead))
+    return rows.where(complete("x1", "x2", "x3", "y")).drop("day").withColumn("target_date", F.date_add("date", horizon))
 
 
 def _moments(train: DataFrame) -> DataFrame:
@@ -106,16 +117,18 @@ def _det3(m: list[list[F.Column]]) -> F.Column:
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)
 
 
-def forecast_coefficients(rows: DataFrame, split: str = "2025-01-01", tolerance: float = 1e-10) -> DataFrame:
+def forecast_coefficients(rows: DataFrame, split: str | None = FORECAST_SPLIT, tolerance: float = 1e-10) -> DataFrame:
     """Per-region intercept and coefficients fitted by least squares on rows whose target date is before ``split``.
 
+    Without a ``split`` all rows are used.
+
     The slopes solve the 3x3 normal equations in covariance form by Cramer's rule,
     written as column expressions over each region's moment row. A fit is singular
     when the determinant is negligible against the product of the variances (the
     largest a covariance matrix's determinant can be); singular regions and regions
     with fewer than four rows get no coefficients.
     """
-    train = rows.where(F.col("target_date") < F.to_date(F.lit(split)))
+    train = rows if split is None else rows.where(F.col("target_date") < F.to_date(F.lit(split)))
     mom = _moments(train)
     feats = list(FORECAST_FEATURES)
 
@@ -140,39 +153,49 @@ def forecast_coefficients(rows: DataFrame, split: str = "2025-01-01", tolerance:
     )
 
 
-def occupancy_forecast_alerts(seasonal: DataFrame, split: str = "2025-01-01", horizon: int = 7, over: float = 0.92) -> DataFrame:
-    """Seven-day-ahead regional rate forecasts on the test rows, with an alert above ``over``."""
+def predicted_rate() -> Column:
+    """The forecast of a row that holds both its predictors and its region's coefficients."""
+    return F.col("intercept") + F.col("b1") * F.col("x1") + F.col("b2") * F.col("x2") + F.col("b3") * F.col("x3")
+
+
+def occupancy_forecast_alerts(
+    seasonal: DataFrame, split: str = FORECAST_SPLIT, horizon: int = 7, over: float = 0.92, coefficients: DataFrame | None = None
+) -> DataFrame:
+    """Seven-day-ahead regional rate forecasts on the test rows, with an alert above ``over``.
+
+    ``coefficients`` are those that were fitted and stored earlier; without them the fit is made here.
+    """
     rows = forecast_rows(seasonal, horizon)
-    coef = forecast_coefficients(rows, split)
+    coef = forecast_coefficients(rows, split) if coefficients is None else coefficients
     test = rows.where(F.col("date") >= F.to_date(F.lit(split)))
-    pred = F.col("intercept") + F.col("b1") * F.col("x1") + F.col("b2") * F.col("x2") + F.col("b3") * F.col("x3")
     return test.join(coef, "region_name").select(
-        "region_name", "date", "target_date", pred.alias("predicted_rate"), F.col("y").alias("actual_rate"),
-        (pred > F.lit(over)).alias("alert"),
+        "region_name", "date", "target_date", predicted_rate().alias("predicted_rate"), F.col("y").alias("actual_rate"),
+        (predicted_rate() > F.lit(over)).alias("alert"),
     )
 
 
-def forecast_mean_absolute_error(alerts: DataFrame) -> DataFrame:
-    """Mean absolute error of the forecasts per region and overall (region NULL)."""
-    err = F.abs(F.col("predicted_rate") - F.col("actual_rate"))
-    return alerts.rollup("region_name").agg(F.avg(err).alias("mae"), F.count(F.lit(1)).alias("test_rows"))
+def next_week_forecast(seasonal: DataFrame, coefficients: DataFrame, horizon: int = 7, over: float = 0.92) -> DataFrame:
+    """Forecasts for the days after the last report, from stored coefficients, with an alert above ``over``.
+
+    The last report is the latest date of any named region. Each of the ``horizon`` days up to it
+    predicts the day that many days later; region-days without all predictors are left out.
+    """
+    last = seasonal.where("region_name is not null").agg(F.max("date")).scalar()
+    rows = forecast_features(seasonal).where(complete("x1", "x2", "x3") & (F.col("date") > F.date_sub(last, horizon)))
+    return rows.join(coefficients, "region_name").select(
+        "region_name", "date", F.date_add("date", horizon).alias("target_date"), predicted_rate().alias("predicted_rate"),
+        (predicted_rate() > F.lit(over)).alias("alert"), F.col("n_train").alias("training_rows"),
+    )
 
 
-def forecast_error_report(seasonal: DataFrame, split: str = "2025-01-01", horizon: int = 7) -> DataFrame:
+def forecast_error_report(seasonal: DataFrame, split: str = FORECAST_SPLIT, coefficients: DataFrame | None = None) -> DataFrame:
     """Fitted coefficients with test rows and mean absolute error per region, plus an overall row (region NULL)."""
-    rows = forecast_rows(seasonal, horizon)
-    coef = forecast_coefficients(rows, split)
-    test = rows.where(F.col("date") >= F.to_date(F.lit(split))).join(coef, "region_name")
-    pred = F.col("intercept") + F.col("b1") * F.col("x1") + F.col("b2") * F.col("x2") + F.col("b3") * F.col("x3")
-    scored = test.withColumn("_err", F.abs(pred - F.col("y")))
-    per_region = scored.groupBy("region_name").agg(
-        F.count(F.lit(1)).alias("test_rows"), F.avg("_err").alias("mae")
-    ).join(coef, "region_name")
-    overall = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.avg("_err").alias("mae")).withColumn(
-        "region_name", F.lit(None).cast("string")
-    )
-    cols = ["region_name", "n_train", "intercept", "b1", "b2", "b3", "test_rows", "mae"]
-    return per_region.select(*cols).unionByName(overall, allowMissingColumns=True).select(
+    coef = forecast_coefficients(forecast_rows(seasonal), split) if coefficients is None else coefficients
+    alerts = occupancy_forecast_alerts(seasonal, split, coefficients=coef)
+    error = F.abs(F.col("predicted_rate") - F.col("actual_rate"))
+    errors = alerts.rollup("region_name").agg(F.avg(error).alias("mae"), F.count(F.lit(1)).alias("test_rows"))
+    # Only regions with coefficients have forecasts; the row for all regions has none.
+    return errors.join(coef, "region_name", "left").select(
         "region_name", "n_train", "intercept", F.col("b1").alias("b_rate"), F.col("b2").alias("b_temp"),
         F.col("b3").alias("b_search"), "test_rows", "mae",
     )

@@ -166,12 +166,12 @@ def service_key_of(metric: F.Column) -> F.Column:
     return expr
 
 
-def long_fact_from_extract(extracted: DataFrame, dim_org: DataFrame, dim_svc: DataFrame) -> DataFrame:
-    """The long fact with surrogate keys, one row per extracted row (repeats kept)."""
+def long_fact_from_extract(extracted: DataFrame, dim_org: DataFrame, dim_svc: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The long fact with surrogate keys, one row per extracted row (repeats kept), after the columns to ``keep``."""
     df = extracted.join(dim_org.select("org_key", "trust_code", "region_name"), "trust_code", "left")
     df = df.join(dim_svc.select("service_key", F.col("service_category").alias("sheet")), "sheet", "left")
     return df.select(
-        "date", date_key("date").alias("date_key"), "org_key", "service_key", "trust_code", "region_name",
+        *keep, "date", date_key("date").alias("date_key"), "org_key", "service_key", "trust_code", "region_name",
         canonical_metric(F.col("metric")).alias("metric_name"), F.col("value").alias("metric_value"),
     )
 

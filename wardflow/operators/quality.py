@@ -432,3 +432,28 @@ def extraction_summary(extracted: DataFrame) -> DataFrame:
         join_sorted(F.collect_set("metric"), "\n").alias("metrics"),
         join_sorted(F.collect_set("region"), "\n").alias("regions"),
     )
+
+
+def trust_reporting_gaps(fact: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Per trust, the reported and missing days of the fact's calendar, the longest gap and the last report.
+
+    A trust reports on a day if the fact holds a value under one of its keys. Gaps are counted in calendar
+    positions, and those before the first and after the last report count too. Trusts that never report
+    have one gap as long as the calendar. Reports are reduced to one row per trust and day before the
+    window, which then holds at most the calendar of one trust.
+    """
+    positions = fact.select("date").distinct().withColumn("at", F.row_number().over(Window.orderBy("date")))
+    size = fact.agg(F.countDistinct("date")).scalar()
+    codes = orgs.select("org_key", "trust_code")
+    reports = (fact.where("metric_value is not null").select("date", "org_key").distinct()
+               .join(codes, "org_key").select("date", "trust_code").distinct().join(positions, "date"))
+    before = F.coalesce(F.lag("at").over(Window.partitionBy("trust_code").orderBy("at")), F.lit(0))
+    found = reports.withColumn("gap", F.col("at") - before - 1).groupBy("trust_code").agg(
+        F.count("*").alias("days"), F.max("gap").alias("gap"), F.max("at").alias("last"), F.max("date").alias("last_report"))
+    days = F.coalesce("days", F.lit(0)).cast("bigint")
+    out = codes.select("trust_code").distinct().join(found, "trust_code", "left").withColumn("dates", size)
+    return out.select(
+        "trust_code", days.alias("days_reported"), (F.col("dates") - days).alias("days_missing"),
+        F.try_divide(days, F.col("dates")).alias("reported_share"),
+        F.greatest(F.coalesce("gap", F.lit(0)), F.col("dates") - F.coalesce("last", F.lit(0))).cast("bigint").alias("longest_gap"),
+        "last_report")

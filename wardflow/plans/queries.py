@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators import analytics, enrich, insights, model, quality, views
+from wardflow.operators import analytics, enrich, insights, model, quality, risk, views
+from wardflow.plans import forecasts
 from wardflow.sources import payloads, sinks, workbooks
 from wardflow.sources.tables import Tables, ensure_checkpoint_dir, fresh_dir
 
@@ -154,6 +155,20 @@ def search_early_warning(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.search_early_warning(CapacityStack(spark, base_dir).trend_view())
 
 
+def lagged_rows_vs_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.lagged_rows_vs_calendar(CapacityStack(spark, base_dir).trend_view())
+
+
+def trust_service_pressure(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.trust_service_pressure(t.daily_pressure, t.organisations, t.services)
+
+
+def infection_bed_burden(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return analytics.infection_bed_burden(t.daily_pressure, t.organisations)
+
+
 def temperature_band_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.temperature_band_impact(CapacityStack(spark, base_dir).trend_view())
 
@@ -200,12 +215,34 @@ def smoothed_daily_signals(spark: SparkSession, base_dir: str) -> DataFrame:
     return insights.smoothed_daily_signals(trends_weekly_to_daily(spark, base_dir))
 
 
+def _region_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The region-day view, stored once for a fit and the forecasts made from it: one row per region and date."""
+    ensure_checkpoint_dir(spark)
+    return CapacityStack(spark, base_dir).seasonal().checkpoint()
+
+
 def occupancy_forecast_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return insights.occupancy_forecast_alerts(CapacityStack(spark, base_dir).seasonal())
+    days = _region_days(spark, base_dir)
+    fitted = forecasts.store_coefficients(days, fresh_dir(spark, "forecast"), insights.FORECAST_SPLIT)
+    return insights.occupancy_forecast_alerts(days, coefficients=fitted)
 
 
 def forecast_error_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return insights.forecast_error_report(CapacityStack(spark, base_dir).seasonal())
+    days = _region_days(spark, base_dir)
+    fitted = forecasts.store_coefficients(days, fresh_dir(spark, "forecast"), insights.FORECAST_SPLIT)
+    return insights.forecast_error_report(days, coefficients=fitted)
+
+
+def next_week_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    days, store = _region_days(spark, base_dir), fresh_dir(spark, "forecast")
+    forecasts.store_coefficients(days, store)
+    return forecasts.forecast_from_store(spark, days, store)
+
+
+def high_pressure_risk_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    days = risk.labelled_days(CapacityStack(spark, base_dir).capacity()).checkpoint()
+    return risk.risk_scores(days, forecasts.store_risk_model(days, fresh_dir(spark, "risk")))
 
 
 def approx_trusts_reporting(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -233,6 +270,14 @@ def sheet_extraction_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return workbooks.sheet_report(Tables(spark, base_dir).sheet_cells)
 
 
+def national_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workbooks.national_total_reconciliation(Tables(spark, base_dir).sheet_cells)
+
+
+def published_figure_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return workbooks.published_figure_revisions(sitrep_workbook_extract(spark, base_dir))
+
+
 def workbook_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return workbooks.workbook_duplicates(Tables(spark, base_dir).sheet_cells)
 
@@ -301,6 +346,14 @@ def parquet_export_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.parquet_roundtrip(spark, Tables(spark, base_dir).daily_pressure, path)
 
 
+def daily_dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    from wardflow.plans.publish import read_stored, refresh_dashboard
+
+    store = fresh_dir(spark, "dashboard")
+    refresh_dashboard(spark, base_dir, store)
+    return read_stored(spark.newSession(), store, "dashboard_capacity")
+
+
 def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     from wardflow.plans.publish import publish_views
 
@@ -425,6 +478,11 @@ def nulls_by_date(spark: SparkSession, base_dir: str, over: int = 50) -> DataFra
     return quality.nulls_by_date(Tables(spark, base_dir).daily_pressure, over)
 
 
+def trust_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return quality.trust_reporting_gaps(t.daily_pressure, t.organisations)
+
+
 def mapping_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return quality.mapping_completeness(t.organisations, t.region_cities)

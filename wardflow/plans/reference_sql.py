@@ -244,6 +244,79 @@ SELECT region_name, count(*) AS evaluated,
 FROM ev GROUP BY region_name
 """
 
+LAGGED_ROWS_VS_CALENDAR = _with(_CAPACITY_CTES, """
+lags AS (
+  SELECT date, region_name,
+    lag(Trend_Cold_Flu, 7) OVER r AS trend_7_rows, lag(Trend_Cold_Flu, 14) OVER r AS trend_14_rows,
+    (SELECT Trend_Cold_Flu FROM tc b WHERE b.region_name IS NOT DISTINCT FROM tc.region_name AND b.date = tc.date - 7) AS trend_7_days,
+    (SELECT Trend_Cold_Flu FROM tc b WHERE b.region_name IS NOT DISTINCT FROM tc.region_name AND b.date = tc.date - 14) AS trend_14_days,
+    CAST(date - lag(date, 7) OVER r AS INTEGER) AS days_spanned
+  FROM tc WINDOW r AS (PARTITION BY region_name ORDER BY date)
+),
+warned AS (
+  SELECT *,
+    CASE WHEN trend_14_rows IS NOT NULL THEN coalesce(trend_7_rows > CAST(1.2 AS DOUBLE) * trend_14_rows, false) END AS warning_rows,
+    CASE WHEN trend_14_days IS NOT NULL THEN coalesce(trend_7_days > CAST(1.2 AS DOUBLE) * trend_14_days, false) END AS warning_days
+  FROM lags
+)""") + "SELECT *, warning_rows IS DISTINCT FROM warning_days AS is_shifted FROM warned"
+
+TRUST_SERVICE_PRESSURE = """
+WITH beds AS (
+  SELECT * FROM (VALUES (1, 'beds_open', 'beds_occupied'), (2, 'cc_adult_beds_open', 'cc_adult_beds_occupied'),
+                        (6, 'cc_paed_beds_open', 'cc_paed_beds_occupied')) v(service_key, free, used)
+),
+day AS (
+  SELECT f.date, f.org_key, o.trust_code, b.service_key,
+    max(CASE WHEN lower(trim(f.metric_name)) = b.free THEN f.metric_value END) AS free,
+    max(CASE WHEN lower(trim(f.metric_name)) = b.used THEN f.metric_value END) AS used
+  FROM daily_pressure f JOIN organisations o ON o.org_key = f.org_key
+  JOIN beds b ON lower(trim(f.metric_name)) IN (b.free, b.used)
+  GROUP BY ALL
+),
+rated AS (SELECT *, used / free AS rate FROM day WHERE free > 0 AND used IS NOT NULL)
+SELECT r.trust_code, CAST(r.service_key AS BIGINT) AS service_key, any_value(s.service_category) AS service_category, count(*) AS days,
+  avg(rate) AS mean_rate, count(*) FILTER (WHERE rate > CAST(0.85 AS DOUBLE)) AS days_above, max(rate) AS peak_rate,
+  arg_max(date, (rate, -(date - DATE '1970-01-01'))) AS peak_date
+FROM rated r LEFT JOIN services s ON s.service_key = r.service_key
+GROUP BY r.trust_code, r.service_key
+"""
+
+INFECTION_BED_BURDEN = """
+WITH day AS (
+  SELECT f.date, f.org_key, o.region_name, lower(trim(f.metric_name)) AS metric_name, max(f.metric_value) AS beds
+  FROM daily_pressure f JOIN organisations o ON o.org_key = f.org_key
+  GROUP BY ALL
+)
+SELECT i.date, i.region_name, i.metric_name, count(*) AS trust_days, sum(i.beds) AS infection_beds, sum(b.beds) AS beds_open,
+  sum(i.beds) / sum(b.beds) AS share
+FROM day i JOIN day b ON b.date = i.date AND b.org_key = i.org_key AND b.metric_name = 'beds_open' AND b.beds > 0
+WHERE i.metric_name IN ('flu_beds_occupied', 'rsv_beds_occupied', 'norovirus_beds_closed') AND i.beds IS NOT NULL
+GROUP BY i.date, i.region_name, i.metric_name
+"""
+
+TRUST_REPORTING_GAPS = """
+WITH cal AS (SELECT date, row_number() OVER (ORDER BY date) AS pos FROM (SELECT DISTINCT date FROM daily_pressure)),
+codes AS (SELECT DISTINCT trust_code FROM organisations),
+told AS (
+  SELECT DISTINCT o.trust_code, f.date FROM daily_pressure f JOIN organisations o ON o.org_key = f.org_key
+  WHERE f.metric_value IS NOT NULL
+),
+grid AS (
+  SELECT c.trust_code, cal.date, cal.pos, told.date IS NOT NULL AS reported
+  FROM codes c CROSS JOIN cal LEFT JOIN told ON told.trust_code = c.trust_code AND told.date = cal.date
+),
+runs AS (
+  SELECT trust_code, count(*) AS gap FROM (
+    SELECT *, pos - row_number() OVER (PARTITION BY trust_code ORDER BY pos) AS run FROM grid WHERE NOT reported)
+  GROUP BY trust_code, run
+)
+SELECT g.trust_code, count(*) FILTER (WHERE reported) AS days_reported, count(*) FILTER (WHERE NOT reported) AS days_missing,
+  count(*) FILTER (WHERE reported) / count(*) AS reported_share,
+  coalesce((SELECT max(gap) FROM runs r WHERE r.trust_code = g.trust_code), 0) AS longest_gap,
+  max(date) FILTER (WHERE reported) AS last_report
+FROM grid g GROUP BY g.trust_code
+"""
+
 TEMPERATURE_BAND_IMPACT = _with(_CAPACITY_CTES) + """
 SELECT CASE WHEN Avg_Temp_C < 0 THEN '< 0°C (Freezing)' WHEN Avg_Temp_C < 5 THEN '0-5°C (Very Cold)'
             WHEN Avg_Temp_C < 10 THEN '5-10°C (Cold)' WHEN Avg_Temp_C < 15 THEN '10-15°C (Mild)'
@@ -729,7 +802,7 @@ mc AS (
 ),
 ex AS (
   SELECT CAST(regexp_extract(file, '([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1) AS DATE) AS snapshot_date, date, region,
-    trust_code, trust_name, metric, value, sheet
+    trust_code, trust_name, metric, value, sheet, file
   FROM mc WHERE value IS NOT NULL
 )
 """
@@ -790,6 +863,38 @@ SELECT e.date, CAST(strftime(e.date, '%Y%m%d') AS INTEGER) AS date_key, d.org_ke
 FROM ex e LEFT JOIN dorg d ON d.trust_code = e.trust_code LEFT JOIN dsvc s ON s.service_category = e.sheet
 """
 
+NATIONAL_TOTAL_RECONCILIATION = _with(_WORKBOOK_CTES, """
+national AS (
+  SELECT file, sheet, min(row_idx) AS row_idx FROM cells
+  WHERE row_idx >= 15 AND col_idx = 4 AND upper(trim(text, E' \\t\\r\\n')) = 'ENGLAND' GROUP BY file, sheet
+),
+printed AS (
+  SELECT c.file, c.sheet, c.col_idx, hm.date, c.sheet || '_' || hm.header AS metric,
+    CASE WHEN regexp_full_match(trim(c.text, E' \\t\\r\\n'), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN CAST(trim(c.text, E' \\t\\r\\n') AS DOUBLE) END AS national_total
+  FROM cells c
+  JOIN national n ON n.file = c.file AND n.sheet = c.sheet AND n.row_idx = c.row_idx
+  JOIN hm ON hm.file = c.file AND hm.sheet = c.sheet AND hm.col_idx = c.col_idx
+)""") + """
+SELECT p.file, p.sheet, p.col_idx, p.date, p.metric, p.national_total, coalesce(sum(m.value), 0.0) AS trust_total,
+  count(m.value) AS trusts, p.national_total - coalesce(sum(m.value), 0.0) AS difference
+FROM printed p LEFT JOIN mc m ON m.file = p.file AND m.sheet = p.sheet AND m.col_idx = p.col_idx
+GROUP BY p.file, p.sheet, p.col_idx, p.date, p.metric, p.national_total
+"""
+
+PUBLISHED_FIGURE_REVISIONS = _with(_WORKBOOK_CTES, """
+fig AS (
+  SELECT date, trust_code, metric, snapshot_date, max(value) AS value FROM ex
+  WHERE snapshot_date IS NOT NULL GROUP BY ALL
+)""") + """
+SELECT n.date, n.trust_code, n.metric, n.snapshot_date, o.snapshot_date AS previous_snapshot, o.value AS previous_value,
+  n.value, n.value - o.value AS change
+FROM fig n JOIN fig o ON o.date = n.date AND o.trust_code = n.trust_code AND o.metric = n.metric
+  AND o.snapshot_date = (SELECT max(b.snapshot_date) FROM fig b WHERE b.date = n.date AND b.trust_code = n.trust_code
+                         AND b.metric = n.metric AND b.snapshot_date < n.snapshot_date)
+WHERE n.value <> o.value
+"""
+
 PRESSURE_FACT_MERGE = _with(_WORKBOOK_CTES, f"""
 nw AS (SELECT snapshot_date, date, trust_code, {_CANONICAL_CASE} AS metric_name, value FROM ex),
 best AS (
@@ -814,6 +919,24 @@ SELECT b.date, CAST(strftime(b.date, '%Y%m%d') AS INTEGER), k.org_key,
 FROM best b LEFT JOIN ko k ON k.trust_code = b.trust_code
 """
 
+# The dashboard view over warehouse tables into which all landings were merged.
+DAILY_DASHBOARD_REFRESH = f"""
+WITH merged_fact AS ({PRESSURE_FACT_MERGE}),
+landed_weather AS ({WEATHER_PAYLOAD_INGEST}),
+landed_trends AS ({TRENDS_PAYLOAD_INGEST}),
+merged_weather AS (
+  SELECT * FROM weather_daily w WHERE NOT EXISTS (SELECT 1 FROM landed_weather l WHERE l.city = w.city AND l.date = w.date)
+  UNION ALL BY NAME SELECT * EXCLUDE (fetch_id) FROM landed_weather
+),
+merged_trends AS (
+  SELECT * FROM search_trends t
+  WHERE NOT EXISTS (SELECT 1 FROM landed_trends l WHERE l.keyword = lower(trim(t.keyword)) AND l.date = t.date)
+  UNION ALL BY NAME SELECT * EXCLUDE (fetch_id) FROM landed_trends
+)
+SELECT * FROM ({DASHBOARD_CAPACITY_VIEW.replace("daily_pressure", "merged_fact").replace("weather_daily", "merged_weather")
+                .replace("search_trends", "merged_trends")})
+"""
+
 INGEST_SUMMARY = _with(_WORKBOOK_CTES) + f"""
 SELECT 'capacity' AS source, count(*) AS rows, 7 AS columns, min(date) AS start_date, max(date) AS end_date,
   CAST(NULL AS VARCHAR) AS items, CASE WHEN count(*) = 0 THEN 'EMPTY' ELSE 'OK' END AS status FROM ex

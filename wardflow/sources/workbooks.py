@@ -58,6 +58,9 @@ CELL_SCHEMA = T.StructType(
     ]
 )
 
+# Type of the one cell that stands for a workbook or sheet that can't be read; its text is the reason.
+UNREADABLE = "unreadable"
+
 CELL_KEY = ["sheet", "row_idx", "col_idx", "cell_type", "text"]
 
 
@@ -141,18 +144,22 @@ def header_map(cells: DataFrame) -> DataFrame:
     )
 
 
-def trust_rows(cells: DataFrame, total_labels: tuple[str, ...] = TOTAL_LABELS) -> DataFrame:
-    """(file, sheet, row_idx, region, trust_code, trust_name) of body rows with a code and a name.
-
-    National subtotal rows (name equal to a total label, trimmed, any case) are dropped.
-    """
+def body_rows(cells: DataFrame) -> DataFrame:
+    """(file, sheet, row_idx, region, trust_code, trust_name) of every row below the headers."""
     body = cells.where((F.col("row_idx") >= FIRST_BODY_ROW) & F.col("col_idx").isin(REGION_COL, CODE_COL, NAME_COL))
-    rows = body.groupBy("file", "sheet", "row_idx").agg(
+    return body.groupBy("file", "sheet", "row_idx").agg(
         F.max(F.when(F.col("col_idx") == REGION_COL, F.col("text"))).alias("region"),
         F.max(F.when(F.col("col_idx") == CODE_COL, F.col("text"))).alias("trust_code"),
         F.max(F.when(F.col("col_idx") == NAME_COL, F.col("text"))).alias("trust_name"),
     )
-    return drop_total_rows(drop_missing_keys(rows, ["trust_code", "trust_name"]), "trust_name", total_labels)
+
+
+def trust_rows(cells: DataFrame, total_labels: tuple[str, ...] = TOTAL_LABELS) -> DataFrame:
+    """Body rows with a code and a name.
+
+    National subtotal rows (name equal to a total label, trimmed, any case) are dropped.
+    """
+    return drop_total_rows(drop_missing_keys(body_rows(cells), ["trust_code", "trust_name"]), "trust_name", total_labels)
 
 
 def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
@@ -173,8 +180,8 @@ def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> Da
 
 
 def extract_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
-    """Long rows (with the sheet name kept) of the distinct workbooks' parsed measure cells."""
-    return _extracted(distinct_workbook_cells(cells), sheets).drop("file")
+    """Long rows of the distinct workbooks' parsed measure cells, with the names of their file and sheet."""
+    return _extracted(distinct_workbook_cells(cells), sheets)
 
 
 def _extracted(cells: DataFrame, sheets: tuple[str, ...]) -> DataFrame:
@@ -186,7 +193,7 @@ def _extracted(cells: DataFrame, sheets: tuple[str, ...]) -> DataFrame:
 
 def sitrep_workbook_extract(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
     """Long rows of date, trust, metric and value, skipping copies, totals and junk values."""
-    return extract_cells(cells, sheets).drop("sheet")
+    return extract_cells(cells, sheets).drop("sheet", "file")
 
 
 def sitrep_rejected_values(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
@@ -197,6 +204,46 @@ def sitrep_rejected_values(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEE
     )
 
 
+def national_total_reconciliation(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
+    """Each column's printed national total against the sum of the trust figures that the extraction keeps.
+
+    A sheet's national row is the first one named by a total label. Trust rows and that row are summed
+    in one aggregation per column, so figures lost with a trust that has no name or code show up as a
+    difference. Columns without a national cell are left out.
+    """
+    data = distinct_workbook_cells(cells).where(F.col("sheet").isin(list(sheets)))
+    is_total = F.coalesce(F.upper(F.btrim("trust_name", F.lit(HEADER_TRIM))).isin(*TOTAL_LABELS), F.lit(False))
+    first = F.min(F.when(F.col("national"), F.col("row_idx"))).over(Window.partitionBy("file", "sheet"))
+    rows = body_rows(data).withColumn("national", is_total).withColumn("first", first)
+    trusts = ~F.col("national") & F.col("trust_code").isNotNull() & F.col("trust_name").isNotNull()
+    rows = rows.where(trusts | (F.col("row_idx") == F.col("first"))).select("file", "sheet", "row_idx", "national")
+    figures = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
+    figures = figures.join(rows, ["file", "sheet", "row_idx"]).join(header_map(data), ["file", "sheet", "col_idx"])
+    figures = figures.withColumn("value", parse_decimal("text"))
+    trust_value = F.when(~F.col("national"), F.col("value"))
+    totals = figures.groupBy("file", "sheet", "col_idx", "date", metric_label("sheet", "header").alias("metric")).agg(
+        F.count_if("national").alias("printed"), F.max(F.when(F.col("national"), F.col("value"))).alias("national_total"),
+        F.coalesce(F.sum(trust_value), F.lit(0.0)).alias("trust_total"), F.count(trust_value).alias("trusts"),
+    )
+    return totals.where("printed > 0").drop("printed").withColumn("difference", F.col("national_total") - F.col("trust_total"))
+
+
+def published_figure_revisions(extracted: DataFrame) -> DataFrame:
+    """Every figure that a later snapshot changed, with its old and new value.
+
+    A figure is a date, trust code and metric; its value in a snapshot is the largest one there. It is
+    compared with the latest earlier snapshot that also holds it. The window runs over one figure's
+    snapshots, after each snapshot's repeats were combined.
+    """
+    figure = ["date", "trust_code", "metric"]
+    values = extracted.where("snapshot_date is not null").groupBy(*figure, "snapshot_date").agg(F.max("value").alias("value"))
+    earlier = Window.partitionBy(*figure).orderBy("snapshot_date")
+    compared = values.withColumns({"previous_snapshot": F.lag("snapshot_date").over(earlier), "previous_value": F.lag("value").over(earlier)})
+    return compared.where("value <> previous_value").select(
+        *figure, "snapshot_date", "previous_snapshot", "previous_value", "value",
+        (F.col("value") - F.col("previous_value")).alias("change"))
+
+
 def sheet_report(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
     """Per distinct workbook and data sheet: dated columns, trust rows, extracted and rejected cells.
 
@@ -224,12 +271,15 @@ def write_extract(
     """Writes extracted rows as Parquet partitioned by snapshot date, some snapshots at a time.
 
     Every row names its workbook (``file``) and that workbook's content (``print``), so the
-    table itself tells which workbooks are finished. With ``resume`` only new and corrected
-    workbooks are extracted, and a stopped run goes on after its last finished snapshots;
-    without it every workbook in ``cells`` is. A written snapshot keeps the stored rows of
-    workbooks that ``cells`` does not hold. Returns the per-sheet report of this run.
+    table itself tells which workbooks are finished; those without any valid row are listed in
+    its ``_without_rows`` folder. With ``resume`` only new and corrected workbooks are extracted,
+    and a stopped run goes on after its last finished snapshots; without it every workbook in
+    ``cells`` is. A written snapshot keeps the stored rows of workbooks that ``cells`` does not
+    hold, and loses those of a corrected workbook even if nothing valid takes their place.
+    Returns the per-sheet report of this run.
     """
     ensure_checkpoint_dir(spark)
+    without_rows = f"{out_dir}/_without_rows"
     prints = workbook_prints(cells).select("file", F.xxhash64("n", "lo0", "hi0", "lo1", "hi1").alias("print"))
     landed = (
         workbook_duplicates(cells).join(prints, "file")
@@ -237,20 +287,33 @@ def write_extract(
     )
     due = landed.where(~F.col("is_copy"))
     if resume and table_exists(spark, out_dir):
-        due = due.join(spark.read.parquet(out_dir).select("print").distinct(), "print", "left_anti")
+        stored = spark.read.parquet(out_dir).select("file", "print").distinct()
+        due = due.join(stored.select("print"), "print", "left_anti")
+        if table_exists(spark, without_rows):
+            # A workbook that has rows in the table was corrected since, whatever it held before.
+            empty = spark.read.parquet(without_rows).join(stored, "file", "left_anti")
+            due = due.join(empty, ["file", "print"], "left_anti")
     due = due.checkpoint()
     dates = [r["snapshot_date"] for r in due.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     for at in range(0, len(dates), snapshots_at_once):
         group = dates[at:at + snapshots_at_once]
         chosen = F.col("snapshot_date").isin([d for d in group if d]) | (F.col("snapshot_date").isNull() & F.lit(None in group))
         files = due.where(chosen).select("file", "print")
-        rows = _extracted(cells.join(files.select("file"), "file", "left_semi"), sheets).drop("sheet").join(files, "file")
+        new = _extracted(cells.join(files.select("file"), "file", "left_semi"), sheets).drop("sheet").join(files, "file").checkpoint()
+        rows, before = new, []
         if table_exists(spark, out_dir):
-            stored = spark.read.parquet(out_dir).where(chosen).join(files.select("print"), "print", "left_anti")
+            stored = spark.read.parquet(out_dir).where(chosen)
+            before = [r["snapshot_date"] for r in stored.select("snapshot_date").distinct().collect()]
             current = landed.select("file", F.col("print").alias("landed"))
-            stored = stored.join(current, "file", "left").where("landed is null or landed = print").drop("landed")
-            rows = rows.unionByName(stored)
-        replace_partitions(rows.checkpoint(), out_dir, "snapshot_date")
+            kept = stored.join(files.select("print"), "print", "left_anti").join(current, "file", "left")
+            rows = rows.unionByName(kept.where("landed is null or landed = print").drop("landed")).checkpoint()
+        replace_partitions(rows, out_dir, "snapshot_date")
+        if before:
+            after = {r["snapshot_date"] for r in rows.select("snapshot_date").distinct().collect()}
+            for day in [d for d in before if d not in after]:
+                folder = f"{out_dir}/snapshot_date={day or '__HIVE_DEFAULT_PARTITION__'}"
+                rows.drop("snapshot_date").limit(0).write.mode("overwrite").parquet(folder)
+        files.join(new.select("file"), "file", "left_anti").write.mode("append").parquet(without_rows)
     report = sheet_report(cells, sheets)
     skipped = report.where(F.col("status") == "SKIPPED").count()
     if skipped:
@@ -298,6 +361,33 @@ def xlsx_decoder():
         from xml.etree import ElementTree as ET
 
         m = "{%s}" % ns["m"]
+
+        def sheet_cells(name: str, xml: bytes) -> list[tuple]:
+            cells: list[tuple] = []
+            for c in ET.fromstring(xml).iter(m + "c"):
+                ref, t, v = c.get("r"), c.get("t", "n"), c.find("m:v", ns)
+                if t == "inlineStr":
+                    node = c.find("m:is", ns)
+                    text = None if node is None else "".join(x.text or "" for x in node.iter(m + "t"))
+                    kind = "text"
+                elif v is None or v.text is None:
+                    continue
+                elif t == "s":
+                    text, kind = shared[int(v.text)], "text"
+                elif t in ("str", "e"):
+                    text, kind = v.text, "text"
+                elif t == "b":
+                    text, kind = ("TRUE" if v.text == "1" else "FALSE"), "text"
+                elif int(c.get("s", "0")) in date_styles:
+                    text = (day_zero + dt.timedelta(days=int(float(v.text)))).isoformat()
+                    kind = "date"
+                else:
+                    num = float(v.text)
+                    text, kind = (str(int(num)) if num.is_integer() else repr(num)), "number"
+                if text:
+                    cells.append((path, name, row_index(ref), col_index(ref), kind, text))
+            return cells
+
         out: list[tuple] = []
         with zipfile.ZipFile(io.BytesIO(content)) as z:
             names = set(z.namelist())
@@ -321,30 +411,12 @@ def xlsx_decoder():
             rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
             targets = {r.get("Id"): r.get("Target") for r in rels}
             for sh in wb.findall("m:sheets/m:sheet", ns):
-                target = targets[sh.get("{%s}id" % rel_ns)]
-                part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-                for c in ET.fromstring(z.read(part)).iter(m + "c"):
-                    ref, t, v = c.get("r"), c.get("t", "n"), c.find("m:v", ns)
-                    if t == "inlineStr":
-                        node = c.find("m:is", ns)
-                        text = None if node is None else "".join(x.text or "" for x in node.iter(m + "t"))
-                        kind = "text"
-                    elif v is None or v.text is None:
-                        continue
-                    elif t == "s":
-                        text, kind = shared[int(v.text)], "text"
-                    elif t in ("str", "e"):
-                        text, kind = v.text, "text"
-                    elif t == "b":
-                        text, kind = ("TRUE" if v.text == "1" else "FALSE"), "text"
-                    elif int(c.get("s", "0")) in date_styles:
-                        text = (day_zero + dt.timedelta(days=int(float(v.text)))).isoformat()
-                        kind = "date"
-                    else:
-                        num = float(v.text)
-                        text, kind = (str(int(num)) if num.is_integer() else repr(num)), "number"
-                    if text:
-                        out.append((path, sh.get("name"), row_index(ref), col_index(ref), kind, text))
+                try:
+                    target = targets[sh.get("{%s}id" % rel_ns)]
+                    part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+                    out += sheet_cells(sh.get("name"), z.read(part))
+                except Exception as error:
+                    out.append((path, sh.get("name"), None, None, UNREADABLE, f"{type(error).__name__}: {error}"))
         return out
 
     return decode
@@ -356,8 +428,9 @@ def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
     ``file`` is the path relative to ``landing_root`` when given, else the full path.
     An .xlsx file cannot be split, so parallelism comes from the number of files;
     all reshaping happens afterwards in DataFrame operations. A file that can't be
-    read gives one row with ``cell_type`` "unreadable" and the reason as its text; it has
-    no sheet, so the extraction passes over it.
+    read gives one row with ``cell_type`` "unreadable" and the reason as its text, and so does a
+    sheet that can't be read in a workbook whose other sheets can. These rows have no position, so
+    the extraction passes over them.
     """
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", "true")
@@ -380,7 +453,7 @@ def decode_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
                 try:
                     rows = decode_one(name, bytes(content))
                 except Exception as error:
-                    rows = [(name, None, None, None, "unreadable", f"{type(error).__name__}: {error}")]
+                    rows = [(name, None, None, None, UNREADABLE, f"{type(error).__name__}: {error}")]
                 yield pd.DataFrame(rows, columns=cols).astype({"row_idx": "Int32", "col_idx": "Int32"})
 
     return files.mapInPandas(decode, schema=CELL_SCHEMA)
