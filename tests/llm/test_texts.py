@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from hashlib import sha256
 from pathlib import Path
@@ -11,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardflow.llm.byte_pairs import decoder, encoder, round_trip
+from wardflow.llm.byte_pairs import BytePairs, decoder, encoder, round_trip
 from wardflow.llm.fingerprints import fingerprint, likeness, signatures, similar_documents
 from wardflow.llm.languages import language_of, language_prototypes
+from wardflow.llm.packing import ChunkTokenizer
 from wardflow.llm.quality import fit_quality, quality_score
 from wardflow.llm.toxicity import fit_toxicity, toxicity_score
 
@@ -124,3 +126,18 @@ def test_search_finds_all_similar_documents(spark, at_least):
                 expected[b, a] = near
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, signatures array<int>"), at_least).collect()
     assert len(found) == len(expected) and {(r.doc_id, r.other_id): r.likeness for r in found} == expected
+
+
+def test_ids_equal_the_library_for_signs_and_letters_of_all_kinds():
+    """Every code point beside letters, contractions and signs, and many words with and without signs after them."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    points = [chr(i) for i in [*range(1, 0x3000), *range(0xA000, 0xD800, 7), *range(0xE000, 0x11000, 5)]]
+    texts = [f"{c}x {c}'s A{c}! É{c}.\u0301" for c in points] + [
+        "It'S late, it's LATE; (late) - late!", "İs ΟΔΟΣ, ΟΔΟΣ' e\u0301te\u0301 ét\u0301é.", "x\x1cy <|startoftext|> z", "a\x01b \x01", "12,345.67 ½ x²"]
+    for name, encode in (("word_bpe_49k.json", lambda content: lambda some: [np.frombuffer(i, "<u4").tolist() for i in ChunkTokenizer(content).ids(some)]),
+                         ("byte_bpe_50k.json", lambda content: lambda some: list(map(list, map(BytePairs(content).encode, some))))):
+        content = (folder / name).read_text(encoding="utf-8")
+        known = Tokenizer.from_str(json.dumps(json.loads(content) | {"truncation": None, "padding": None}))
+        expected = [e.ids for e in known.encode_batch(texts, add_special_tokens=False)]
+        wrong = [t for t, one, two in zip(texts, encode(content)(texts), expected) if one != two]
+        assert not wrong, wrong[:5]

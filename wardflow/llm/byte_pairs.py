@@ -11,36 +11,49 @@ import heapq
 import json
 import re
 from collections.abc import Callable, Iterator
-from functools import cache
 from hashlib import sha256
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
+
+from wardflow.llm.workers import held_in_worker
 
 # Contractions, then letters, digits or signs after an optional space, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _NEVER = 1 << 60
 # From this many bytes on, looking through all ranks for each merge takes too long.
 LONG_WORD = 200
-_KEPT = 300_000
+_KEPT = 200_000
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in vocabulary files: printable bytes stand for themselves."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = (b for b in range(256) if b not in printable)
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def words_of(text: str) -> list[str]:
+    """The words of ``WORDS``, as the tokenizers library splits them.
+
+    It counts code points that had no meaning yet as signs, while newer patterns know some as letters.
+    """
+    if not text.isascii() and any(category(c) == "Cn" for c in text):
+        return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
+    return WORDS.findall(text)
+
+
 class BytePairs:
     """Encodes and decodes with the content of a tokenizer's JSON file."""
 
     def __init__(self, content: str):
         data = json.loads(content)
-        letters = _byte_letters()
+        letters = byte_letters()
 
         def spelled(token: str) -> bytes:
             return bytes(letters[c] for c in token)
@@ -104,12 +117,21 @@ class BytePairs:
         return found
 
     def _packed(self, chunk: str) -> bytes:
-        ids = [i for word in WORDS.findall(chunk) for i in self.merged(word.encode("utf-8", "replace"))]
-        packed = np.array(ids, np.int32).tobytes()
-        if len(chunk) < 64:
-            if len(self._known) >= _KEPT:
-                self._known.clear()
-            self._known[chunk] = packed
+        """A chunk's ids. Short words and chunks are kept; many chunks differ only in the signs after a word."""
+        known, found = self._known, []
+        if len(known) >= _KEPT:
+            known.clear()
+        words = words_of(chunk)
+        for word in words:
+            packed = known.get(word)
+            if packed is None:
+                packed = np.array(self.merged(word.encode("utf-8", "replace")), np.int32).tobytes()
+                if len(word) < 64:
+                    known[word] = packed
+            found.append(packed)
+        packed = b"".join(found)
+        if len(words) > 1 and len(chunk) < 64:
+            known[chunk] = packed
         return packed
 
     def _plain(self, text: str) -> list[bytes]:
@@ -118,7 +140,7 @@ class BytePairs:
         # A space belongs to the word after it, so words can be taken one by one unless white space
         # follows a space.
         if len(chunks) > 1 and not all(c and not c[0].isspace() for c in chunks[1:]):
-            chunks = WORDS.findall(text)
+            chunks = words_of(text)
         else:
             chunks[1:] = [" " + c for c in chunks[1:]]
         return [known.get(c) or self._packed(c) for c in chunks if c]
@@ -141,9 +163,8 @@ class BytePairs:
         return b"".join([found.get(i, b"") for i in listed]).decode("utf-8", "replace")
 
 
-@cache
 def byte_pairs(content: str) -> BytePairs:
-    return BytePairs(content)
+    return held_in_worker((BytePairs, content), lambda: BytePairs(content))
 
 
 def encoder(content: str) -> Callable[[Column | str], Column]:
