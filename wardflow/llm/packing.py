@@ -11,27 +11,77 @@ place of each.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wardflow.llm.byte_pairs import byte_letters
+from wardflow.llm.workers import held_in_worker
+
 SEQUENCE_TOKENS = 2048
 SHARES = 256
 
 # White space for Python's split() but not for tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-# Stretches whose ids a worker keeps, and how many it encodes at once.
-_KEPT = 150_000
+# Signs and letters that stay the same letters or signs when texts are composed and lower-cased.
+_STEADY = re.compile("[!-~\xa1-\u012f\u0131-\u02ff\u0391-\u03a1\u03a4-\u03c9\u0400-\u0481\u2010-\u2027\u20ac]+")
+_WORD_END = "\x01"
+# Stretches whose ids a worker keeps, how many it encodes at once, and how many texts it splits at once.
+_KEPT = 100_000
 _AT_ONCE = 1000
-# When those are too many, a worker goes on with the short ones, which come up most.
-_SHORT = 7
+_TEXTS = 100
+
+
+class WordEncoder:
+    """Encodes single words by ranks, much faster than the tokenizer that the ranks are taken from.
+
+    For byte-level vocabularies that mark word ends and list merges in the order of their ids. The mark
+    is one more byte, which joins the last letter before anything else is merged.
+    """
+
+    def __init__(self, data: dict):
+        model, letters = data["model"], byte_letters()
+        added = {t["content"] for t in data["added_tokens"]}
+        suffix = model["end_of_word_suffix"]
+        ranks, self.ends = {}, np.zeros(1 + max(model["vocab"].values()), bool)
+        for token, number in model["vocab"].items():
+            if token not in added:
+                self.ends[number] = token.endswith(suffix)
+                spelled = bytes(letters[c] for c in token.removesuffix(suffix))
+                ranks[spelled + _WORD_END.encode() if self.ends[number] else spelled] = number
+        self.words = regex.compile(data["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{_WORD_END}]+{_WORD_END}", mergeable_ranks=ranks, special_tokens={})
+
+    @classmethod
+    def fitting(cls, data: dict) -> WordEncoder | None:
+        """The encoder, or None if the tokenizer is of another kind."""
+        model, steps = data["model"], (data.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        if not model.get("end_of_word_suffix") or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
+            return None
+        if [s["type"] for s in (data.get("normalizer") or {}).get("normalizers", [])] != ["NFC", "Replace", "Lowercase"]:
+            return None
+        pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+        merged = [model["vocab"][a + b] for a, b in pairs]
+        return cls(data) if merged == sorted(merged) else None
+
+    def encode(self, stretches: list[str]) -> list[bytes]:
+        """Ids of stretches that ``_STEADY`` covers."""
+        words = [self.words.findall(stretch.lower()) for stretch in stretches]
+        if not words:
+            return []
+        ids = self.encoding.encode_to_numpy(_WORD_END.join(chain.from_iterable(words)) + _WORD_END)
+        ends = np.flatnonzero(self.ends[ids])[np.cumsum([len(w) for w in words]) - 1] + 1
+        packed, bounds = ids.astype("<u4").tobytes(), (4 * ends).tolist()
+        return [packed[a:b] for a, b in zip([0, *bounds], bounds)]
 
 
 class ChunkTokenizer:
@@ -42,20 +92,21 @@ class ChunkTokenizer:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.fast = WordEncoder.fitting(json.loads(content))
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, chunks: set[str]) -> None:
-        """Encode new stretches many at once, with an added token between them to tell them apart."""
-        if len(self.known) + len(chunks) > _KEPT:
-            self.known = {c: ids for c, ids in self.known.items() if len(c) <= _SHORT}
-            if len(self.known) > _KEPT // 2:
-                self.known.clear()
-        chunks = [c for c in chunks if c not in self.known]
+    def _learn(self, chunks: list[str]) -> None:
+        steady = [c for c in chunks if _STEADY.fullmatch(c)] if self.fast else []
+        for at in range(0, len(steady), _AT_ONCE):
+            some = steady[at:at + _AT_ONCE]
+            self.known.update(zip(some, self.fast.encode(some)))
+        # The others are encoded with an added token between them to tell them apart.
+        others = [c for c in chunks if c not in self.known]
         between = self.added[0]
         mark = self.tokenizer.token_to_id(between)
-        for at in range(0, len(chunks), _AT_ONCE):
-            some = chunks[at:at + _AT_ONCE]
-            ids = np.array(self.tokenizer.encode(between.join(some), add_special_tokens=False).ids + [mark], np.uint32)
+        for at in range(0, len(others), _AT_ONCE):
+            some = others[at:at + _AT_ONCE]
+            ids = np.array(self.tokenizer.encode(between.join(some), add_special_tokens=False).ids + [mark], "<u4")
             start = 0
             for chunk, end in zip(some, np.flatnonzero(ids == mark).tolist()):
                 self.known[chunk] = ids[start:end].tobytes()
@@ -63,25 +114,19 @@ class ChunkTokenizer:
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """Each text's ids as little-endian 32-bit numbers."""
-        whole = [bool(_SEPARATORS.search(t)) or any(a in t for a in self.added) for t in texts]
-        parts = [[] if alone else t.split() for t, alone in zip(texts, whole)]
-        # A batch's own stretches have to stay known until its texts are put together.
-        for at in range(0, len(texts), 200):
-            new = {c for c in chain.from_iterable(parts[at:at + 200]) if c not in self.known}
-            if new:
-                if len(self.known) + len(new) > _KEPT:
-                    new = set(chain.from_iterable(parts[at:at + 200]))
-                self._learn(new)
-            for text, alone, own in zip(texts[at:at + 200], whole[at:at + 200], parts[at:at + 200]):
-                yield (np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        for at in range(0, len(texts), _TEXTS):
+            some = texts[at:at + _TEXTS]
+            whole = [bool(_SEPARATORS.search(t)) or any(a in t for a in self.added) for t in some]
+            parts = [[] if alone else t.split() for t, alone in zip(some, whole)]
+            # The stretches of these texts have to stay known until the texts are put together.
+            if len(self.known) > _KEPT:
+                self.known.clear()
+            self._learn([c for c in set(chain.from_iterable(parts)) if c not in self.known])
+            for text, alone, own in zip(some, whole, parts):
+                yield (np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
                        if alone else b"".join([self.known[c] for c in own]))
 
 
-@cache
-def _tokenizer(content: str) -> ChunkTokenizer:
-    return ChunkTokenizer(content)
-
-
 def token_pieces(docs: DataFrame, content: str, size: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` and cut documents that are longer than ``size`` tokens.
 
@@ -92,15 +137,15 @@ def token_pieces(docs: DataFrame, content: str, size: int = SEQUENCE_TOKENS, end
     end = np.uint32(end_id).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(content)
+        tokenizer = held_in_worker((ChunkTokenizer, content), lambda: ChunkTokenizer(content))
         for batch in batches:
-            rows = []
-            texts = [t or "" for t in batch["text"]]
-            for doc_id, ids in zip(batch["doc_id"], tokenizer.ids(texts)):
-                ids += end
-                rows += [(doc_id, piece, at // 4, ids[at:at + 4 * size])
-                         for piece, at in enumerate(range(0, len(ids), 4 * size))]
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"]).astype({"doc_id": object})
+            for first in range(0, len(batch), 1000):
+                some, rows = batch.iloc[first:first + 1000], []
+                for doc_id, ids in zip(some["doc_id"], tokenizer.ids([t or "" for t in some["text"]])):
+                    ids += end
+                    rows += [(doc_id, piece, at // 4, ids[at:at + 4 * size])
+                             for piece, at in enumerate(range(0, len(ids), 4 * size))]
+                yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "ids"]).astype({"doc_id": object})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(cut, f"doc_id {kind}, piece int, start long, ids binary")
