@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm.samples import labelled_texts
+from wardflow.llm.workers import held_in_worker
 
 SAMPLE_PER_LABEL = 1500
 WINDOW = 32
@@ -348,23 +349,12 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_P
     return fit_toxicity(*labelled_texts(docs, labels, "toxic", per_label))
 
 
-_readers: dict[int, _Reader] = {}
-
-
-def _reader(model: ToxicityModel) -> _Reader:
-    """The worker's reader for a model, kept between tasks."""
-    if model.key not in _readers:
-        _readers.clear()
-        _readers[model.key] = _Reader(model)
-    return _readers[model.key]
-
-
 def toxicity_score(model: ToxicityModel) -> Callable[[Column | str], Column]:
     """A column function from a whole text (null counts as empty) to its probability of being toxic."""
 
     @F.pandas_udf("double")
     def scored(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        reader = _reader(model)
+        reader = held_in_worker((_Reader, model.key), lambda: _Reader(model))
         for part in texts:
             yield pd.Series(reader.scores(part.tolist()))
 
