@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding with a published vocabulary.
 
-A word is held as a list of part boundaries beside the ranks of its adjacent parts. The
-smallest rank is looked for again and again; its boundary is deleted and the two
-neighbouring ranks are refreshed. Words recur, so every worker keeps those it has encoded.
+A word is held as a column of parts beside the ranks of its adjacent parts. The smallest rank is
+looked for again and again; its boundary is deleted and the two neighbouring ranks are refreshed.
+Many words go through this side by side, and every worker keeps those it has encoded.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import chain
 from unicodedata import category
 
 import numpy as np
@@ -25,10 +26,19 @@ from wardflow.llm.workers import held_in_worker
 
 # Contractions, then letters, digits or signs after an optional space, then white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Scripts without newly assigned letters.
+_SETTLED = re.compile("[\0-\u052f\u2000-\u206f]*")
+# A text without gaps, where no white space follows a space, falls into chunks that start at spaces.
+_GAP, _CHUNKS = re.compile(r" (?:\s|\Z)"), re.compile(" ?[^ ]+")
 _NEVER = 1 << 60
 # From this many bytes on, looking through all ranks for each merge takes too long.
 LONG_WORD = 200
 _KEPT = 200_000
+# Marks a pair of parts that never merges.
+_NO_RANK = np.iinfo(np.int32).max
+# How many words are merged at once, and how many texts are split at once.
+_AT_ONCE = 2000
+_TEXTS = 100
 
 
 def byte_letters() -> dict[str, int]:
@@ -43,7 +53,7 @@ def words_of(text: str) -> list[str]:
 
     It counts code points that had no meaning yet as signs, while newer patterns know some as letters.
     """
-    if not text.isascii() and any(category(c) == "Cn" for c in text):
+    if not _SETTLED.fullmatch(text) and any(category(c) == "Cn" for c in text):
         return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
     return WORDS.findall(text)
 
@@ -60,32 +70,62 @@ class BytePairs:
 
         vocabulary = data["model"]["vocab"]
         self.ids = {spelled(token): i for token, i in vocabulary.items()}
-        merges = (m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"])
+        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in data["model"]["merges"]]
         self.ranks = {(spelled(a), spelled(b)): rank for rank, (a, b) in enumerate(merges)}
         self.added = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
         self.tokens = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}
         self._split_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
+        # All merges as sorted numbers for pairs of ids, with the rank and the merged id of each.
+        self._size = 1 + max(self.tokens)
+        pairs = np.array([vocabulary[a] * self._size + vocabulary[b] for a, b in merges], np.int64)
+        order = np.argsort(pairs)
+        self._pairs, self._order = np.append(pairs[order], _NEVER), np.append(order, _NO_RANK).astype(np.int32)
+        self._merged = np.array([vocabulary[a + b] for a, b in merges], np.int32)
+        self._bytes = np.array([self.ids[bytes([b])] for b in range(256)], np.int32)
         self._known: dict[str, bytes] = {}
 
-    def merged(self, word: bytes) -> list[int]:
-        """The ids of one word."""
-        if len(word) >= LONG_WORD:
-            return self._merged_long(word)
-        bounds = list(range(len(word) + 1))
-        ranks, none = self.ranks, _NEVER
-
-        def rank(i: int) -> int:
-            return ranks.get((word[bounds[i]:bounds[i + 1]], word[bounds[i + 1]:bounds[i + 2]]), none)
-
-        adjacent = [rank(i) for i in range(len(word) - 1)]
-        while adjacent and (least := min(adjacent)) < none:
-            i = adjacent.index(least)
-            del bounds[i + 1], adjacent[i]
-            if i < len(adjacent):
-                adjacent[i] = rank(i)
-            if i:
-                adjacent[i - 1] = rank(i - 1)
-        return [self.ids[word[a:b]] for a, b in zip(bounds, bounds[1:])]
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) * self._size + right
+        at = np.searchsorted(self._pairs, pairs)
+        return np.where((self._pairs[at] == pairs) & (right >= 0), self._order[at], _NO_RANK)
+
+    def merged(self, words: list[bytes]) -> list[bytes]:
+        """The ids of short words as int32, for all words at once.
+
+        Each word is a column of parts beside a column of the ranks of its adjacent parts. Every turn deletes
+        the boundary with the first smallest rank from each column, and refreshes the two ranks next to it.
+        """
+        lengths = np.array([len(w) for w in words])
+        found: list[bytes] = [b""] * len(words)
+        own, width = np.arange(len(words)), int(lengths.max(initial=0))
+        inside = np.arange(width) < lengths[:, None]
+        parts = np.full((len(words), width), -1, np.int32)
+        parts[inside] = self._bytes[np.frombuffer(b"".join(words), np.uint8)]
+        parts = np.ascontiguousarray(parts.T)
+        # The last row never holds a rank, so that words of one part are done too.
+        ranks = np.full(parts.shape, _NO_RANK, np.int32)
+        ranks[:-1] = self._ranks(parts[:-1], parts[1:])
+        while len(own):
+            least = ranks.min(0)
+            done = least == _NO_RANK
+            if done.any():
+                ended = parts[:, done].T
+                ids, ends = ended[ended >= 0].tobytes(), np.cumsum(4 * (ended >= 0).sum(1)).tolist()
+                for word, start, end in zip(own[done].tolist(), [0, *ends], ends):
+                    found[word] = ids[start:end]
+                left = ~done
+                own, parts, ranks, least = own[left], parts[:, left], ranks[:, left], least[left]
+                if not len(own):
+                    break
+            at, every, last = (ranks == least).argmax(0), np.arange(len(own)), len(parts) - 2
+            parts[at, every] = self._merged[least]
+            places = np.arange(last + 1)[:, None]
+            parts = np.where(places <= at, parts[:-1], parts[1:])
+            ranks = np.where(places < at, ranks[:-1], ranks[1:])
+            after, before = np.flatnonzero(at < last), np.flatnonzero(at > 0)
+            ranks[at[after], after] = self._ranks(parts[at[after], after], parts[at[after] + 1, after])
+            ranks[at[before] - 1, before] = self._ranks(parts[at[before] - 1, before], parts[at[before], before])
+        return found
 
     def _merged_long(self, word: bytes) -> list[int]:
         """The same merges in the same order, found through a heap of adjacent ranks."""
@@ -116,45 +156,38 @@ class BytePairs:
             start = ends[start]
         return found
 
-    def _packed(self, chunk: str) -> bytes:
-        """A chunk's ids. Short words and chunks are kept; many chunks differ only in the signs after a word."""
-        known, found = self._known, []
-        if len(known) >= _KEPT:
-            known.clear()
-        words = words_of(chunk)
-        for word in words:
-            packed = known.get(word)
-            if packed is None:
-                packed = np.array(self.merged(word.encode("utf-8", "replace")), np.int32).tobytes()
-                if len(word) < 64:
-                    known[word] = packed
-            found.append(packed)
-        packed = b"".join(found)
-        if len(words) > 1 and len(chunk) < 64:
-            known[chunk] = packed
-        return packed
-
-    def _plain(self, text: str) -> list[bytes]:
-        known = self._known
-        chunks = text.split(" ")
-        # A space belongs to the word after it, so words can be taken one by one unless white space
-        # follows a space.
-        if len(chunks) > 1 and not all(c and not c[0].isspace() for c in chunks[1:]):
-            chunks = words_of(text)
-        else:
-            chunks[1:] = [" " + c for c in chunks[1:]]
-        return [known.get(c) or self._packed(c) for c in chunks if c]
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode chunks of text, their words in groups of similar length."""
+        split = [[w.encode("utf-8", "replace") for w in words_of(chunk)] for chunk in chunks]
+        words = sorted({w for own in split for w in own}, key=len)
+        short = [w for w in words if len(w) < LONG_WORD]
+        ids = {w: np.array(self._merged_long(w), np.int32).tobytes() for w in words[len(short):]}
+        for at in range(0, len(short), _AT_ONCE):
+            some = short[at:at + _AT_ONCE]
+            ids.update(zip(some, self.merged(some)))
+        self._known.update((chunk, b"".join([ids[w] for w in own])) for chunk, own in zip(chunks, split))
+
+    def _chunks(self, text: str) -> list[str]:
+        """Parts of a text that can be encoded one by one."""
+        return words_of(text) if _GAP.search(text) else _CHUNKS.findall(text)
+
+    def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """The ids of every whole text as int32; none for null and empty ones."""
+        for at in range(0, len(texts), _TEXTS):
+            parts = []
+            for text in texts[at:at + _TEXTS]:
+                pieces = self._split_added.split(text) if text and self._split_added else [text or ""]
+                parts.append(list(chain.from_iterable([piece] if piece in self.added else self._chunks(piece) for piece in pieces)))
+            # The chunks of these texts have to stay known until the texts are put together.
+            if len(self._known) > _KEPT:
+                self._known.clear()
+            self._known.update((token, np.int32(i).tobytes()) for token, i in self.added.items())
+            self._learn([c for c in set(chain.from_iterable(parts)) if c not in self._known])
+            for own in parts:
+                yield np.frombuffer(b"".join([self._known[c] for c in own]), np.int32)
 
     def encode(self, text: str | None) -> np.ndarray:
-        """The ids of a whole text as int32; none for a null or empty one."""
-        if not text:
-            return np.zeros(0, np.int32)
-        if self._split_added is None or not self._split_added.search(text):
-            return np.frombuffer(b"".join(self._plain(text)), np.int32)
-        parts: list[bytes] = []
-        for part in self._split_added.split(text):
-            parts += [np.int32(self.added[part]).tobytes()] if part in self.added else self._plain(part)
-        return np.frombuffer(b"".join(parts), np.int32)
+        return next(self.encode_all([text]))
 
     def decode(self, ids: np.ndarray | list[int] | None) -> str:
         """The text of ids, with added tokens written out. Unknown ids are skipped."""
@@ -174,7 +207,7 @@ def encoder(content: str) -> Callable[[Column | str], Column]:
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pairs = byte_pairs(content)
         for part in texts:
-            yield pd.Series([pairs.encode(t) for t in part], dtype=object)
+            yield pd.Series(list(pairs.encode_all(part.tolist())), dtype=object)
 
     return encoded
 
@@ -194,7 +227,7 @@ def decoder(content: str) -> Callable[[Column | str], Column]:
 def round_trip(content: str) -> Callable[[Column | str], Column]:
     """A column function from text to ``(n_tokens, ids_sha256, decoded_sha256)``, to audit an encoding.
 
-    The checksums are those of the decimal ids joined by commas and of the text decoded from them.
+    A null text counts as empty. The checksums are those of the decimal ids joined by commas and of the text decoded from them.
     Ids stay in the worker, which holds those of one text at a time.
     """
 
@@ -202,12 +235,11 @@ def round_trip(content: str) -> Callable[[Column | str], Column]:
     def audited(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pairs = byte_pairs(content)
 
-        def audit(text: str | None) -> tuple[int, str, str]:
-            ids = pairs.encode(text)
+        def audit(ids: np.ndarray) -> tuple[int, str, str]:
             listed = ",".join(map(str, ids.tolist()))
             return len(ids), sha256(listed.encode()).hexdigest(), sha256(pairs.decode(ids).encode()).hexdigest()
 
         for part in texts:
-            yield pd.DataFrame([audit(t) for t in part], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            yield pd.DataFrame([audit(ids) for ids in pairs.encode_all(part.tolist())], columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return audited
