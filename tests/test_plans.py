@@ -51,3 +51,11 @@ def test_reports_not_using_rolling_columns_skip_the_window(spark, sf001):
               queries.system_daily_overview):
         assert "Window" not in plan(q(spark, sf001)), q.__name__
     assert "Window" in plan(queries.hospital_capacity_view(spark, sf001))
+
+
+def test_audits_and_joins_read_the_fact_as_few_times_as_possible(spark, sf001):
+    """What a plan reads after the shared aggregation of the wide facts was stored."""
+    for q in (queries.fact_summary, queries.null_negative_audit, queries.orphan_key_counts, queries.master_linked_facts):
+        assert plan(q(spark, sf001)).count("daily_pressure.parquet") == 1, q.__name__
+    for q in (queries.capacity_consistency, queries.occupancy_forecast_alerts, queries.next_week_forecast):
+        assert "daily_pressure.parquet" not in plan(q(spark, sf001)), q.__name__

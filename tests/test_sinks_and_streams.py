@@ -107,3 +107,24 @@ def test_landed_points_rebuild_the_ingested_tables(spark, sf001):
                           (trends, payloads.trends_payload_ingest(t.trend_payloads))):
         cols = expected.columns
         assert compare.rows_of_spark(got.select(*cols)) == compare.rows_of_spark(expected)
+
+
+def test_json_response_may_span_lines(spark, tmp_path):
+    from wardflow.sources.payloads import read_json_payloads
+
+    # A made-up response as services print them for people.
+    (tmp_path / "one.json").write_text("""{
+  "fetch_id": 7,
+  "keyword": "flu\\nsymptoms",
+  "fetched_at": "2025-01-05T06:07:08.000009",
+  "points": [
+    {"date": "2024-12-29", "value": 12, "isPartial": false},
+    {"date": "2025-01-05",
+     "value": null, "isPartial": true}
+  ]
+}
+""")
+    (tmp_path / "two.json").write_text('{"fetch_id": 8, "keyword": "fever", "points": null}')
+    one, two = read_json_payloads(spark, str(tmp_path)).orderBy("fetch_id").collect()
+    assert (one.keyword, one.fetched_at.microsecond, [p.value for p in one.points]) == ("flu\nsymptoms", 9, [12, None])
+    assert (two.fetch_id, two.fetched_at, two.points) == (8, None, None)

@@ -132,7 +132,7 @@ def master_linked_facts(
     linked = f.join(o, "org_key", "left").join(region_cities.select("region_name", "city"), "region_name", "left")
     wx = weather.select("city", "date", "temp_mean", "rain_sum", "wind_speed_max")
     linked = linked.join(wx, ["city", "date"], "left")
-    daily = trends_weekly_to_daily(fact_calendar(fact), weekly_trends_pivot(trends)).select(
+    daily = _week_days(weekly_trends_pivot(trends), "week_start_date").select(
         "date", "trend_ae_wait", "trend_cold_flu", "trend_fever"
     )
     linked = linked.join(daily, "date", "left")

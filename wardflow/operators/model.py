@@ -130,25 +130,35 @@ def wide_fact_base(fact: DataFrame, orgs: DataFrame) -> DataFrame:
     return wide.join(orgs.select("org_key", "trust_code", "region_name"), "org_key")
 
 
-def _wide_fact(fact: DataFrame, orgs: DataFrame, name: str) -> DataFrame:
-    """Trust-days carrying any of the wide fact's metrics, with its measures."""
-    base = wide_fact_base(fact, orgs).where(F.col(f"_has_{name}") == 1)
-    return base.select("date", "org_key", "trust_code", "region_name", *WIDE_FACTS[name].keys())
+def _wide_fact(base: DataFrame, name: str) -> DataFrame:
+    """Trust-days carrying any of the wide fact's metrics, with its measures.
 
-
-def fact_ga_beds(fact: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Wide G&A fact with ``occupancy_rate``; NULL when capacity is not positive or occupancy is missing."""
-    wide = _wide_fact(fact, orgs, "fact_ga_beds")
+    The G&A fact also has ``occupancy_rate``; NULL when capacity is not positive or occupancy is missing.
+    """
+    wide = base.where(F.col(f"_has_{name}") == 1).select("date", "org_key", "trust_code", "region_name", *WIDE_FACTS[name].keys())
+    if name != "fact_ga_beds":
+        return wide
     rate = F.when((F.col("beds_open") > 0) & F.col("beds_occupied").isNotNull(), F.col("beds_occupied") / F.col("beds_open"))
     return wide.withColumn("occupancy_rate", rate)
 
 
+def wide_facts(fact: DataFrame, orgs: DataFrame) -> dict[str, DataFrame]:
+    """All wide facts by name, from one stored aggregation, so the long fact is read once for them."""
+    ensure_checkpoint_dir(fact.sparkSession)
+    base = wide_fact_base(fact, orgs).checkpoint()
+    return {name: _wide_fact(base, name) for name in WIDE_FACTS}
+
+
+def fact_ga_beds(fact: DataFrame, orgs: DataFrame) -> DataFrame:
+    return _wide_fact(wide_fact_base(fact, orgs), "fact_ga_beds")
+
+
 def fact_cc_adult(fact: DataFrame, orgs: DataFrame) -> DataFrame:
-    return _wide_fact(fact, orgs, "fact_cc_adult")
+    return _wide_fact(wide_fact_base(fact, orgs), "fact_cc_adult")
 
 
 def fact_flu_beds(fact: DataFrame, orgs: DataFrame) -> DataFrame:
-    return _wide_fact(fact, orgs, "fact_flu_beds")
+    return _wide_fact(wide_fact_base(fact, orgs), "fact_flu_beds")
 
 
 def canonical_metric(label: F.Column) -> F.Column:

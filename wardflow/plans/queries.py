@@ -365,14 +365,6 @@ def warehouse_publish(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _wide_facts(t: Tables) -> dict[str, DataFrame]:
-    return {
-        "fact_ga_beds": model.fact_ga_beds(t.daily_pressure, t.organisations),
-        "fact_flu_beds": model.fact_flu_beds(t.daily_pressure, t.organisations),
-        "fact_cc_adult": model.fact_cc_adult(t.daily_pressure, t.organisations),
-    }
-
-
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     names = ["daily_pressure", "organisations", "services", "region_cities", "city_regions", "weather_daily", "search_trends"]
@@ -389,7 +381,7 @@ def date_column_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return quality.fact_summary(t.daily_pressure, _wide_facts(t), {"fact_ga_beds": 4, "fact_flu_beds": 2, "fact_cc_adult": 2})
+    return quality.fact_summary(t.daily_pressure, model.wide_facts(t.daily_pressure, t.organisations), {"fact_ga_beds": 4, "fact_flu_beds": 2, "fact_cc_adult": 2})
 
 
 def external_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -428,8 +420,9 @@ def distinct_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def orphan_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     f, o, s = t.daily_pressure, t.organisations, t.services
-    dd = model.dim_date(f)
-    w = _wide_facts(t)
+    ensure_checkpoint_dir(spark)
+    dd = enrich.fact_calendar(f).checkpoint()
+    w = model.wide_facts(t.daily_pressure, t.organisations)
     checks = [
         ("daily_pressure", "org_key -> organisations", f, "org_key", o),
         ("daily_pressure", "service_key -> services", f, "service_key", s),
@@ -443,7 +436,7 @@ def orphan_key_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_negative_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    w = _wide_facts(t)
+    w = model.wide_facts(t.daily_pressure, t.organisations)
     return quality.null_negative_audit(t.daily_pressure, {
         "fact_ga_beds": (w["fact_ga_beds"], ["beds_open", "beds_occupied"]),
         "fact_flu_beds": (w["fact_flu_beds"], ["flu_beds_occupied", "flu_cc_beds_occupied"]),
@@ -460,9 +453,10 @@ def key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def capacity_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
+    w = model.wide_facts(t.daily_pressure, t.organisations)
     return quality.capacity_consistency({
-        "fact_ga_beds": (model.fact_ga_beds(t.daily_pressure, t.organisations), "beds_open", "beds_occupied"),
-        "fact_cc_adult": (model.fact_cc_adult(t.daily_pressure, t.organisations), "cc_adult_beds_open", "cc_adult_beds_occupied"),
+        "fact_ga_beds": (w["fact_ga_beds"], "beds_open", "beds_occupied"),
+        "fact_cc_adult": (w["fact_cc_adult"], "cc_adult_beds_open", "cc_adult_beds_occupied"),
     })
 
 
