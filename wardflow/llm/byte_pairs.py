@@ -53,6 +53,8 @@ def words_of(text: str) -> list[str]:
 
     It counts code points that had no meaning yet as signs, while newer patterns know some as letters.
     """
+    if text.isalpha() or text[:1] == " " and text[1:].isalpha():
+        return [text]
     if not _SETTLED.fullmatch(text) and any(category(c) == "Cn" for c in text):
         return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
     return WORDS.findall(text)
@@ -234,9 +236,10 @@ def round_trip(content: str) -> Callable[[Column | str], Column]:
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def audited(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pairs = byte_pairs(content)
+        decimal = [str(i) for i in range(1 + max(pairs.tokens))]
 
         def audit(ids: np.ndarray) -> tuple[int, str, str]:
-            listed = ",".join(map(str, ids.tolist()))
+            listed = ",".join([decimal[i] for i in ids.tolist()])
             return len(ids), sha256(listed.encode()).hexdigest(), sha256(pairs.decode(ids).encode()).hexdigest()
 
         for part in texts:
