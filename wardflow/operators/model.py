@@ -211,3 +211,26 @@ def merge_pressure_fact(fact: DataFrame, extracted: DataFrame, orgs: DataFrame)
     kept = fact.withColumn("mkey", norm_key("metric_name")).join(keys, ["date", "trust_code", "mkey"], "left_anti")
     cols = ["date", "date_key", "org_key", "service_key", "trust_code", "region_name", "metric_name", "metric_value"]
     return kept.select(*cols).unionByName(new_rows.select(*cols))
+
+
+def merge_organisations(orgs: DataFrame, fact: DataFrame, extracted: DataFrame) -> DataFrame:
+    """The organisation dimension with the trusts of extracted workbooks merged in.
+
+    Existing keys never change. A trust's newest snapshot gives its name and region (an unknown region
+    changes nothing), and if a code has several keys only the largest takes them. New trusts get the keys after
+    the largest one in use anywhere, in order of their codes, so no stored fact falls to a new trust.
+    """
+    newest = F.max_by(F.struct("trust_name", "region"), F.coalesce("snapshot_date", F.lit("0001-01-01").cast("date")))
+    landed = (extracted.groupBy("trust_code", "snapshot_date").agg(F.min("trust_name").alias("trust_name"), F.min("region").alias("region"))
+              .groupBy("trust_code").agg(newest.alias("landed")))
+    current = orgs.groupBy("trust_code").agg(F.max("org_key").alias("org_key"))
+    renamed = current.join(landed, "trust_code").select("org_key", "landed")
+    kept = orgs.join(renamed, "org_key", "left").select(
+        "org_key", "trust_code",
+        F.when(F.col("landed").isNull(), F.col("trust_name")).otherwise(F.col("landed.trust_name")).alias("trust_name"),
+        F.coalesce("landed.region", "region_name").alias("region_name"))
+    used = orgs.select("org_key").union(fact.select("org_key")).agg(F.coalesce(F.max("org_key"), F.lit(0))).scalar()
+    new = dense_keys(landed.join(orgs, "trust_code", "left_anti"), "trust_code", "position")
+    return kept.unionByName(new.select(
+        (F.col("position") + used).alias("org_key"), "trust_code", F.col("landed.trust_name").alias("trust_name"),
+        F.col("landed.region").alias("region_name")))

@@ -457,3 +457,30 @@ def trust_reporting_gaps(fact: DataFrame, orgs: DataFrame) -> DataFrame:
         F.try_divide(days, F.col("dates")).alias("reported_share"),
         F.greatest(F.coalesce("gap", F.lit(0)), F.col("dates") - F.coalesce("last", F.lit(0))).cast("bigint").alias("longest_gap"),
         "last_report")
+
+
+def failed_checks(fact: DataFrame, orgs: DataFrame, services: DataFrame) -> DataFrame:
+    """Every fact row with ``reasons``, the names of the integrity checks that it fails, or '' if it passes all.
+
+    org_key and service_key must be known, the value must be present and not negative, and a trust's
+    occupied beds may not exceed the most open beds it reported that day.
+    """
+    occupied = {"beds_occupied": "beds_open", "cc_adult_beds_occupied": "cc_adult_beds_open"}
+    name = F.lower(F.trim("metric_name"))
+    opened = (fact.where(name.isin(*occupied.values()) & F.col("metric_value").isNotNull())
+              .groupBy(F.col("date").alias("open_date"), F.col("org_key").alias("open_org"), name.alias("open_metric"))
+              .agg(F.max("metric_value").alias("most_open")))
+    known_orgs = orgs.select(F.col("org_key").alias("known_org")).distinct()
+    known_services = services.select(F.col("service_key").alias("known_service")).distinct()
+    open_name = F.coalesce(*[F.when(name == used, free) for used, free in occupied.items()])
+    joined = (fact.join(known_orgs, F.col("org_key") == F.col("known_org"), "left")
+              .join(known_services, F.col("service_key") == F.col("known_service"), "left")
+              .join(opened, (F.col("date") == F.col("open_date")) & (F.col("org_key") == F.col("open_org")) & (open_name == F.col("open_metric")), "left"))
+    checks = {
+        "org_key": F.col("known_org").isNull(),
+        "service_key": F.col("known_service").isNull(),
+        "missing_value": F.col("metric_value").isNull(),
+        "negative_value": F.col("metric_value") < 0,
+        "over_capacity": F.col("known_org").isNotNull() & (F.col("metric_value") > F.col("most_open")),
+    }
+    return joined.select(*fact.columns, F.concat_ws(",", *[F.when(failed, check) for check, failed in checks.items()]).alias("reasons"))

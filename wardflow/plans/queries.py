@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators import analytics, enrich, insights, model, quality, risk, views
-from wardflow.plans import forecasts
+from wardflow.operators import analytics, enrich, insights, model, planning, quality, risk, views
+from wardflow.plans import forecasts, intake
 from wardflow.sources import payloads, sinks, workbooks
 from wardflow.sources.tables import Tables, ensure_checkpoint_dir, fresh_dir
 
@@ -190,6 +190,20 @@ def cold_snap_triggers(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.cold_snap_triggers(CapacityStack(spark, base_dir).context)
 
 
+def cold_snap_discharge_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return planning.cold_snap_discharge_plan(cold_snap_triggers(spark, base_dir), t.daily_pressure, t.organisations)
+
+
+def trust_transfer_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    return planning.trust_transfer_plan(trust_day_metrics_pivot(spark, base_dir))
+
+
+def winter_bed_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return planning.winter_bed_forecast(trust_day_metrics_pivot(spark, base_dir).checkpoint())
+
+
 def season_weekday_pressure(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.season_weekday_pressure(CapacityStack(spark, base_dir).capacity())
 
@@ -318,6 +332,17 @@ def trends_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return payloads.trends_payload_ingest(Tables(spark, base_dir).trend_payloads)
 
 
+def search_interest_rescaled(spark: SparkSession, base_dir: str) -> DataFrame:
+    return intake.store_search_interest(spark, Tables(spark, base_dir).trend_payloads, fresh_dir(spark, "search-interest"))
+
+
+def organisation_dimension_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    ensure_checkpoint_dir(spark)
+    extracted = workbooks.sitrep_workbook_extract(t.sheet_cells)
+    return intake.store_organisations(spark, t.organisations, t.daily_pressure, extracted, fresh_dir(spark, "organisations"))
+
+
 def weather_trailing_window(spark: SparkSession, base_dir: str, run_date: str = "2025-11-21") -> DataFrame:
     return payloads.trailing_period(Tables(spark, base_dir).weather_daily, run_date, 730)
 
@@ -444,6 +469,11 @@ def null_negative_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
+def fact_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return intake.split_fact(spark, t.daily_pressure, t.organisations, t.services, fresh_dir(spark, "fact"))[1]
+
+
 def key_uniqueness(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return quality.key_uniqueness({

@@ -379,6 +379,43 @@ SELECT st.region_name, st.date AS spell_start, st.date - 5 AS action_date,
 FROM starts st
 """
 
+COLD_SNAP_DISCHARGE_PLAN = f"""
+WITH snaps AS ({COLD_SNAP_TRIGGERS}),
+day AS (
+  SELECT date, org_key,
+    max(metric_value) FILTER (WHERE lower(trim(metric_name)) = 'beds_open') AS beds_open,
+    max(metric_value) FILTER (WHERE lower(trim(metric_name)) = 'beds_occupied') AS beds_occupied,
+    max(metric_value) FILTER (WHERE lower(trim(metric_name)) = 'long_stay_21plus') AS long_stay_patients
+  FROM daily_pressure GROUP BY date, org_key
+  HAVING beds_open > 0 AND beds_occupied IS NOT NULL
+)
+SELECT s.region_name, s.spell_start, s.action_date, o.org_key, o.trust_code, d.date AS report_date, d.beds_open, d.beds_occupied,
+  d.long_stay_patients, greatest(d.beds_occupied - floor(85 * d.beds_open / 100), 0) AS discharges_needed
+FROM snaps s JOIN organisations o ON o.region_name = s.region_name JOIN day d ON d.org_key = o.org_key
+WHERE d.date = (SELECT max(x.date) FROM day x WHERE x.org_key = o.org_key AND x.date <= s.action_date)
+"""
+
+# Senders and receivers laid end to end; a transfer is where two stretches overlap.
+TRUST_TRANSFER_PLAN = _with(_CAPACITY_CTES, """
+gap AS (
+  SELECT date, region_name, org_key, trust_code, ga_beds_occupied - floor(95 * ga_beds_open / 100) AS excess,
+    floor(85 * ga_beds_open / 100) - ga_beds_occupied AS room
+  FROM td WHERE region_name IS NOT NULL AND ga_beds_open > 0 AND ga_beds_occupied >= 0
+),
+snd AS (SELECT *, sum(excess) OVER (PARTITION BY date, region_name ORDER BY excess DESC, org_key ROWS UNBOUNDED PRECEDING) AS until
+        FROM gap WHERE excess > 0),
+rcv AS (SELECT *, sum(room) OVER (PARTITION BY date, region_name ORDER BY room DESC, org_key ROWS UNBOUNDED PRECEDING) AS until
+        FROM gap WHERE room > 0)""") + """
+SELECT s.date, s.region_name, s.org_key AS from_org_key, s.trust_code AS from_trust_code, r.org_key AS to_org_key,
+  r.trust_code AS to_trust_code, least(s.until, r.until) - greatest(s.until - s.excess, r.until - r.room) AS patients
+FROM snd s JOIN rcv r ON r.date = s.date AND r.region_name = s.region_name AND s.until - s.excess < r.until AND r.until - r.room < s.until
+UNION ALL
+SELECT s.date, s.region_name, s.org_key, s.trust_code, NULL, NULL, least(s.excess, s.until - coalesce(t.room, 0))
+FROM snd s LEFT JOIN (SELECT date, region_name, sum(room) AS room FROM rcv GROUP BY ALL) t
+  ON t.date = s.date AND t.region_name = s.region_name
+WHERE s.until > coalesce(t.room, 0)
+"""
+
 SEASON_WEEKDAY_PRESSURE = _with(_CAPACITY_CTES) + """
 SELECT CASE WHEN month(date) IN (12, 1, 2) THEN 'Winter' WHEN month(date) IN (3, 4, 5) THEN 'Spring'
             WHEN month(date) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS season,
@@ -602,6 +639,23 @@ UNION ALL SELECT 'fact_cc_adult', count(*),
   CAST(sum(CASE WHEN cc_adult_beds_open < 0 OR cc_adult_beds_occupied < 0 THEN 1 ELSE 0 END) AS BIGINT) FROM cc
 """
 
+FACT_QUARANTINE = """
+WITH checked AS (
+  SELECT f.*, concat_ws(',',
+    CASE WHEN NOT EXISTS (SELECT 1 FROM organisations o WHERE o.org_key = f.org_key) THEN 'org_key' END,
+    CASE WHEN NOT EXISTS (SELECT 1 FROM services s WHERE s.service_key = f.service_key) THEN 'service_key' END,
+    CASE WHEN f.metric_value IS NULL THEN 'missing_value' END,
+    CASE WHEN f.metric_value < 0 THEN 'negative_value' END,
+    CASE WHEN EXISTS (SELECT 1 FROM organisations o WHERE o.org_key = f.org_key)
+          AND lower(trim(f.metric_name)) IN ('beds_occupied', 'cc_adult_beds_occupied')
+          AND f.metric_value > (SELECT max(x.metric_value) FROM daily_pressure x WHERE x.date = f.date AND x.org_key = f.org_key
+                                AND lower(trim(x.metric_name)) = replace(lower(trim(f.metric_name)), 'occupied', 'open'))
+         THEN 'over_capacity' END) AS reasons
+  FROM daily_pressure f
+)
+SELECT * FROM checked WHERE reasons != ''
+"""
+
 KEY_UNIQUENESS = """
 SELECT 'organisations' AS table_name, count(*) AS total, count(DISTINCT trust_code) AS unique_codes FROM organisations
 UNION ALL SELECT 'services', count(*), count(DISTINCT service_category) FROM services
@@ -754,6 +808,37 @@ ranked AS (
 SELECT date, keyword, search_volume, fetch_id FROM ranked WHERE r = 1
 """
 
+SEARCH_INTEREST_RESCALED = """
+WITH RECURSIVE p AS (SELECT DISTINCT ON (fetch_id) fetch_id, fetched_at, lower(trim(keyword)) AS keyword, points FROM trend_payloads),
+listed AS (SELECT fetch_id, keyword, fetched_at, unnest(points) AS pt, unnest(range(len(points))) AS pos FROM p WHERE len(points) > 0),
+pts AS (
+  SELECT fetch_id, keyword, fetched_at, pt.date AS date, pt.value AS value, coalesce(pt.isPartial, false) AS part
+  FROM listed WHERE pt.date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY fetch_id, pt.date ORDER BY pos DESC) = 1
+),
+f AS (
+  SELECT keyword, fetch_id, row_number() OVER (PARTITION BY keyword ORDER BY fetched_at DESC, fetch_id DESC) AS k
+  FROM pts GROUP BY keyword, fetch_id, fetched_at HAVING max(value) > 0
+),
+pair AS (
+  SELECT o.fetch_id AS older, n.fetch_id AS newer, sum(o.value) AS own, sum(n.value) AS other
+  FROM pts o JOIN pts n ON n.keyword = o.keyword AND n.date = o.date AND n.fetch_id != o.fetch_id
+  WHERE o.value IS NOT NULL AND n.value IS NOT NULL AND NOT o.part AND NOT n.part
+  GROUP BY ALL HAVING sum(o.value) > 0 AND sum(n.value) > 0
+),
+walk AS (
+  SELECT keyword, k, fetch_id AS linked, CAST(1 AS DOUBLE) AS scale FROM f WHERE k = 1
+  UNION ALL
+  SELECT f.keyword, f.k, CASE WHEN pair.older IS NULL THEN w.linked ELSE f.fetch_id END,
+    CASE WHEN pair.older IS NULL THEN w.scale ELSE w.scale * pair.other / pair.own END
+  FROM walk w JOIN f ON f.keyword = w.keyword AND f.k = w.k + 1 LEFT JOIN pair ON pair.older = f.fetch_id AND pair.newer = w.linked
+)
+SELECT pts.date, pts.keyword, pts.value * w.scale AS search_interest, pts.fetch_id, w.scale
+FROM pts JOIN f ON f.fetch_id = pts.fetch_id JOIN walk w ON w.keyword = f.keyword AND w.k = f.k AND w.linked = f.fetch_id
+WHERE pts.value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY pts.keyword, pts.date ORDER BY f.k) = 1
+"""
+
 # ---------------------------------------------------------------------------
 # Workbook extraction
 # ---------------------------------------------------------------------------
@@ -845,6 +930,23 @@ dsvc AS (
 
 DIM_ORGANISATION_BUILD = _with(_WORKBOOK_CTES, _DIMS_CTES) + "SELECT org_key, trust_code, trust_name, region_name FROM dorg"
 
+ORGANISATION_DIMENSION_MERGE = _with(_WORKBOOK_CTES, """
+landed AS (
+  SELECT trust_code, min(trust_name) AS trust_name, min(region) AS region
+  FROM (SELECT *, rank() OVER (PARTITION BY trust_code ORDER BY snapshot_date DESC NULLS LAST) AS r FROM ex) WHERE r = 1
+  GROUP BY trust_code
+)""") + """
+SELECT o.org_key, o.trust_code, CASE WHEN l.trust_code IS NULL THEN o.trust_name ELSE l.trust_name END AS trust_name,
+  coalesce(l.region, o.region_name) AS region_name
+FROM organisations o LEFT JOIN landed l
+  ON l.trust_code = o.trust_code AND o.org_key = (SELECT max(x.org_key) FROM organisations x WHERE x.trust_code = o.trust_code)
+UNION ALL
+SELECT row_number() OVER (ORDER BY trust_code)
+    + coalesce((SELECT max(k) FROM (SELECT org_key AS k FROM organisations UNION ALL SELECT org_key FROM daily_pressure)), 0),
+  trust_code, trust_name, region
+FROM landed WHERE trust_code NOT IN (SELECT trust_code FROM organisations)
+"""
+
 DIM_SERVICE_BUILD = _with(_WORKBOOK_CTES, _DIMS_CTES) + "SELECT service_key, service_category FROM dsvc"
 
 _CANONICAL_CASE = """CASE metric
