@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from corpus_pipeline import without_copies
+from wardflow.llm import near_duplicates, neighbours, vectors
 from wardflow.llm.main_text import PageTree, main_text, text_extractor, text_of
 from wardflow.llm.near_duplicates import VALUES, band_values, near_duplicate_groups
 from wardflow.llm.neighbours import nearest_neighbours
@@ -21,7 +22,9 @@ from wardflow.llm.queries import packed_pieces
 from wardflow.llm.url_rules import judge_urls
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     draw = np.random.default_rng(4)
     words = [f"w{i}" for i in range(500)]
     texts = []
@@ -33,7 +36,11 @@ def test_near_duplicates_match_brute_force(spark):
             for at in draw.integers(0, 120, changes):
                 copy[at] = "changed"
             texts.append(" ".join(copy))
-    rows = [*enumerate(texts), (100, None), (101, " \t"), (102, "a b"), (103, "A  b"), (103, "A  b"), (None, "a b")]
+    # Chains in which neighbours share 92 % and 74 % of their shingles, and ends have nothing in common.
+    for step in (4, 14):
+        chain = [f"{step}-{i}" for i in range(600)]
+        texts += [" ".join(chain[at:at + 100]) for at in range(0, 25 * step, step)]
+    rows = [*enumerate(texts), (200, None), (201, " \t"), (202, "a b"), (203, "A  b"), (203, "A  b"), (None, "a b")]
 
     def shingles(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
@@ -76,12 +83,12 @@ def test_pairs_at_the_threshold_share_a_band(percent):
 
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(5)
-    vectors = draw.normal(size=(300, 8)).astype(np.float32)
-    vectors[7] = vectors[50]
+    known = draw.normal(size=(300, 8)).astype(np.float32)
+    known[7] = known[50]
     odd = [(1000, None), (1050, [0.0] * 8), (1100, [float("nan")] * 8), (None, [1.0] * 8), (1150, [1.0, None] + [0.0] * 6)]
-    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + odd, "vec_id long, embedding array<float>")
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(known)] + odd, "vec_id long, embedding array<float>")
     got = nearest_neighbours(table.where("vec_id % 50 = 0"), table).collect()
-    exact = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
+    exact = known.astype(float) / np.linalg.norm(known.astype(float), axis=1)[:, None]
     found = {(r.query_id, r.vec_id) for r in got}
     expected = set()
     for query in range(0, 300, 50):
@@ -92,6 +99,24 @@ def test_neighbours_match_brute_force(spark):
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_are_found_in_trees_with_crowded_leaves(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BLOCK_ROWS", 256)
+    draw = np.random.default_rng(8)
+    rows = draw.normal(size=(40, 16))[draw.integers(0, 40, 8000)] + draw.normal(0, 0.4, (8000, 16))
+    units = rows / np.linalg.norm(rows, axis=1)[:, None]
+    forest = neighbours.fit_forest(units, len(rows))
+    assert forest.inner > 0 and forest.visits < neighbours.TREES * (forest.inner + 1)
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest_neighbours(table.where("vec_id % 5 = 0"), table).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    assert len(found) == 1600 and all(len(near) == 5 for near in found.values())
+    cosines = units[::5] @ units.T
+    cosines[np.arange(1600), np.arange(0, 8000, 5)] = -2
+    nearest = np.argsort(-cosines, 1)[:, :5]
+    assert np.mean([len(found[5 * i] & set(own)) / 5 for i, own in enumerate(nearest.tolist())]) >= 0.9
+
+
 def test_packing_keeps_every_token_once_without_gaps(spark):
     content = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     known = Tokenizer.from_str(json.dumps(json.loads(content) | {"truncation": None, "padding": None}))

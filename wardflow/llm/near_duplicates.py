@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents by MinHash and sequential Bayesian verification.
 
 Documents with the same shingles form one node. Nodes that agree in a band of MinHash values
-are candidates, and candidates that hang together form a family. Within a family, signatures
-are compared a batch of values at a time: a pair is dropped as soon as its chance of reaching
+are candidates, and candidates that hang together form a family. As passing likeness can chain much of a
+corpus together, a family of more than ``BLOCK`` nodes is split again: each bucket's nodes gather round its smallest
+one, and only they are compared. Within a family, signatures are compared a batch of values at a time: a pair is dropped as soon as its chance of reaching
 the threshold, given the matches so far, is below the accepted miss probability. What is left
 is verified on the full shingle sets. A node that has joined a group isn't compared again with
 those already in it, so a group of copies costs few comparisons.
@@ -28,7 +29,7 @@ MOST_BAND_VALUES = 7
 BAND_MISS = 2.5e-4
 BATCH = 24
 MISS = 1e-4
-# Larger families are compared in pairs of blocks, so no task holds more than two blocks.
+# Families above this size are split, and no task holds more than about two blocks of this many nodes.
 BLOCK = 1000
 MOST_BROADCAST = 1_000_000
 
@@ -194,6 +195,23 @@ def _families(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list
         yield list(members), list(members.values())
 
 
+def _families_of(candidates: DataFrame) -> DataFrame:
+    """``(node, family, blocks)``: which nodes to compare with each other, and in how many blocks.
+
+    ``candidates(a, b)`` are links to the smallest node of a shared bucket. Nodes that they connect form a family,
+    named by its smallest node. If it is large, each of its hubs has a family of its own, and a node is in
+    as many as it has hubs.
+    """
+    whole = connected_components(candidates)
+    whole = whole.union(whole.select(F.col("root").alias("node"), "root").distinct())
+    large = whole.groupBy("root").count().where(F.col("count") > BLOCK).select("root")
+    stars = candidates.join(whole.join(large, "root", "left_semi").select(F.col("node").alias("b")), "b")
+    families = (whole.join(large, "root", "left_anti").select("node", F.col("root").alias("family"))
+                .union(stars.select("a", "b")).union(stars.select("b", "b").distinct()))
+    blocks = families.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return families.join(blocks, "family").select("node", "family", "blocks")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs(doc_id, text)``.
 
@@ -223,25 +241,37 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     named = rows.where(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
     smallest = named.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
 
+    def links_within(members: DataFrame) -> DataFrame:
+        """Compare the nodes of each (family, part) of ``members(node, family, part)``."""
+        members = members.join(smallest, "node").select("doc_id", "node", "family", "part").checkpoint()
+        few = members.count() <= MOST_BROADCAST
+        return (docs.join(F.broadcast(members) if few else members, "doc_id").select("text", "node", "family", "part")
+                .mapInPandas(sets_of, "family long, part int, node long, shingles binary")
+                .repartition("family", "part").sortWithinPartitions("family", "part")
+                .mapInPandas(linked, "a long, b long").checkpoint())
+
     buckets = named.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     candidates = (buckets.join(shared, "bucket").where("node != hub")
-                  .select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    families = connected_components(candidates)
-    families = families.union(families.select(F.col("root").alias("node"), "root").distinct())
-    blocks = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+                  .select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct().checkpoint())
+    members = _families_of(candidates).checkpoint()
     block = F.pmod(F.xxhash64("node", F.lit("block")), F.col("blocks")).cast("int")
-    # A block meets every other one: part (i, j) holds blocks i and j.
-    parts = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda i: F.least(i, block) * F.col("blocks") + F.greatest(i, block))
-    members = (families.join(blocks, "root").join(smallest, "node")
-               .select("doc_id", "node", F.col("root").alias("family"), F.when(F.col("blocks") > 1, parts).otherwise(F.array(F.lit(0))).alias("parts"))
-               .checkpoint())
-    few = members.count() <= MOST_BROADCAST
-    texts = docs.join(F.broadcast(members) if few else members, "doc_id")
-    links = (texts.select("text", "node", "family", F.explode("parts").alias("part"))
-             .mapInPandas(sets_of, "family long, part int, node long, shingles binary")
-             .repartition("family", "part").sortWithinPartitions("family", "part")
-             .mapInPandas(linked, "a long, b long"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    # Each block of a crowded family holds its hub, so nodes like the hub join it without meeting each other.
+    parts = F.explode(F.when(F.col("node") == F.col("family"), every).otherwise(F.array(block)))
+    links = links_within(members.select("node", "family", parts.alias("part")))
+    crowded = members.where("blocks > 1")
+    if not crowded.isEmpty():
+        # What did not join the hub still has to meet all other blocks.
+        joined = crowded.join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        hubs = joined.where("node = family").select("family", F.col("root").alias("hub_root"))
+        apart = joined.join(hubs, "family").where("root != hub_root").select("node", "family", "blocks").checkpoint()
+        counts = apart.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("apart_blocks"))
+        own = F.pmod(F.xxhash64("node", F.lit("apart")), F.col("apart_blocks")).cast("int")
+        asking = apart.join(counts, "family").select("node", "family", F.explode(F.transform(every, lambda i: own * F.col("blocks") + i)).alias("part"))
+        others = F.transform(F.sequence(F.lit(0), F.col("apart_blocks") - 1), lambda i: i * F.col("blocks") + block)
+        asked = crowded.join(counts, "family").select("node", "family", F.explode(others).alias("part"))
+        links = links.union(links_within(asking.union(asked)))
     groups = connected_components(links)
     groups = groups.union(groups.select(F.col("root").alias("node"), "root").distinct()).join(smallest, "node")
     lowest = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))

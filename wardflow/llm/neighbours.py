@@ -5,7 +5,8 @@ between two random ones. A query walks all trees at once through one priority qu
 always opens the branch it was closest to taking, until it has seen enough leaves. The exact
 cosine then ranks everything in those leaves.
 
-The trees are fitted on a bounded sample, but every vector is indexed. The number of leaves to
+The trees are fitted on a bounded sample, but every vector is indexed. Larger tables get larger samples and
+deeper trees, up to ``MOST_SAMPLE_ROWS``. Queries and vectors of a crowded leaf meet in blocks of bounded size. The number of leaves to
 visit is the smallest that finds the wanted share of true neighbours within the sample.
 """
 
@@ -20,12 +21,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.vectors import SCORES_AT_ONCE, in_blocks
+
 TREES = 6
 SAMPLE_ROWS = 20_000
+MOST_SAMPLE_ROWS = 160_000
 LEAF_ROWS = 1000
+# Sampled vectors that a leaf needs for a sound median.
+LEAF_SAMPLE = 32
 RECALL = 0.97
-# Queries that one task compares with a leaf; more are dealt to several tasks.
-BLOCK_QUERIES = 5000
 
 
 @dataclass
@@ -67,7 +71,7 @@ class Forest:
 def fit_forest(vectors: np.ndarray, rows: int, neighbours: int = 5, recall: float = RECALL, seed: int = 5) -> Forest:
     """Fit trees for ``rows`` vectors on a sample of unit vectors, and the number of leaves to visit."""
     draw = np.random.default_rng(seed)
-    most = max(0, int(np.log2(max(len(vectors), 1) / 32)))
+    most = max(0, int(np.log2(max(len(vectors), 1) / LEAF_SAMPLE)))
     depth = min(most, int(np.ceil(np.log2(max(rows / LEAF_ROWS, 1)))))
     inner = 2 ** depth - 1
     forest = Forest(np.zeros((TREES, inner, vectors.shape[1])), np.zeros((TREES, inner)))
@@ -129,11 +133,11 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, neighbours: in
     order = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
     vectors = (known.withColumn("order", order).where(F.col("order") <= neighbours + 1)
                .groupBy("embedding").agg(F.sort_array(F.collect_set("vec_id")).alias("ids")))
-    share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, SAMPLE_ROWS / rows)) + 1
-    sample = known.where(share).limit(2 * SAMPLE_ROWS).select("embedding").toArrow().column("embedding").to_pylist()
+    wanted_rows = min(MOST_SAMPLE_ROWS, max(SAMPLE_ROWS, LEAF_SAMPLE * rows // LEAF_ROWS))
+    share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, wanted_rows / rows)) + 1
+    sample = known.where(share).limit(2 * wanted_rows).select("embedding").toArrow().column("embedding").to_pylist()
     forest = fit_forest(_unit(np.array(sample, np.float64)), rows, neighbours)
     asked_vectors = asked.select("embedding").distinct()
-    parts = -(-asked.count() // BLOCK_QUERIES)
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -154,20 +158,26 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, neighbours: in
         if not len(asking) or not len(members):
             return pd.DataFrame({"embedding": [], "ids": [], "score": []})
         own, others = _matrix(asking["embedding"]), _matrix(members["embedding"])
-        cosines = _unit(own) @ _unit(others).T
-        wanted = min(neighbours + 1, len(others))
-        least = np.partition(cosines, -wanted, 1)[:, -wanted]
-        query, member = np.nonzero(cosines >= least[:, None] - 1e-12)
+        units, wanted, found = _unit(others).T, min(neighbours + 1, len(others)), []
+        step = max(1, SCORES_AT_ONCE // len(others))
+        for first in range(0, len(own), step):
+            cosines = _unit(own[first:first + step]) @ units
+            least = np.partition(cosines, -wanted, 1)[:, -wanted]
+            near = np.nonzero(cosines >= least[:, None] - 1e-12)
+            found.append((near[0] + first, near[1]))
+        query, member = map(np.concatenate, zip(*found))
         one, two = own[query], others[member]
         exact = np.einsum("ij,ij->i", one, two) / np.sqrt(np.einsum("ij,ij->i", one, one) * np.einsum("ij,ij->i", two, two))
         return pd.DataFrame({"embedding": asking["embedding"].to_numpy()[query], "ids": members["ids"].to_numpy()[member], "score": exact})
 
     kind = known.schema["embedding"].dataType.simpleString()
+    cell = (F.col("tree") * F.lit(2 * forest.inner + 1) + F.col("leaf")).alias("cell")
     members = (vectors.mapInPandas(indexed, f"embedding {kind}, ids array<long>, tree int, leaf int")
-               .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1)))))
+               .select(cell, F.col("ids")[0].alias("vec_id"), "embedding", "ids").checkpoint())
     asking = (asked_vectors.mapInPandas(probes, f"embedding {kind}, tree int, leaf int")
-              .withColumn("part", F.pmod(F.xxhash64("embedding"), F.lit(max(parts, 1))).cast("int")))
-    found = (asking.groupBy("tree", "leaf", "part").cogroup(members.groupBy("tree", "leaf", "part"))
+              .select(cell, F.xxhash64("embedding").alias("vec_id"), "embedding").checkpoint())
+    asking, members, keys = in_blocks(asking, members, size)
+    found = (asking.groupBy(*keys).cogroup(members.groupBy(*keys))
              .applyInPandas(compared, f"embedding {kind}, ids array<long>, score double")
              .groupBy("embedding", "ids").agg(F.max("score").alias("score"))
              .groupBy("embedding").agg(F.collect_list(F.struct("score", "ids")).alias("found")))

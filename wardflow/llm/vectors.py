@@ -84,7 +84,7 @@ def in_blocks(asking: DataFrame, members: DataFrame, size: int) -> tuple[DataFra
     Every row of ``asking`` meets every row of ``members`` of its ``cell`` in exactly one group. A group
     holds about ``BLOCK_ROWS`` rows of each side, fewer where vectors are long, however crowded its cell
     is. Rows are copied only as often as the other side of their cell has blocks; those of cells that the
-    other side lacks drop out. Both are read twice, so pass stored tables, of at most some thousand cells.
+    other side lacks drop out. Both are read twice, so pass stored tables, of at most some ten thousand cells.
     """
     rows = max(256, min(BLOCK_ROWS, BLOCK_BYTES // (4 * max(size, 1))))
     sizes = asking.groupBy("cell").agg(F.ceil(F.count("*") / rows).alias("asking_blocks")).join(
