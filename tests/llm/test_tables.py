@@ -117,6 +117,22 @@ def test_neighbours_are_found_in_trees_with_crowded_leaves(spark, monkeypatch):
     assert np.mean([len(found[5 * i] & set(own)) / 5 for i, own in enumerate(nearest.tolist())]) >= 0.9
 
 
+def test_leaves_to_visit_do_not_change_what_is_found(spark, monkeypatch):
+    draw = np.random.default_rng(9)
+    rows = draw.normal(size=(3000, 8)).round(1)
+    rows[100], rows[150] = rows[50], rows[7]
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found, held = [], []
+    for at_once in (1 << 15, 8):
+        monkeypatch.setattr(neighbours, "VISITS_AT_ONCE", at_once)
+        near = nearest_neighbours(table.where("vec_id % 50 = 0"), table)
+        found.append(sorted(map(tuple, near.collect())))
+        held.append(near._jdf.queryExecution().optimizedPlan().toString())
+    assert found[0] == found[1] and len(found[0]) == 300
+    # What a leaf finds names the asked vector by a number and doesn't repeat its components.
+    assert all("FlatMapCoGroupsInPandas" in plan and "[asked#" in plan for plan in held)
+
+
 def test_packing_keeps_every_token_once_without_gaps(spark):
     content = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
     known = Tokenizer.from_str(json.dumps(json.loads(content) | {"truncation": None, "padding": None}))

@@ -30,6 +30,8 @@ LEAF_ROWS = 1000
 # Sampled vectors that a leaf needs for a sound median.
 LEAF_SAMPLE = 32
 RECALL = 0.97
+# Copies of queries, one for each leaf to visit, that a task holds at once.
+VISITS_AT_ONCE = 1 << 15
 
 
 @dataclass
@@ -137,7 +139,8 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, neighbours: in
     share = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, wanted_rows / rows)) + 1
     sample = known.where(share).limit(2 * wanted_rows).select("embedding").toArrow().column("embedding").to_pylist()
     forest = fit_forest(_unit(np.array(sample, np.float64)), rows, neighbours)
-    asked_vectors = asked.select("embedding").distinct()
+    # From here on a short number stands for each asked vector, so that what is found stays small.
+    asked_vectors = asked.select("embedding").distinct().withColumn("asked", F.monotonically_increasing_id()).checkpoint()
 
     def indexed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -146,17 +149,19 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, neighbours: in
                     yield batch.assign(tree=tree, leaf=leaves)
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        step = max(1, VISITS_AT_ONCE // max(forest.visits, 1))
         for batch in batches:
-            if len(batch):
-                found = [forest.search(q, forest.visits) for q in _unit(_matrix(batch["embedding"]))]
-                rows = np.repeat(np.arange(len(batch)), [len(f) for f in found])
+            for first in range(0, len(batch), step):
+                part = batch.iloc[first:first + step]
+                found = [forest.search(q, forest.visits) for q in _unit(_matrix(part["embedding"]))]
+                rows = np.repeat(np.arange(len(part)), [len(f) for f in found])
                 places = np.array([place for f in found for place in f])
-                yield batch.iloc[rows].assign(tree=places[:, 0], leaf=places[:, 1])
+                yield part.iloc[rows].assign(tree=places[:, 0], leaf=places[:, 1])
 
     def compared(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         """The nearest members of one leaf to each query that visits it."""
         if not len(asking) or not len(members):
-            return pd.DataFrame({"embedding": [], "ids": [], "score": []})
+            return pd.DataFrame({"asked": [], "ids": [], "score": []})
         own, others = _matrix(asking["embedding"]), _matrix(members["embedding"])
         units, wanted, found = _unit(others).T, min(neighbours + 1, len(others)), []
         step = max(1, SCORES_AT_ONCE // len(others))
@@ -168,22 +173,23 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, neighbours: in
         query, member = map(np.concatenate, zip(*found))
         one, two = own[query], others[member]
         exact = np.einsum("ij,ij->i", one, two) / np.sqrt(np.einsum("ij,ij->i", one, one) * np.einsum("ij,ij->i", two, two))
-        return pd.DataFrame({"embedding": asking["embedding"].to_numpy()[query], "ids": members["ids"].to_numpy()[member], "score": exact})
+        return pd.DataFrame({"asked": asking["vec_id"].to_numpy()[query], "ids": members["ids"].to_numpy()[member], "score": exact})
 
     kind = known.schema["embedding"].dataType.simpleString()
     cell = (F.col("tree") * F.lit(2 * forest.inner + 1) + F.col("leaf")).alias("cell")
     members = (vectors.mapInPandas(indexed, f"embedding {kind}, ids array<long>, tree int, leaf int")
                .select(cell, F.col("ids")[0].alias("vec_id"), "embedding", "ids").checkpoint())
-    asking = (asked_vectors.mapInPandas(probes, f"embedding {kind}, tree int, leaf int")
-              .select(cell, F.xxhash64("embedding").alias("vec_id"), "embedding").checkpoint())
+    asking = (asked_vectors.mapInPandas(probes, f"embedding {kind}, asked long, tree int, leaf int")
+              .select(cell, F.col("asked").alias("vec_id"), "embedding").checkpoint())
     asking, members, keys = in_blocks(asking, members, size)
+    # A vector with more than ``neighbours`` better ones can't be among the nearest; the asked vector itself may be one of these.
+    nearest = F.rank().over(Window.partitionBy("asked").orderBy(F.desc("score")))
     found = (asking.groupBy(*keys).cogroup(members.groupBy(*keys))
-             .applyInPandas(compared, f"embedding {kind}, ids array<long>, score double")
-             .groupBy("embedding", "ids").agg(F.max("score").alias("score"))
-             .groupBy("embedding").agg(F.collect_list(F.struct("score", "ids")).alias("found")))
+             .applyInPandas(compared, "asked long, ids array<long>, score double")
+             .groupBy("asked", "ids").agg(F.max("score").alias("score"))
+             .withColumn("nearest", nearest).where(F.col("nearest") <= neighbours + 1))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (asked.distinct().join(found, "embedding")
-            .select(F.col("vec_id").cast("long").alias("query_id"), F.explode("found").alias("near"))
-            .select("query_id", F.explode("near.ids").alias("vec_id"), "near.score").where("vec_id != query_id")
+    return (asked.distinct().join(asked_vectors, "embedding").select(F.col("vec_id").cast("long").alias("query_id"), "asked")
+            .join(found, "asked").select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
             .select("query_id", "rank", "vec_id", "score"))
