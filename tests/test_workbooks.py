@@ -66,6 +66,13 @@ def test_near_copy_is_not_a_copy(spark):
     assert all(not r.is_copy and r.copies == 1 for r in dup)
 
 
+def test_large_cell_tables_are_not_broadcast(spark):
+    # Compressed files make repetitive cells look small enough to be sent to every task.
+    data = cells(spark, ("landing/sitrep/2024-11-27/wb.xlsx", "landing/sitrep/2024-11-27/wb (1).xlsx"))
+    plan = workbooks.measure_cells(data)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [file" in plan and plan.count("BroadcastHashJoin") == 1
+
+
 def _xlsx(shared: list[str], sheet_xml: str) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:

@@ -63,12 +63,26 @@ UNREADABLE = "unreadable"
 
 CELL_KEY = ["sheet", "row_idx", "col_idx", "cell_type", "text"]
 
+# Up to so many rows of a list of workbooks or columns are sent to every task.
+SHORT_LIST = 50_000
+
 
 def snapshot_date(file: F.Column) -> F.Column:
     """The yyyy-mm-dd folder in a landing path."""
     return F.to_date(F.regexp_extract(file, r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
 
 
+def _listed(rows: DataFrame) -> DataFrame:
+    """``rows`` stored once, to be joined to cells without moving these if there are few.
+
+    Spark judges a table by the size of its compressed files. Cells repeat so much that they take a hundred
+    times more memory, so the way to join them is named here and in the other joins of cells.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    stored = rows.checkpoint()
+    return F.broadcast(stored) if stored.count() <= SHORT_LIST else stored.hint("merge")
+
+
 def workbook_prints(cells: DataFrame) -> DataFrame:
     """One row per file: its number of cells and the sums of two hashes of them, equal for equal cell sets."""
     key = F.struct(*[F.col(c) for c in CELL_KEY])
@@ -92,15 +106,16 @@ def workbook_duplicates(cells: DataFrame) -> DataFrame:
     the smallest file of its group only, so the exact check shuffles just the cells
     of workbooks that look alike, and a file is never paired with every other file.
     """
-    prints = workbook_prints(cells)
+    ensure_checkpoint_dir(cells.sparkSession)
+    prints = workbook_prints(cells).checkpoint()
     grouped = prints.withColumn(
         "candidate", F.min("file").over(Window.partitionBy("n", "lo0", "hi0", "lo1", "hi1"))
     )
-    pairs = grouped.where(F.col("file") != F.col("candidate")).select("file", "candidate")
+    pairs = _listed(grouped.where(F.col("file") != F.col("candidate")).select("file", "candidate"))
     mine = cells.join(pairs, "file").select("file", F.col("candidate").alias("kept"), *CELL_KEY)
-    kept_candidates = pairs.select(F.col("candidate").alias("file")).distinct()
+    kept_candidates = _listed(pairs.select(F.col("candidate").alias("file")).distinct())
     theirs = cells.join(kept_candidates, "file", "left_semi").select(F.col("file").alias("kept"), *CELL_KEY)
-    missing = mine.join(theirs, ["kept", *CELL_KEY], "left_anti").select("file").distinct()
+    missing = mine.join(theirs.hint("merge"), ["kept", *CELL_KEY], "left_anti").select("file").distinct()
     confirmed = pairs.join(missing, "file", "left_anti").select("file", F.col("candidate").alias("kept_file"))
     files = prints.select("file").join(confirmed, "file", "left").withColumn(
         "kept_file", F.coalesce("kept_file", "file")
@@ -118,8 +133,7 @@ def distinct_workbook_cells(cells: DataFrame) -> DataFrame:
     checkpoint folder, so copy detection runs once even though the extraction reads
     the cells in three branches, and its lineage is cut before the large joins.
     """
-    ensure_checkpoint_dir(cells.sparkSession)
-    kept = workbook_duplicates(cells).where(~F.col("is_copy")).select("file").checkpoint()
+    kept = _listed(workbook_duplicates(cells).where(~F.col("is_copy")).select("file"))
     return cells.join(kept, "file", "left_semi")
 
 
@@ -168,8 +182,8 @@ def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> Da
     ``cells`` must already exclude copied workbooks.
     """
     data = cells.where(F.col("sheet").isin(list(sheets)))
-    hm = header_map(data)
-    tr = trust_rows(data)
+    hm = _listed(header_map(data))
+    tr = trust_rows(data).hint("merge")
     m = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
     return (
         m.join(tr, ["file", "sheet", "row_idx"])
@@ -218,7 +232,8 @@ def national_total_reconciliation(cells: DataFrame, sheets: tuple[str, ...] = DA
     trusts = ~F.col("national") & F.col("trust_code").isNotNull() & F.col("trust_name").isNotNull()
     rows = rows.where(trusts | (F.col("row_idx") == F.col("first"))).select("file", "sheet", "row_idx", "national")
     figures = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
-    figures = figures.join(rows, ["file", "sheet", "row_idx"]).join(header_map(data), ["file", "sheet", "col_idx"])
+    figures = figures.join(rows.hint("merge"), ["file", "sheet", "row_idx"])
+    figures = figures.join(_listed(header_map(data)), ["file", "sheet", "col_idx"])
     figures = figures.withColumn("value", parse_decimal("text"))
     trust_value = F.when(~F.col("national"), F.col("value"))
     totals = figures.groupBy("file", "sheet", "col_idx", "date", metric_label("sheet", "header").alias("metric")).agg(
