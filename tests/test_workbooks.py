@@ -73,6 +73,15 @@ def test_large_cell_tables_are_not_broadcast(spark):
     assert "SortMergeJoin [file" in plan and plan.count("BroadcastHashJoin") == 1
 
 
+def test_reader_hands_on_a_few_cells_at_a_time_and_none_of_a_sheet_that_breaks_off():
+    rows = "".join(f'<row r="{r}"><c r="A{r}"><v>{r}</v></c><c r="B{r}"><v>1</v></c></row>' for r in range(1, 51))
+    read = workbooks.xlsx_reader(cells_at_once=30)
+    assert [len(part) for part in read("f.xlsx", _xlsx([], rows))] == [30, 30, 30, 10]
+    # Made up for the test: the sheet ends in the middle of a row.
+    broken = list(read("f.xlsx", _xlsx([], rows + "<row>")))
+    assert [[cell[4] for cell in part] for part in broken] == [["unreadable"]]
+
+
 def _xlsx(shared: list[str], sheet_xml: str) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
