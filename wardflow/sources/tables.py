@@ -6,12 +6,19 @@ Parquet files named ``<table>.parquet`` inside it.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# About so many rows are sorted or grouped by one task of a large table.
+ROWS_AT_ONCE = 500_000
+
+# Up to so many rows of a list of workbooks, columns or trusts are sent to every task.
+SHORT_LIST = 50_000
+
 # Landing tables, as jobs receive them.
 LANDING_TABLES = ("sheet_cells", "weather_payloads", "trend_payloads")
 
@@ -92,6 +99,31 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
+def dealt_by(df: DataFrame, rows: int | None, *columns: str) -> DataFrame:
+    """``df`` partitioned by ``columns`` for about ``rows`` rows; left to Spark if these are few or unknown.
+
+    Spark merges shuffled partitions by their compressed size. Workbook cells and their figures repeat so much
+    that one task would then have to sort millions of them, more than its memory holds. With fewer partitions
+    than Spark's setting a join would deal the rows anew.
+    """
+    if rows is None or rows <= ROWS_AT_ONCE:
+        return df
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, math.ceil(rows / ROWS_AT_ONCE)), *columns)
+
+
+def listed(rows: DataFrame) -> DataFrame:
+    """``rows`` stored once, to be joined to cells or their figures without moving these if there are few.
+
+    Spark judges a table by the size of its compressed files. Cells repeat so much that they take a hundred
+    times more memory, so the way to join them is named here and in the other joins of cells. They are looked
+    up in a hash table of the shorter side, as sorting them would take more memory than a task has.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    stored = rows.checkpoint()
+    return F.broadcast(stored) if stored.count() <= SHORT_LIST else stored.hint("shuffle_hash")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint`` at the shared folder when the session names one."""
     if spark.sparkContext.getCheckpointDir() is None:

@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from wardflow.functions.exprs import HEADER_TRIM, metric_label, parse_decimal
 from wardflow.operators.relational import drop_missing_keys, drop_total_rows
-from wardflow.sources.tables import ensure_checkpoint_dir, replace_partitions, table_exists
+from wardflow.sources.tables import dealt_by, ensure_checkpoint_dir, listed, replace_partitions, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -65,26 +65,12 @@ UNREADABLE = "unreadable"
 
 CELL_KEY = ["sheet", "row_idx", "col_idx", "cell_type", "text"]
 
-# Up to so many rows of a list of workbooks or columns are sent to every task.
-SHORT_LIST = 50_000
-
 
 def snapshot_date(file: F.Column) -> F.Column:
     """The yyyy-mm-dd folder in a landing path."""
     return F.to_date(F.regexp_extract(file, r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd")
 
 
-def _listed(rows: DataFrame) -> DataFrame:
-    """``rows`` stored once, to be joined to cells without moving these if there are few.
-
-    Spark judges a table by the size of its compressed files. Cells repeat so much that they take a hundred
-    times more memory, so the way to join them is named here and in the other joins of cells.
-    """
-    ensure_checkpoint_dir(rows.sparkSession)
-    stored = rows.checkpoint()
-    return F.broadcast(stored) if stored.count() <= SHORT_LIST else stored.hint("merge")
-
-
 def workbook_prints(cells: DataFrame) -> DataFrame:
     """One row per file: its number of cells and the sums of two hashes of them, equal for equal cell sets."""
     key = F.struct(*[F.col(c) for c in CELL_KEY])
@@ -113,11 +99,14 @@ def workbook_duplicates(cells: DataFrame) -> DataFrame:
     grouped = prints.withColumn(
         "candidate", F.min("file").over(Window.partitionBy("n", "lo0", "hi0", "lo1", "hi1"))
     )
-    pairs = _listed(grouped.where(F.col("file") != F.col("candidate")).select("file", "candidate"))
+    alike = grouped.where(F.col("file") != F.col("candidate"))
+    to_check = alike.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    pairs = listed(alike.select("file", "candidate"))
     mine = cells.join(pairs, "file").select("file", F.col("candidate").alias("kept"), *CELL_KEY)
-    kept_candidates = _listed(pairs.select(F.col("candidate").alias("file")).distinct())
+    kept_candidates = listed(pairs.select(F.col("candidate").alias("file")).distinct())
     theirs = cells.join(kept_candidates, "file", "left_semi").select(F.col("file").alias("kept"), *CELL_KEY)
-    missing = mine.join(theirs.hint("merge"), ["kept", *CELL_KEY], "left_anti").select("file").distinct()
+    cell = ["kept", *CELL_KEY]
+    missing = mine.join(dealt_by(theirs, to_check, *cell).hint("merge"), cell, "left_anti").select("file").distinct()
     confirmed = pairs.join(missing, "file", "left_anti").select("file", F.col("candidate").alias("kept_file"))
     files = prints.select("file").join(confirmed, "file", "left").withColumn(
         "kept_file", F.coalesce("kept_file", "file")
@@ -135,7 +124,7 @@ def distinct_workbook_cells(cells: DataFrame) -> DataFrame:
     checkpoint folder, so copy detection runs once even though the extraction reads
     the cells in three branches, and its lineage is cut before the large joins.
     """
-    kept = _listed(workbook_duplicates(cells).where(~F.col("is_copy")).select("file"))
+    kept = listed(workbook_duplicates(cells).where(~F.col("is_copy")).select("file"))
     return cells.join(kept, "file", "left_semi")
 
 
@@ -184,8 +173,8 @@ def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> Da
     ``cells`` must already exclude copied workbooks.
     """
     data = cells.where(F.col("sheet").isin(list(sheets)))
-    hm = _listed(header_map(data))
-    tr = trust_rows(data).hint("merge")
+    hm = listed(header_map(data))
+    tr = trust_rows(data).hint("shuffle_hash")
     m = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
     return (
         m.join(tr, ["file", "sheet", "row_idx"])
@@ -234,8 +223,8 @@ def national_total_reconciliation(cells: DataFrame, sheets: tuple[str, ...] = DA
     trusts = ~F.col("national") & F.col("trust_code").isNotNull() & F.col("trust_name").isNotNull()
     rows = rows.where(trusts | (F.col("row_idx") == F.col("first"))).select("file", "sheet", "row_idx", "national")
     figures = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
-    figures = figures.join(rows.hint("merge"), ["file", "sheet", "row_idx"])
-    figures = figures.join(_listed(header_map(data)), ["file", "sheet", "col_idx"])
+    figures = figures.join(rows.hint("shuffle_hash"), ["file", "sheet", "row_idx"])
+    figures = figures.join(listed(header_map(data)), ["file", "sheet", "col_idx"])
     figures = figures.withColumn("value", parse_decimal("text"))
     trust_value = F.when(~F.col("national"), F.col("value"))
     totals = figures.groupBy("file", "sheet", "col_idx", "date", metric_label("sheet", "header").alias("metric")).agg(
@@ -245,15 +234,16 @@ def national_total_reconciliation(cells: DataFrame, sheets: tuple[str, ...] = DA
     return totals.where("printed > 0").drop("printed").withColumn("difference", F.col("national_total") - F.col("trust_total"))
 
 
-def published_figure_revisions(extracted: DataFrame) -> DataFrame:
+def published_figure_revisions(extracted: DataFrame, rows: int | None = None) -> DataFrame:
     """Every figure that a later snapshot changed, with its old and new value.
 
     A figure is a date, trust code and metric; its value in a snapshot is the largest one there. It is
     compared with the latest earlier snapshot that also holds it. The window runs over one figure's
-    snapshots, after each snapshot's repeats were combined.
+    snapshots, after each snapshot's repeats were combined. ``rows`` is about the number of extracted rows;
+    with it, large extractions are spread over as many tasks as they need.
     """
     figure = ["date", "trust_code", "metric"]
-    values = extracted.where("snapshot_date is not null").groupBy(*figure, "snapshot_date").agg(F.max("value").alias("value"))
+    values = dealt_by(extracted.where("snapshot_date is not null"), rows, *figure).groupBy(*figure, "snapshot_date").agg(F.max("value").alias("value"))
     earlier = Window.partitionBy(*figure).orderBy("snapshot_date")
     compared = values.withColumns({"previous_snapshot": F.lag("snapshot_date").over(earlier), "previous_value": F.lag("value").over(earlier)})
     return compared.where("value <> previous_value").select(
