@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
+from wardflow.operators import model
 from wardflow.plans import queries
+from wardflow.sources import tables, workbooks
 
 
 def plan(df) -> str:
@@ -59,3 +62,25 @@ def test_audits_and_joins_read_the_fact_as_few_times_as_possible(spark, sf001):
         assert plan(q(spark, sf001)).count("daily_pressure.parquet") == 1, q.__name__
     for q in (queries.capacity_consistency, queries.occupancy_forecast_alerts, queries.next_week_forecast):
         assert "daily_pressure.parquet" not in plan(q(spark, sf001)), q.__name__
+
+
+def test_cells_are_joined_to_their_rows_without_sorting_them(spark, sf001):
+    for q in (queries.sitrep_workbook_extract, queries.sitrep_rejected_values, queries.national_total_reconciliation,
+              queries.sheet_extraction_report, queries.ingest_summary):
+        text = plan(q(spark, sf001))
+        assert re.search(r"ShuffledHashJoin \[file#\d+, sheet#\d+, row_idx#\d+\]", text), q.__name__
+        assert not re.search(r"SortMergeJoin \[file#\d+, sheet#\d+, row_idx#\d+\]", text), q.__name__
+
+
+def test_large_tables_are_dealt_to_tasks_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_AT_ONCE", 10)
+    figures = spark.range(200).selectExpr("date'2025-01-01' snapshot_date", "date'2024-12-01' date", "concat('T', id) trust_code", "'Flu_Open' metric", "1.0D value")
+    assert ", 20), REPARTITION_BY_NUM" in plan(workbooks.published_figure_revisions(figures, 200))
+    fact = spark.range(1).selectExpr("date'2024-12-01' date", "1L date_key", "1L org_key", "1L service_key", "'T1' trust_code", "'r' region_name", "'flu_open' metric_name", "1.0D metric_value")
+    orgs = spark.range(1).selectExpr("1L org_key", "'T1' trust_code", "'r' region_name")
+    assert ", 20), REPARTITION_BY_NUM" in plan(model.merge_pressure_fact(fact, figures, orgs, 200))
+
+
+def test_trust_names_are_compared_without_the_figures(spark):
+    figures = spark.range(20).selectExpr("date'2025-01-01' snapshot_date", "'T1' trust_code", "'One' trust_name", "'r' region")
+    assert "Range" not in plan(model.dim_organisation(figures)) and model._names(figures).count() == 1

@@ -289,7 +289,8 @@ def national_total_reconciliation(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def published_figure_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return workbooks.published_figure_revisions(sitrep_workbook_extract(spark, base_dir))
+    cells = Tables(spark, base_dir).sheet_cells
+    return workbooks.published_figure_revisions(workbooks.sitrep_workbook_extract(cells), cells.count())
 
 
 def workbook_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
