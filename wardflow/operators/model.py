@@ -79,6 +79,16 @@ def dim_date(fact: DataFrame) -> DataFrame:
     )
 
 
+def _names(extracted: DataFrame) -> DataFrame:
+    """The distinct names and regions of each trust in each snapshot.
+
+    They are stored first, because Spark sorts the rows that it takes the smallest text of, and would sort
+    every extracted figure instead of these few.
+    """
+    ensure_checkpoint_dir(extracted.sparkSession)
+    return extracted.select("trust_code", "snapshot_date", "trust_name", "region").distinct().checkpoint()
+
+
 def dim_organisation(extracted: DataFrame) -> DataFrame:
     """One row per trust code with 1-based keys in code order.
 
@@ -93,7 +103,7 @@ def dim_organisation(extracted: DataFrame) -> DataFrame:
             F.col("region").alias("r"),
         )
     )
-    codes = extracted.groupBy("trust_code").agg(pick.alias("p")).select(
+    codes = _names(extracted).groupBy("trust_code").agg(pick.alias("p")).select(
         "trust_code", F.col("p.n").alias("trust_name"), F.col("p.r").alias("region_name")
     )
     return dense_keys(codes, "trust_code", "org_key").select("org_key", "trust_code", "trust_name", "region_name")
@@ -178,7 +188,7 @@ def service_key_of(metric: F.Column) -> F.Column:
 
 def long_fact_from_extract(extracted: DataFrame, dim_org: DataFrame, dim_svc: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The long fact with surrogate keys, one row per extracted row (repeats kept), after the columns to ``keep``."""
-    df = extracted.join(dim_org.select("org_key", "trust_code", "region_name"), "trust_code", "left")
+    df = extracted.join(listed(dim_org.select("org_key", "trust_code", "region_name")), "trust_code", "left")
     df = df.join(dim_svc.select("service_key", F.col("service_category").alias("sheet")), "sheet", "left")
     return df.select(
         *keep, "date", date_key("date").alias("date_key"), "org_key", "service_key", "trust_code", "region_name",
@@ -194,6 +204,7 @@ def merge_pressure_fact(fact: DataFrame, extracted: DataFrame, orgs: DataFrame,
     every existing row; untouched keys keep their rows, repeats included. ``rows`` is about the number of rows of
     both tables; with it, large ones are spread over as many tasks as they need.
     """
+    key = ["date", "trust_code", "mkey"]
     key_org = orgs.groupBy("trust_code").agg(
         F.max(F.struct("org_key", "region_name")).alias("o")
     ).select("trust_code", F.col("o.org_key").alias("org_key"), F.col("o.region_name").alias("region_name"))
@@ -204,7 +215,6 @@ def merge_pressure_fact(fact: DataFrame, extracted: DataFrame, orgs: DataFrame,
         F.max(F.struct("snapshot_date", "value", "metric_name")).alias("b")
     )
     new_rows = best.join(listed(key_org), "trust_code", "left").select(
-    key = ["date", "trust_code", "mkey"]
         "date", date_key("date").alias("date_key"), "org_key",
         service_key_of(F.col("b.metric_name")).alias("service_key"), "trust_code", "region_name",
         F.col("b.metric_name").alias("metric_name"), F.col("b.value").alias("metric_value"),
@@ -223,7 +233,7 @@ def merge_organisations(orgs: DataFrame, fact: DataFrame, extracted: DataFrame)
     the largest one in use anywhere, in order of their codes, so no stored fact falls to a new trust.
     """
     newest = F.max_by(F.struct("trust_name", "region"), F.coalesce("snapshot_date", F.lit("0001-01-01").cast("date")))
-    landed = (extracted.groupBy("trust_code", "snapshot_date").agg(F.min("trust_name").alias("trust_name"), F.min("region").alias("region"))
+    landed = (_names(extracted).groupBy("trust_code", "snapshot_date").agg(F.min("trust_name").alias("trust_name"), F.min("region").alias("region"))
               .groupBy("trust_code").agg(newest.alias("landed")))
     current = orgs.groupBy("trust_code").agg(F.max("org_key").alias("org_key"))
     renamed = current.join(landed, "trust_code").select("org_key", "landed")
