@@ -64,12 +64,13 @@ def test_audits_and_joins_read_the_fact_as_few_times_as_possible(spark, sf001):
         assert "daily_pressure.parquet" not in plan(q(spark, sf001)), q.__name__
 
 
-def test_cells_are_joined_to_their_rows_without_sorting_them(spark, sf001):
+def test_cells_are_joined_to_their_rows_in_parts_of_bounded_size(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_AT_ONCE", 2000)
     for q in (queries.sitrep_workbook_extract, queries.sitrep_rejected_values, queries.national_total_reconciliation,
               queries.sheet_extraction_report, queries.ingest_summary):
         text = plan(q(spark, sf001))
-        assert re.search(r"ShuffledHashJoin \[file#\d+, sheet#\d+, row_idx#\d+\]", text), q.__name__
-        assert not re.search(r"SortMergeJoin \[file#\d+, sheet#\d+, row_idx#\d+\]", text), q.__name__
+        dealt = re.findall(r"hashpartitioning\(file#\d+, sheet#\d+, row_idx#\d+, (\d+)\), REPARTITION_BY_NUM", text)
+        assert dealt and all(int(n) > 20 for n in dealt), q.__name__
 
 
 def test_large_tables_are_dealt_to_tasks_by_their_rows(spark, monkeypatch):

@@ -103,13 +103,13 @@ def dealt_by(df: DataFrame, rows: int | None, *columns: str) -> DataFrame:
     """``df`` partitioned by ``columns`` for about ``rows`` rows; left to Spark if these are few or unknown.
 
     Spark merges shuffled partitions by their compressed size. Workbook cells and their figures repeat so much
-    that one task would then have to sort millions of them, more than its memory holds. With fewer partitions
-    than Spark's setting a join would deal the rows anew.
+    that one task would then have to sort millions of them, more than its memory holds. Partitions are
+    more than Spark's setting, as with fewer or as many a join would deal the rows its own way.
     """
     if rows is None or rows <= ROWS_AT_ONCE:
         return df
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(usual, math.ceil(rows / ROWS_AT_ONCE)), *columns)
+    return df.repartition(max(usual + 1, math.ceil(rows / ROWS_AT_ONCE)), *columns)
 
 
 def listed(rows: DataFrame) -> DataFrame:

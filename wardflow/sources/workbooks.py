@@ -167,6 +167,11 @@ def trust_rows(cells: DataFrame, total_labels: tuple[str, ...] = TOTAL_LABELS) -
     return drop_total_rows(drop_missing_keys(body_rows(cells), ["trust_code", "trust_name"]), "trust_name", total_labels)
 
 
+def _beside_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Sheet ``rows`` to be joined to ``cells``, which they make Spark sort in parts that fit into a task's memory."""
+    return dealt_by(rows, cells.count(), "file", "sheet", "row_idx").hint("merge")
+
+
 def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
     """Measure cells of kept trust rows under kept columns, with their row and column attributes.
 
@@ -174,7 +179,7 @@ def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> Da
     """
     data = cells.where(F.col("sheet").isin(list(sheets)))
     hm = listed(header_map(data))
-    tr = trust_rows(data).hint("shuffle_hash")
+    tr = _beside_cells(trust_rows(data), data)
     m = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
     return (
         m.join(tr, ["file", "sheet", "row_idx"])
@@ -223,7 +228,7 @@ def national_total_reconciliation(cells: DataFrame, sheets: tuple[str, ...] = DA
     trusts = ~F.col("national") & F.col("trust_code").isNotNull() & F.col("trust_name").isNotNull()
     rows = rows.where(trusts | (F.col("row_idx") == F.col("first"))).select("file", "sheet", "row_idx", "national")
     figures = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
-    figures = figures.join(rows.hint("shuffle_hash"), ["file", "sheet", "row_idx"])
+    figures = figures.join(_beside_cells(rows, data), ["file", "sheet", "row_idx"])
     figures = figures.join(listed(header_map(data)), ["file", "sheet", "col_idx"])
     figures = figures.withColumn("value", parse_decimal("text"))
     trust_value = F.when(~F.col("national"), F.col("value"))
