@@ -82,6 +82,18 @@ def test_large_tables_are_dealt_to_tasks_by_their_rows(spark, monkeypatch):
     assert ", 20), REPARTITION_BY_NUM" in plan(model.merge_pressure_fact(fact, figures, orgs, 200))
 
 
+def test_both_sides_of_a_join_of_cells_are_dealt_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_AT_ONCE", 2000)
+    text = plan(queries.sitrep_workbook_extract(spark, sf001))
+    assert len(re.findall(r"Exchange hashpartitioning\(file#\d+, sheet#\d+, row_idx#\d+, \d+\), REPARTITION_BY_NUM", text)) == 2
+
+
+def test_large_tables_are_dealt_without_gathering_rows_in_memory(spark):
+    dealt = plan(tables.dealt_by(spark.range(1), 400_000_000, "id"))
+    assert f", {tables.DIRECT_PARTITIONS}), REPARTITION_BY_NUM" in dealt
+    assert ", 400), REPARTITION_BY_NUM" in plan(tables.dealt_by(spark.range(1), 1_000_000_000, "id"))
+
+
 def test_trust_names_are_compared_without_the_figures(spark):
     figures = spark.range(20).selectExpr("date'2025-01-01' snapshot_date", "'T1' trust_code", "'One' trust_name", "'r' region")
     assert "Range" not in plan(model.dim_organisation(figures)) and model._names(figures).count() == 1

@@ -220,7 +220,7 @@ def merge_pressure_fact(fact: DataFrame, extracted: DataFrame, orgs: DataFrame,
         F.col("b.metric_name").alias("metric_name"), F.col("b.value").alias("metric_value"),
     )
     keys = best.select(*key)
-    kept = fact.withColumn("mkey", norm_key("metric_name")).join(keys, key, "left_anti")
+    kept = dealt_by(fact.withColumn("mkey", norm_key("metric_name")), rows, *key).join(keys, key, "left_anti")
     cols = ["date", "date_key", "org_key", "service_key", "trust_code", "region_name", "metric_name", "metric_value"]
     return kept.select(*cols).unionByName(new_rows.select(*cols))
 

@@ -13,9 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# About so many rows are sorted or grouped by one task of a large table.
+# A table of more rows is dealt to tasks by its number of rows.
 ROWS_AT_ONCE = 500_000
 
+# At most so many rows are sorted or grouped by one task of such a table.
+MOST_ROWS = 2_500_000
+
+# Up to so many partitions Spark writes rows to as they come. For more it first gathers a task's rows in memory.
+DIRECT_PARTITIONS = 200
+
 # Up to so many rows of a list of workbooks, columns or trusts are sent to every task.
 SHORT_LIST = 50_000
 
@@ -103,13 +109,15 @@ def dealt_by(df: DataFrame, rows: int | None, *columns: str) -> DataFrame:
     """``df`` partitioned by ``columns`` for about ``rows`` rows; left to Spark if these are few or unknown.
 
     Spark merges shuffled partitions by their compressed size. Workbook cells and their figures repeat so much
-    that one task would then have to sort millions of them, more than its memory holds. Partitions are
-    more than Spark's setting, as with fewer or as many a join would deal the rows its own way.
+    that one task would then have to sort millions of them, more than its memory holds. For the same reason a small
+    file holds millions of them, so they are dealt without gathering them first, unless there are too many for that.
+    Both sides of a join are dealt alike, or Spark would move one of them again.
     """
     if rows is None or rows <= ROWS_AT_ONCE:
         return df
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(usual + 1, math.ceil(rows / ROWS_AT_ONCE)), *columns)
+    direct = min(DIRECT_PARTITIONS, max(usual, math.ceil(rows / ROWS_AT_ONCE)))
+    return df.repartition(max(direct, math.ceil(rows / MOST_ROWS)), *columns)
 
 
 def listed(rows: DataFrame) -> DataFrame:

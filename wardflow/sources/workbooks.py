@@ -106,7 +106,7 @@ def workbook_duplicates(cells: DataFrame) -> DataFrame:
     kept_candidates = listed(pairs.select(F.col("candidate").alias("file")).distinct())
     theirs = cells.join(kept_candidates, "file", "left_semi").select(F.col("file").alias("kept"), *CELL_KEY)
     cell = ["kept", *CELL_KEY]
-    missing = mine.join(dealt_by(theirs, to_check, *cell).hint("merge"), cell, "left_anti").select("file").distinct()
+    missing = dealt_by(mine, to_check, *cell).join(dealt_by(theirs, to_check, *cell).hint("merge"), cell, "left_anti").select("file").distinct()
     confirmed = pairs.join(missing, "file", "left_anti").select("file", F.col("candidate").alias("kept_file"))
     files = prints.select("file").join(confirmed, "file", "left").withColumn(
         "kept_file", F.coalesce("kept_file", "file")
@@ -167,9 +167,10 @@ def trust_rows(cells: DataFrame, total_labels: tuple[str, ...] = TOTAL_LABELS) -
     return drop_total_rows(drop_missing_keys(body_rows(cells), ["trust_code", "trust_name"]), "trust_name", total_labels)
 
 
-def _beside_cells(rows: DataFrame, cells: DataFrame) -> DataFrame:
-    """Sheet ``rows`` to be joined to ``cells``, which they make Spark sort in parts that fit into a task's memory."""
-    return dealt_by(rows, cells.count(), "file", "sheet", "row_idx").hint("merge")
+def _with_rows(figures: DataFrame, rows: DataFrame, count: int) -> DataFrame:
+    """Cells with their sheet ``rows``; both are dealt for ``count`` cells, in parts that fit into a task's memory."""
+    place = ["file", "sheet", "row_idx"]
+    return dealt_by(figures, count, *place).join(dealt_by(rows, count, *place).hint("merge"), place)
 
 
 def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> DataFrame:
@@ -179,10 +180,9 @@ def measure_cells(cells: DataFrame, sheets: tuple[str, ...] = DATA_SHEETS) -> Da
     """
     data = cells.where(F.col("sheet").isin(list(sheets)))
     hm = listed(header_map(data))
-    tr = _beside_cells(trust_rows(data), data)
     m = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
     return (
-        m.join(tr, ["file", "sheet", "row_idx"])
+        _with_rows(m, trust_rows(data), data.count())
         .join(hm, ["file", "sheet", "col_idx"])
         .withColumn("metric", metric_label("sheet", "header"))
         .withColumn("value", parse_decimal("text"))
@@ -228,7 +228,7 @@ def national_total_reconciliation(cells: DataFrame, sheets: tuple[str, ...] = DA
     trusts = ~F.col("national") & F.col("trust_code").isNotNull() & F.col("trust_name").isNotNull()
     rows = rows.where(trusts | (F.col("row_idx") == F.col("first"))).select("file", "sheet", "row_idx", "national")
     figures = data.where((F.col("row_idx") >= FIRST_BODY_ROW) & (F.col("col_idx") >= FIRST_MEASURE_COL))
-    figures = figures.join(_beside_cells(rows, data), ["file", "sheet", "row_idx"])
+    figures = _with_rows(figures, rows, data.count())
     figures = figures.join(listed(header_map(data)), ["file", "sheet", "col_idx"])
     figures = figures.withColumn("value", parse_decimal("text"))
     trust_value = F.when(~F.col("national"), F.col("value"))
