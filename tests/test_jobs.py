@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from wardflow.plans import jobs, queries
-from wardflow.sources import workbooks
+from wardflow.sources import tables, workbooks
 from wardflow.sources.tables import Tables
 
 
@@ -25,6 +25,16 @@ def test_refresh_writes_every_table_as_parquet_and_csv(spark, sf0001):
     assert fact.exceptAll(expected).count() == 0 and expected.exceptAll(fact).count() == 0
 
 
+def test_each_day_of_a_large_fact_is_written_to_few_files(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_AT_ONCE", 2000)
+    out = tempfile.mkdtemp(prefix="wardflow-star-")
+    fact = jobs.refresh_star_schema(spark, Tables(spark, sf0001).sheet_cells, out)["fact_daily_pressure"]
+    stored = spark.read.parquet(fact)
+    assert stored.count() > 2000 and stored.groupBy("date").count().agg({"count": "max"}).first()[0] <= 2000
+    files = [[f for f in names if f.endswith(".parquet")] for names in _partition_files(fact).values()]
+    assert {len(names) for names in files} == {1}
+
+
 def _partition_files(root: str) -> dict[str, set[str]]:
     return {d: set(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("date=")}
 
